@@ -24,9 +24,5 @@ def null_if_missing(c: Column) -> Column:
 
 def parse_double_strict(c: Column, name: str) -> Column:
     """Decimal text to double; missing tokens give NULL and any other text fails the job."""
-    text = null_if_missing(c)
-    number = text.try_cast("double")
-    return F.when(
-        text.isNotNull() & number.isNull(),
-        F.raise_error(F.concat(F.lit(f"unparseable number in column {name}: "), text)),
-    ).otherwise(number)
+    failure = F.raise_error(F.concat(F.lit(f"unparseable number in column {name}: "), c))
+    return F.when(~is_missing(c), F.coalesce(c.try_cast("double"), failure.cast("double")))

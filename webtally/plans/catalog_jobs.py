@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from webtally.plans import catalog as C
 from webtally.sources.catalog_files import read_catalog, write_catalog
 from webtally.sources.ledgers import write_ledgers
-from webtally.sources.tables import read_table
+from webtally.sources.tables import read_table, spread_if_coarse
 from webtally.sources.workspace import run_folder, write_parquet
 
 
@@ -21,7 +21,7 @@ def _plan(spark, source_dir):
 
 
 def _responses(spark, source_dir):
-    return read_table(spark, source_dir, "responses")
+    return spread_if_coarse(read_table(spark, source_dir, "responses"), ["url"])
 
 
 def _prior(spark, source_dir):
@@ -161,9 +161,11 @@ def resume_catalog(spark: SparkSession, plan: DataFrame, responses: DataFrame, p
     write_catalog(fresh, catalog_root)
     merged = C.skip_ledger_merge(C.skip_ledger_rows(ledgers), run.skips, plan)
     write_ledgers(C.ledger_documents(merged), ledger_path)
-    kept = prior.join(completed, ["base_url", "level"], "left_semi").select("base_url", "level", "title", "link")
-    return kept.unionByName(read_catalog(spark, catalog_root).join(pending_plan.select("base_url", "level"),
-                                                                   ["base_url", "level"], "left_semi"))
+    kept = prior.select("base_url", "level", "title", "link")
+    written = read_catalog(spark, catalog_root).join(
+        pending_plan.select("base_url", "level"), ["base_url", "level"], "left_semi"
+    )
+    return kept.unionByName(written)
 
 
 def catalog_resume(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -77,6 +77,20 @@ def daily_channel_revenue(clean: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- visitors
 
 
+_MEASURES = (("time", "timeOnSite"), ("views", "pageviews"), ("quality", "sessionQualityDim"))
+
+
+def _measure_parts(short: str, column: str) -> list[Column]:
+    """Exact sum of non-zero values, their count, and the zero count of one measure."""
+    c = F.col(column)
+    nonzero = F.when(c != 0.0, c)
+    return [
+        F.sum(nonzero.cast(EXACT)).alias(f"{short}_sum"),
+        F.count(nonzero).alias(f"{short}_n"),
+        F.count(F.when(c == 0.0, F.lit(1))).alias(f"{short}_zeros"),
+    ]
+
+
 def visitor_measures(clean: DataFrame) -> DataFrame:
     """Per visitor and measure: exact sum of non-zero values, their count, and the zero count.
 
@@ -84,49 +98,52 @@ def visitor_measures(clean: DataFrame) -> DataFrame:
     applied to these sums afterwards, and partial aggregation collapses a
     visitor with a huge share of rows before the shuffle.
     """
-    aggs = []
-    for short, column in (("time", "timeOnSite"), ("views", "pageviews"), ("quality", "sessionQualityDim")):
-        c = F.col(column)
-        nonzero = F.when(c != 0.0, c)
-        aggs += [
-            F.sum(nonzero.cast(EXACT)).alias(f"{short}_sum"),
-            F.count(nonzero).alias(f"{short}_n"),
-            F.count(F.when(c == 0.0, F.lit(1))).alias(f"{short}_zeros"),
-        ]
-    return clean.groupBy("fullVisitorId").agg(*aggs)
-
-
-def _overall(measures: DataFrame, short: str) -> tuple[Column, Column]:
-    """Scalar subqueries: exact total and count of a measure's non-zero values over all rows."""
-    total = measures.agg(F.sum(f"{short}_sum")).scalar()
-    count = measures.agg(F.sum(f"{short}_n")).scalar()
-    return total, count
-
-
-def _imputed_average(measures: DataFrame, short: str) -> Column:
+    return clean.groupBy("fullVisitorId").agg(*[p for m in _MEASURES for p in _measure_parts(*m)])
+
+
+class _Overall:
+    """Scalar subqueries over all cleaned rows: exact total S and count N of each
+    measure's non-zero values. Catalyst merges them into one global aggregate,
+    partially aggregated in every scan task, so no shuffle of rows is needed."""
+
+    def __init__(self, clean: DataFrame):
+        self.parts = clean.agg(*[p for m in _MEASURES for p in _measure_parts(*m)])
+
+    def total(self, short: str) -> Column:
+        return self.parts.select(f"{short}_sum").scalar()
+
+    def count(self, short: str) -> Column:
+        return self.parts.select(f"{short}_n").scalar()
+
+
+def _imputed_average(overall: _Overall, short: str) -> Column:
     """Mean of the visitor's imputed values, correctly rounded from exact parts.
 
     With S/N the column's non-zero mean, zeros count as S/N, so the mean is
     (A*N + Z*S) / (N*(n+Z)) for visitor sum A, non-zero count n and zero
     count Z. Equal means give equal doubles, so ties stay ties.
     """
-    total, count = _overall(measures, short)
+    total, count = overall.total(short), overall.count(short)
     a, n, z = F.col(f"{short}_sum"), F.col(f"{short}_n"), F.col(f"{short}_zeros")
     num = F.coalesce(a, F.lit(0).cast(EXACT)) * count.cast("decimal(20,0)") + z.cast("decimal(20,0)") * total
     den = count * (n + z)
     return F.when((count > 0) & (n + z > 0), num.cast("double") / den.cast("double"))
 
 
-def visitor_averages(clean: DataFrame) -> DataFrame:
-    m = visitor_measures(clean)
-    return m.select(
-        "fullVisitorId",
-        _imputed_average(m, "time").alias("avg_time"),
-        _imputed_average(m, "views").alias("avg_views"),
-        _imputed_average(m, "quality").alias("avg_quality"),
+def _with_averages(measures: DataFrame, overall: _Overall) -> DataFrame:
+    return measures.select(
+        "*",
+        _imputed_average(overall, "time").alias("avg_time"),
+        _imputed_average(overall, "views").alias("avg_views"),
+        _imputed_average(overall, "quality").alias("avg_quality"),
     )
 
 
+def visitor_averages(clean: DataFrame) -> DataFrame:
+    averages = _with_averages(visitor_measures(clean), _Overall(clean))
+    return averages.select("fullVisitorId", "avg_time", "avg_views", "avg_quality")
+
+
 def overall_session_averages(clean: DataFrame) -> DataFrame:
     """Row-weighted means of imputed time and pageviews, which equal the non-zero means."""
     return clean.agg(
@@ -142,9 +159,9 @@ def lingering_visitors(clean: DataFrame) -> DataFrame:
     with counts; a visitor without non-zero values in a measure fails it.
     Output rows are the visitor's imputed averages, longest average first.
     """
-    m = visitor_measures(clean)
-    t_total, t_count = _overall(m, "time")
-    v_total, v_count = _overall(m, "views")
+    overall = _Overall(clean)
+    t_total, t_count = overall.total("time"), overall.count("time")
+    v_total, v_count = overall.total("views"), overall.count("views")
     longer = (F.col("time_n") > 0) & (
         F.col("time_sum") * t_count.cast("decimal(20,0)") > t_total * F.col("time_n").cast("decimal(20,0)")
     )
@@ -152,13 +169,8 @@ def lingering_visitors(clean: DataFrame) -> DataFrame:
         F.col("views_sum") * v_count.cast("decimal(20,0)") < v_total * F.col("views_n").cast("decimal(20,0)")
     )
     return (
-        m.where(longer & fewer)
-        .select(
-            "fullVisitorId",
-            _imputed_average(m, "time").alias("avg_time"),
-            _imputed_average(m, "views").alias("avg_views"),
-            _imputed_average(m, "quality").alias("avg_quality"),
-        )
+        _with_averages(visitor_measures(clean).where(longer & fewer), overall)
+        .select("fullVisitorId", "avg_time", "avg_views", "avg_quality")
         .orderBy(F.col("avg_time").desc_nulls_last(), _asc("fullVisitorId"))
     )
 
