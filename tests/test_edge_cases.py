@@ -111,3 +111,16 @@ def test_catalog_csv_keeps_awkward_text(spark, tmp_path):
     assert sorted(tuple(r) for r in read_catalog(spark, root).collect()) == sorted(rows)
     write_catalog(df.where("level = 2"), root)
     assert len(read_catalog(spark, root).collect()) == 4
+
+
+def test_ledger_file_round_trip_and_missing_file(spark, tmp_path):
+    from webtally.sources.ledgers import read_ledger_file, write_ledger_files
+
+    docs = spark.createDataFrame([("https://a", '{"1":[],"3":[2,5]}')], "base_url string, ledger_json string")
+    root = str(tmp_path / "ledgers")
+    write_ledger_files(docs, root)
+    files = [p for p in (tmp_path / "ledgers").rglob("*.txt")]
+    assert len(files) == 1
+    row = read_ledger_file(spark, str(files[0]), "https://a")
+    assert sorted(tuple(r) for r in C.skip_ledger_rows(row).collect()) == [("https://a", 3, 2), ("https://a", 3, 5)]
+    assert read_ledger_file(spark, str(tmp_path / "absent.json"), "https://a").count() == 0

@@ -125,3 +125,8 @@ def replacement_counts(df: DataFrame, column: str, mapping: Mapping[str, str]) -
             "rows",
         )
     )
+
+
+def drop_unnamed_products(df: DataFrame, column: str = "v2ProductName") -> DataFrame:
+    """Keep rows whose product name is present."""
+    return df.where(F.col(column).isNotNull())

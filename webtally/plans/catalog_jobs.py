@@ -9,9 +9,10 @@ under a new run folder of the work root and return what they wrote.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webtally.operators.batches import union_batches
 from webtally.plans import catalog as C
 from webtally.sources.catalog_files import read_catalog, write_catalog
-from webtally.sources.ledgers import write_ledgers
+from webtally.sources.ledgers import write_ledger_files, write_ledgers
 from webtally.sources.tables import read_table, spread_if_coarse
 from webtally.sources.workspace import run_folder, write_parquet
 
@@ -129,7 +130,8 @@ def build_catalog_outputs(spark: SparkSession, plan: DataFrame, responses: DataF
     catalog = read_catalog(spark, f"{base}/catalog")
     skips = write_parquet(run.skips, f"{base}/skips")
     no_old = spark.createDataFrame([], "base_url string, level int, page int")
-    write_ledgers(C.ledger_documents(C.skip_ledger_merge(no_old, skips, plan)), f"{base}/ledgers")
+    ledgers = write_ledgers(C.ledger_documents(C.skip_ledger_merge(no_old, skips, plan)), f"{base}/ledgers")
+    write_ledger_files(ledgers, f"{base}/ledger_files")
     write_parquet(C.catalog_quality(catalog), f"{base}/quality")
     run.catalog = catalog
     run.skips = skips
@@ -165,7 +167,7 @@ def resume_catalog(spark: SparkSession, plan: DataFrame, responses: DataFrame, p
     written = read_catalog(spark, catalog_root).join(
         pending_plan.select("base_url", "level"), ["base_url", "level"], "left_semi"
     )
-    return kept.unionByName(written)
+    return union_batches(kept, written)
 
 
 def catalog_resume(spark: SparkSession, source_dir: str) -> DataFrame:

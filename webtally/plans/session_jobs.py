@@ -8,6 +8,7 @@ result is a deliverable write it under the work root and return it read back.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webtally.operators.batches import union_batches
 from webtally.operators.cleaning import clean_sessions, clean_sessions_literal, impute_zero_with_mean, slice_columns
 from webtally.plans import sessions as S
 from webtally.sources.sessions import type_sessions
@@ -191,7 +192,4 @@ def session_case_run(spark: SparkSession, source_dir: str) -> DataFrame:
                 F.to_json(F.struct(*written.columns)).alias("answer"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_batches(*parts)

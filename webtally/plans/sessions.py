@@ -12,6 +12,7 @@ from webtally.functions.missing import is_missing
 from webtally.functions.money import EXACT, format_amount, net_revenue, refund_flag
 from webtally.operators.cleaning import (
     COUNTRY_REPLACEMENTS,
+    drop_unnamed_products,
     drop_zero_price,
     replacement_counts,
 )
@@ -188,7 +189,7 @@ def visitor_time_ranking(clean: DataFrame) -> DataFrame:
 
 def product_totals(clean: DataFrame) -> DataFrame:
     totals = (
-        clean.where(F.col("v2ProductName").isNotNull())
+        drop_unnamed_products(clean)
         .groupBy("v2ProductName")
         .agg(
             F.sum("productRevenue").alias("total_revenue"),
