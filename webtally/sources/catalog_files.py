@@ -25,11 +25,13 @@ def write_catalog(catalog: DataFrame, root: str, replace_written_levels_only: bo
 
     A level with no rows writes nothing. With `replace_written_levels_only`
     (dynamic partition overwrite), levels already under `root` that this
-    write has no rows for keep their files.
+    write has no rows for keep their files. Rows are range-partitioned on
+    (site, level, link): each task writes one or two folders, and a level
+    holding a large share of the catalog is split over many tasks.
     """
     writer = (
         catalog.select("title", "link", "base_url", "level")
-        .repartition("base_url", "level")
+        .repartitionByRange("base_url", "level", "link")
         .write.options(**CSV_OPTIONS)
         .option("quoteAll", "true")
         .partitionBy("base_url", "level")
