@@ -5,7 +5,7 @@ import pytest
 from tests import brute_catalog as B
 from tests.conftest import assert_same_rows, data_root, duck
 from webtally.plans import catalog_jobs as J
-from webtally.plans import catalog_reference_sql as R
+from webtally.plans import catalog_sql as R
 
 SCALES = ["sf0.01", "odd"]
 TABLES = ["crawl_plan", "responses", "prior_catalog", "skip_ledgers"]
@@ -28,7 +28,7 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_matches_reference_sql(spark, scale, name, sql):
+def test_matches_stated_sql(spark, scale, name, sql):
     source, _ = scale
     got = getattr(J, name)(spark, source)
     if name == "latest_responses":

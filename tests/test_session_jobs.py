@@ -1,10 +1,10 @@
-"""Session jobs against their reference SQL run in DuckDB, on two scales and the odd tables."""
+"""Session jobs against SQL stating their results, run in DuckDB, on two scales and the odd tables."""
 
 import pytest
 
 from tests.conftest import assert_same_rows, duck
 from webtally.plans import session_jobs as J
-from webtally.plans import session_reference_sql as R
+from webtally.plans import session_sql as R
 
 CASES = [
     ("sessions_typed", R.SESSIONS_TYPED_SQL),
@@ -34,7 +34,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, sql, scale):
+def test_matches_stated_sql(spark, name, sql, scale):
     from tests.conftest import data_root
 
     source = f"{data_root()}/{scale}"

@@ -5,7 +5,7 @@ import hashlib
 from tests.conftest import assert_same_rows, duck
 from webtally.functions.hashing import hash_class
 from webtally.plans import text_jobs
-from webtally.plans import text_reference_sql as R
+from webtally.plans import text_sql as R
 from webtally.plans.texts import label_texts
 
 import pyspark.sql.functions as F
@@ -41,7 +41,7 @@ def test_labels_match_python_on_every_row(spark, sf001):
         assert labels[r.sentence_id] == (None if r.text is None else _python_class(r.text))
 
 
-def test_reference_sql(spark, sf001, odd):
+def test_matches_stated_sql(spark, sf001, odd):
     for source in (sf001, odd):
         assert_same_rows(text_jobs.text_hash_classes(spark, source),
                          duck(R.TEXT_HASH_CLASSES_SQL, source, ["sentences"]))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the crawl steps that need no HTML parsing.
+"""SQL (DuckDB dialect) stating the results of the crawl steps that need no HTML parsing.
 
 Views: `crawl_plan`, `responses`, `prior_catalog`, `skip_ledgers`.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the session jobs return.
+"""SQL (DuckDB dialect) stating what the session jobs return.
 
 Each constant is a complete query over the raw export registered as the view
 `web_sessions`; tests run it in DuckDB and compare with the Spark job. The

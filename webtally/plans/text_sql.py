@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the text hash classes, over the view `sentences`.
+"""SQL (DuckDB dialect) stating the results of the text hash classes, over the view `sentences`.
 
 The class is the last hex digit of the MD5 digest modulo 4 (four divides
 sixteen, so the rest of the digest cannot change the remainder).
