@@ -103,3 +103,13 @@ def test_adhoc_sql_runs_over_cleaned_table(spark, sf001):
     rows = J.session_sql_adhoc(spark, sf001, "WITH t AS (SELECT country FROM sessions) SELECT COUNT(*) AS n FROM t").collect()
     expected = duck(f"WITH {R.CLEAN_CTE} SELECT COUNT(*) FROM clean", sf001, ["web_sessions"])[0][0]
     assert rows[0].n == expected
+
+
+def test_written_rankings_keep_their_order(spark, sf001):
+    top = J.top_channels_in_top_country(spark, sf001).collect()
+    expected = duck(R.TOP_CHANNELS_IN_TOP_COUNTRY_SQL + " ORDER BY r DESC, channelGrouping ASC NULLS LAST",
+                    sf001, ["web_sessions"])
+    assert [tuple(r) for r in top] == expected
+    assert top[0].asDict().keys() == {"channelGrouping", "country", "total_revenue"}
+    products = [r.net_revenue for r in J.top_products_by_net_revenue(spark, sf001).collect()]
+    assert products == sorted(products, reverse=True)

@@ -89,8 +89,10 @@ def top_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_channels_in_top_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top five channels of the top country, written as a result table."""
-    result = S.top_channels_in_top_country(cleaned_sessions(spark, source_dir))
-    return write_parquet(result, run_folder(spark, "top_channels_in_top_country"))
+    result = S.top_channels_in_top_country(cleaned_sessions(spark, source_dir), keep_amount=True)
+    order = [F.col("amount").desc(), F.col("channelGrouping").asc_nulls_last()]
+    written = write_parquet(result, run_folder(spark, "top_channels_in_top_country"), order)
+    return written.drop("amount")
 
 
 def top_channels_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,7 +114,8 @@ def overall_session_averages(spark: SparkSession, source_dir: str) -> DataFrame:
 def lingering_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Long-stay, few-page visitors, written as a result table (sorted by avg_time)."""
     result = S.lingering_visitors(cleaned_sessions(spark, source_dir))
-    return write_parquet(result, run_folder(spark, "lingering_visitors"))
+    order = [F.col("avg_time").desc_nulls_last(), F.col("fullVisitorId").asc_nulls_last()]
+    return write_parquet(result, run_folder(spark, "lingering_visitors"), order)
 
 
 def visitor_time_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,7 +129,8 @@ def product_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_products_by_net_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top ten products by net revenue with refund flags, written as a result table."""
     result = S.top_products_by_net_revenue(cleaned_sessions(spark, source_dir))
-    return write_parquet(result, run_folder(spark, "top_products_by_net_revenue"))
+    order = [F.col("net_revenue").desc(), F.col("v2ProductName").asc_nulls_last()]
+    return write_parquet(result, run_folder(spark, "top_products_by_net_revenue"), order)
 
 
 def product_category_refunds(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -46,19 +46,23 @@ def top_country(clean: DataFrame) -> DataFrame:
     return top_country_of(revenue_by_country(clean))
 
 
-def top_channels_in_top_country(clean: DataFrame, k: int = 5) -> DataFrame:
+def top_channels_in_top_country(clean: DataFrame, k: int = 5, keep_amount: bool = False) -> DataFrame:
     """Top k channels of the highest-revenue country, revenue shown formatted.
 
     Sums per (channel, country) once; the country totals are rolled up from
     those sums, so the session rows are scanned once. The top country is one
     row and is broadcast into a semi join. A NULL top country matches nothing.
+    With `keep_amount` the numeric sum is kept as `amount` for ordering.
     """
     by_pair = revenue_by_channel_country(clean)
     by_country = by_pair.groupBy("country").agg(F.sum("total_revenue").alias("total_revenue"))
     best = top_country_of(by_country).select("country")
     in_best = by_pair.join(F.broadcast(best), "country", "left_semi")
     top = top_k(in_best, [F.col("total_revenue").desc(), _asc("channelGrouping")], k)
-    return top.select("channelGrouping", "country", format_amount(F.col("total_revenue")).alias("total_revenue"))
+    shown = [format_amount(F.col("total_revenue")).alias("total_revenue")]
+    if keep_amount:
+        shown.append(F.col("total_revenue").alias("amount"))
+    return top.select("channelGrouping", "country", *shown)
 
 
 def top_channels_per_country(clean: DataFrame, k: int = 5) -> DataFrame:

@@ -29,7 +29,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/webtally/{job}/{uuid.uuid4().hex}"
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as Parquet at a new path and return the table read back."""
+def write_parquet(df: DataFrame, path: str, order=None) -> DataFrame:
+    """Write `df` as Parquet at a new path and return the table read back.
+
+    Reading files back does not keep row order, so a listing order is
+    re-applied to the read-back table when `order` (sort columns) is given.
+    """
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    written = df.sparkSession.read.parquet(path)
+    return written.orderBy(*order) if order else written
