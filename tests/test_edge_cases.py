@@ -14,7 +14,7 @@ from webtally.sources.sessions import SESSION_COLUMNS, type_sessions
 
 
 def _raw(spark, rows):
-    """Raw export rows: dicts of text values, other columns missing."""
+    """Raw export rows made up for the test: dicts of text values, other columns missing."""
     data = [tuple(r.get(c) for c in SESSION_COLUMNS) for r in rows]
     return spark.createDataFrame(data, ", ".join(f"`{c}` string" for c in SESSION_COLUMNS))
 
@@ -124,3 +124,17 @@ def test_ledger_file_round_trip_and_missing_file(spark, tmp_path):
     row = read_ledger_file(spark, str(files[0]), "https://a")
     assert sorted(tuple(r) for r in C.skip_ledger_rows(row).collect()) == [("https://a", 3, 2), ("https://a", 3, 5)]
     assert read_ledger_file(spark, str(tmp_path / "absent.json"), "https://a").count() == 0
+
+
+def test_literal_cleaning_groups_missing_names_as_nan(spark):
+    from webtally.operators.cleaning import clean_sessions_literal
+
+    raw = _raw(spark, [
+        {"v2ProductName": None, "productRevenue": "10", "country": None},
+        {"v2ProductName": "Mug", "productRevenue": "5", "country": "NA"},
+    ])
+    literal = clean_sessions_literal(type_sessions(raw))
+    names = sorted(r.v2ProductName for r in S.product_totals(literal).collect())
+    assert names == ["Mug", "nan"]
+    assert sorted(r.country for r in literal.collect()) == ["nan", "nan"]
+    assert [r.v2ProductName for r in S.product_totals(clean_sessions(type_sessions(raw))).collect()] == ["Mug"]

@@ -4,43 +4,50 @@ Typing and cleaning act row by row, so they apply to each micro-batch as is.
 The aggregation state lives in the checkpoint; after every micro-batch the
 complete current result replaces the output table, so a replayed batch
 rewrites the same result and nothing is double-counted.
+
+`start_*` functions start a query and return it (pass `processing_time` to
+keep it running); the plain functions run until the input present now is
+consumed and return the output table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from webtally.operators.cleaning import clean_sessions
+from webtally.functions.money import net_revenue, refund_flag
+from webtally.operators.cleaning import clean_sessions, drop_unnamed_products
+from webtally.operators.ranking import top_k
 from webtally.plans import sessions as S
 from webtally.sources.sessions import type_sessions
 from webtally.streaming.common import run_until_caught_up
 
 
-def _replace_output(path: str):
+def _start(totals: DataFrame, write, checkpoint: str, processing_time: str | None) -> StreamingQuery:
+    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return writer.trigger(**trigger).start()
+
+
+def start_country_revenue(raw_stream: DataFrame, checkpoint: str, output: str,
+                          processing_time: str | None = None) -> StreamingQuery:
+    totals = S.revenue_by_country(clean_sessions(type_sessions(raw_stream)))
+
     def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(output)
 
-    return write
+    return _start(totals, write, checkpoint, processing_time)
 
 
-def country_revenue(spark: SparkSession, raw_stream: DataFrame, checkpoint: str, output: str,
-                    available_now: bool = True) -> DataFrame:
+def country_revenue(spark: SparkSession, raw_stream: DataFrame, checkpoint: str, output: str) -> DataFrame:
     """Running total transaction revenue per cleaned country; returns the output table."""
-    totals = S.revenue_by_country(clean_sessions(type_sessions(raw_stream)))
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_output(output))
-    )
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    run_until_caught_up(query)
+    run_until_caught_up(start_country_revenue(raw_stream, checkpoint, output))
     return spark.read.parquet(output)
 
 
-def top_products(spark: SparkSession, raw_stream: DataFrame, checkpoint: str, output: str, k: int = 10) -> DataFrame:
-    """Top-k products by net revenue kept current; the per-product sums are the state."""
-    clean = clean_sessions(type_sessions(raw_stream))
+def start_top_products(raw_stream: DataFrame, checkpoint: str, output: str, k: int = 10,
+                       processing_time: str | None = None) -> StreamingQuery:
     sums = (
-        clean.where(F.col("v2ProductName").isNotNull())
+        drop_unnamed_products(clean_sessions(type_sessions(raw_stream)))
         .groupBy("v2ProductName")
         .agg(
             F.sum("productRevenue").alias("total_revenue"),
@@ -51,22 +58,18 @@ def top_products(spark: SparkSession, raw_stream: DataFrame, checkpoint: str, ou
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         rev, ref = F.col("total_revenue"), F.col("total_refund")
-        from webtally.functions.money import net_revenue, refund_flag
-        from webtally.operators.ranking import top_k
-
         scored = batch.select(
             "v2ProductName", "total_revenue", "total_qty", "total_refund",
             net_revenue(rev, ref).alias("net_revenue"), refund_flag(rev, ref).alias("refund_flag"),
         )
-        top = top_k(scored, [F.col("net_revenue").desc(), F.col("v2ProductName").asc()], k)
-        top.write.mode("overwrite").parquet(output)
-
-    query = (
-        sums.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
+        top_k(scored, [F.col("net_revenue").desc(), F.col("v2ProductName").asc()], k).write.mode(
+            "overwrite"
+        ).parquet(output)
+
+    return _start(sums, write, checkpoint, processing_time)
+
+
+def top_products(spark: SparkSession, raw_stream: DataFrame, checkpoint: str, output: str, k: int = 10) -> DataFrame:
+    """Top-k products by net revenue kept current; the per-product sums are the state."""
+    run_until_caught_up(start_top_products(raw_stream, checkpoint, output, k))
     return spark.read.parquet(output)
