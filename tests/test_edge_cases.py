@@ -138,3 +138,11 @@ def test_literal_cleaning_groups_missing_names_as_nan(spark):
     assert names == ["Mug", "nan"]
     assert sorted(r.country for r in literal.collect()) == ["nan", "nan"]
     assert [r.v2ProductName for r in S.product_totals(clean_sessions(type_sessions(raw))).collect()] == ["Mug"]
+
+
+def test_frontier_chunks_cover_every_page_once(spark):
+    plan = spark.createDataFrame([("https://s", 1, 23), ("https://s", 2, 5), ("https://t", 1, 1)],
+                                 "base_url string, level int, max_page int")
+    rows = C.crawl_frontier(plan, chunk_pages=4).select("base_url", "level", "page").collect()
+    expected = [("https://s", 1, p) for p in range(1, 24)] + [("https://s", 2, p) for p in range(1, 6)]
+    assert sorted(tuple(r) for r in rows) == sorted(expected + [("https://t", 1, 1)])

@@ -27,16 +27,25 @@ UNTITLED = "N/A"
 # ---------------------------------------------------------------- planning
 
 
-def crawl_frontier(plan: DataFrame, template: str = LISTING_TEMPLATE, batch_size: int = 10) -> DataFrame:
+def crawl_frontier(plan: DataFrame, template: str = LISTING_TEMPLATE, batch_size: int = 10,
+                   chunk_pages: int = 100_000) -> DataFrame:
     """One row per planned listing page 1..max_page, with its URL and batch number.
 
     A max_page of 0 or less gives no pages (checked before `sequence`, which
-    would count down). Repeated plan rows collapse.
+    would count down). Repeated plan rows collapse. Each level is cut into
+    chunks of `chunk_pages` pages that are spread over tasks before the pages
+    are generated, so one very large level is not generated by one task.
     """
     levels = plan.select("base_url", "level", "max_page").where(F.col("max_page") >= 1).dropDuplicates(
         ["base_url", "level"]
     )
-    pages = levels.select("base_url", "level", F.explode(F.sequence(F.lit(1), F.col("max_page"))).alias("page"))
+    last_chunk = F.floor((F.col("max_page") - 1) / chunk_pages).cast("int")
+    chunks = levels.select(
+        "base_url", "level", "max_page", F.explode(F.sequence(F.lit(0), last_chunk)).alias("_chunk")
+    ).repartition(levels.sparkSession.sparkContext.defaultParallelism, "base_url", "level", "_chunk")
+    first = F.col("_chunk") * chunk_pages + 1
+    last = F.least(F.col("max_page"), (F.col("_chunk") + 1) * chunk_pages)
+    pages = chunks.select("base_url", "level", F.explode(F.sequence(first, last)).alias("page"))
     return pages.select(
         "base_url", "level", "page",
         listing_url(F.col("base_url"), F.col("level"), F.col("page"), template).alias("url"),
