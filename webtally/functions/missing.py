@@ -1,4 +1,9 @@
-"""Missing-value tokens of CSV session exports."""
+"""Missing-value tokens of CSV session exports.
+
+The per-column expressions are written as Spark SQL expression text: a wide
+export needs one expression per column, and text is handed to the JVM in one
+call per column, where `IN (...)` becomes a hash-set lookup.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,17 +17,40 @@ MISSING_TOKENS = (
 )
 
 
-def is_missing(c: Column) -> Column:
-    """True when the value is NULL or exactly (whole value, same case) a missing token."""
-    return c.isNull() | c.isin(list(MISSING_TOKENS))
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal for `text`."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_column(name: str) -> str:
+    """A Spark SQL reference to column `name`, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+_TOKENS_SQL = ", ".join(sql_string(t) for t in MISSING_TOKENS)
+
+
+def missing_test_sql(name: str) -> str:
+    """SQL condition: the column's text is NULL or exactly (whole value, same case) a token."""
+    c = f"CAST({sql_column(name)} AS STRING)"
+    return f"({c} IS NULL OR {c} IN ({_TOKENS_SQL}))"
+
+
+def is_missing(name: str) -> Column:
+    return F.expr(missing_test_sql(name))
+
 
+def null_if_missing(name: str) -> Column:
+    """The column's text, or NULL when it is a missing token."""
+    return F.expr(f"CASE WHEN NOT {missing_test_sql(name)} THEN CAST({sql_column(name)} AS STRING) END")
 
-def null_if_missing(c: Column) -> Column:
-    """The value itself, or NULL when it is a missing token."""
-    return F.when(~is_missing(c), c)
 
+def parse_double_strict(name: str) -> Column:
+    """Decimal text to double; missing tokens give NULL and any other text fails the job.
 
-def parse_double_strict(c: Column, name: str) -> Column:
-    """Decimal text to double; missing tokens give NULL and any other text fails the job."""
-    failure = F.raise_error(F.concat(F.lit(f"unparseable number in column {name}: "), c))
-    return F.when(~is_missing(c), F.coalesce(c.try_cast("double"), failure.cast("double")))
+    Tokens are tested before casting, so the cast never sees them (failed
+    casts are far slower than a set lookup).
+    """
+    c = f"CAST({sql_column(name)} AS STRING)"
+    failure = f"CAST(raise_error(concat({sql_string(f'unparseable number in column {name}: ')}, {c})) AS DOUBLE)"
+    return F.expr(f"CASE WHEN NOT {missing_test_sql(name)} THEN COALESCE(TRY_CAST({c} AS DOUBLE), {failure}) END")

@@ -85,40 +85,43 @@ def daily_channel_revenue(clean: DataFrame) -> DataFrame:
 _MEASURES = (("time", "timeOnSite"), ("views", "pageviews"), ("quality", "sessionQualityDim"))
 
 
-def _measure_parts(short: str, column: str) -> list[Column]:
-    """Exact sum of non-zero values, their count, and the zero count of one measure."""
-    c = F.col(column)
-    nonzero = F.when(c != 0.0, c)
-    return [
-        F.sum(nonzero.cast(EXACT)).alias(f"{short}_sum"),
-        F.count(nonzero).alias(f"{short}_n"),
-        F.count(F.when(c == 0.0, F.lit(1))).alias(f"{short}_zeros"),
-    ]
-
-
-def visitor_measures(clean: DataFrame) -> DataFrame:
+def _measure_parts() -> list[Column]:
+    """Per measure: exact sum of non-zero values, their count, and the zero count."""
+    parts = []
+    for short, column in _MEASURES:
+        c = F.col(column)
+        nonzero = F.when(c != 0.0, c)
+        parts += [
+            F.sum(nonzero.cast(EXACT)).alias(f"{short}_sum"),
+            F.count(nonzero).alias(f"{short}_n"),
+            F.count(F.when(c == 0.0, F.lit(1))).alias(f"{short}_zeros"),
+        ]
+    return parts
+
+
+def visitor_measures(clean: DataFrame, parts: list[Column] | None = None) -> DataFrame:
     """Per visitor and measure: exact sum of non-zero values, their count, and the zero count.
 
     Aggregating before imputation keeps everything exact: the imputed mean is
     applied to these sums afterwards, and partial aggregation collapses a
     visitor with a huge share of rows before the shuffle.
     """
-    return clean.groupBy("fullVisitorId").agg(*[p for m in _MEASURES for p in _measure_parts(*m)])
+    return clean.groupBy("fullVisitorId").agg(*(parts or _measure_parts()))
 
 
 class _Overall:
-    """Scalar subqueries over all cleaned rows: exact total S and count N of each
-    measure's non-zero values. Catalyst merges them into one global aggregate,
-    partially aggregated in every scan task, so no shuffle of rows is needed."""
+    """One scalar subquery over all cleaned rows: the exact total S and count N
+    of each measure's non-zero values, as fields of one struct. It is a global
+    aggregate, partially aggregated in every scan task, so no rows shuffle."""
 
-    def __init__(self, clean: DataFrame):
-        self.parts = clean.agg(*[p for m in _MEASURES for p in _measure_parts(*m)])
+    def __init__(self, clean: DataFrame, parts: list[Column] | None = None):
+        self.value = clean.agg(F.struct(*(parts or _measure_parts())).alias("overall")).scalar()
 
     def total(self, short: str) -> Column:
-        return self.parts.select(f"{short}_sum").scalar()
+        return self.value[f"{short}_sum"]
 
     def count(self, short: str) -> Column:
-        return self.parts.select(f"{short}_n").scalar()
+        return self.value[f"{short}_n"]
 
 
 def _imputed_average(overall: _Overall, short: str) -> Column:
@@ -145,7 +148,8 @@ def _with_averages(measures: DataFrame, overall: _Overall) -> DataFrame:
 
 
 def visitor_averages(clean: DataFrame) -> DataFrame:
-    averages = _with_averages(visitor_measures(clean), _Overall(clean))
+    parts = _measure_parts()
+    averages = _with_averages(visitor_measures(clean, parts), _Overall(clean, parts))
     return averages.select("fullVisitorId", "avg_time", "avg_views", "avg_quality")
 
 
@@ -164,7 +168,8 @@ def lingering_visitors(clean: DataFrame) -> DataFrame:
     with counts; a visitor without non-zero values in a measure fails it.
     Output rows are the visitor's imputed averages, longest average first.
     """
-    overall = _Overall(clean)
+    parts = _measure_parts()
+    overall = _Overall(clean, parts)
     t_total, t_count = overall.total("time"), overall.count("time")
     v_total, v_count = overall.total("views"), overall.count("views")
     longer = (F.col("time_n") > 0) & (
@@ -174,7 +179,7 @@ def lingering_visitors(clean: DataFrame) -> DataFrame:
         F.col("views_sum") * v_count.cast("decimal(20,0)") < v_total * F.col("views_n").cast("decimal(20,0)")
     )
     return (
-        _with_averages(visitor_measures(clean).where(longer & fewer), overall)
+        _with_averages(visitor_measures(clean, parts).where(longer & fewer), overall)
         .select("fullVisitorId", "avg_time", "avg_views", "avg_quality")
         .orderBy(F.col("avg_time").desc_nulls_last(), _asc("fullVisitorId"))
     )
@@ -295,7 +300,7 @@ def session_missing_profile(raw: DataFrame) -> DataFrame:
     """
     counts = raw.agg(
         F.count(F.lit(1)).alias("_total"),
-        *[F.count_if(is_missing(F.col(c))).alias(c) for c in raw.columns],
+        *[F.count_if(is_missing(c)).alias(c) for c in raw.columns],
     )
     long = counts.unpivot("_total", list(raw.columns), "column_name", "missing_rows")
     return long.select(

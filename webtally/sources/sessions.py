@@ -39,8 +39,7 @@ def type_sessions(raw: DataFrame) -> DataFrame:
     for name in SESSION_COLUMNS:
         if name not in present:
             continue
-        c = F.col(name).cast("string")
-        expr = parse_double_strict(c, name) if kinds[name] == "double" else null_if_missing(c)
+        expr = parse_double_strict(name) if kinds[name] == "double" else null_if_missing(name)
         typed.append(expr.alias(name))
     others = [F.col(c) for c in raw.columns if c not in kinds]
     return raw.select(*typed, *others)
