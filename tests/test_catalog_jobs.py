@@ -119,3 +119,13 @@ def test_resume_keeps_completed_levels_and_builds_the_rest(spark, scale):
     expected = {(r["base_url"], r["level"], r["title"], r["link"]) for r in prior}
     expected |= {row for row in crawl.catalog if (row[0], row[1]) not in done}
     assert_same_rows(J.catalog_resume(spark, source), sorted(expected))
+
+
+def test_batch_outcomes(spark, scale):
+    source, crawl = scale
+    agg = {}
+    for b, lv, page, outcome, _, links in crawl.outcomes:
+        k = (b, lv, (page - 1) // 10)
+        planned, ok, skipped, n = agg.get(k, (0, 0, 0, 0))
+        agg[k] = (planned + 1, ok + (outcome == "links"), skipped + (outcome != "links"), n + links)
+    assert_same_rows(J.crawl_batch_outcomes(spark, source), [(*k, *v) for k, v in agg.items()])

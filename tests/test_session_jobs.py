@@ -29,6 +29,7 @@ CASES = [
     ("top_products_by_net_revenue", R.TOP_PRODUCTS_BY_NET_REVENUE_SQL),
     ("product_category_refunds", R.PRODUCT_CATEGORY_REFUNDS_SQL),
     ("channel_visitor_counts", R.CHANNEL_VISITOR_COUNTS_SQL),
+    ("currency_code_variants", R.CURRENCY_CODE_VARIANTS_SQL),
 ]
 
 

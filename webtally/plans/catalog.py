@@ -341,3 +341,19 @@ def ledger_documents(merged: DataFrame) -> DataFrame:
             )
         ).alias("ledger_json")
     )
+
+
+def batch_outcomes(outcomes: DataFrame, batch_size: int = 10) -> DataFrame:
+    """Crawl progress per site, level and batch of listing pages.
+
+    planned_pages counts the batch's frontier pages, link_pages those that gave
+    links, skipped_pages the rest, and links the link-bearing rows before
+    de-duplication.
+    """
+    batch = F.floor((F.col("page") - 1) / batch_size).cast("int")
+    return outcomes.groupBy("base_url", "level", batch.alias("batch")).agg(
+        F.count(F.lit(1)).alias("planned_pages"),
+        F.count_if(F.col("outcome") == LINKS).alias("link_pages"),
+        F.count_if(F.col("outcome") != LINKS).alias("skipped_pages"),
+        F.sum("links").cast("long").alias("links"),
+    )

@@ -183,3 +183,8 @@ def catalog_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     root = f"{run_folder(spark, 'catalog_csv_roundtrip')}/catalog"
     write_catalog(_prior(spark, source_dir).select("base_url", "level", "title", "link"), root)
     return read_catalog(spark, root)
+
+
+def crawl_batch_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per site, level and batch of ten listing pages: planned, productive and skipped pages."""
+    return C.batch_outcomes(_run(spark, source_dir).outcomes)

@@ -141,6 +141,10 @@ def channel_visitor_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.channel_visitor_counts(cleaned_sessions(spark, source_dir))
 
 
+def currency_code_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.currency_code_variants(cleaned_sessions(spark, source_dir))
+
+
 def approx_visitors_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.approx_visitors_per_country(cleaned_sessions(spark, source_dir))
 

@@ -171,3 +171,8 @@ SESSION_MISSING_PROFILE_SQL = " UNION ALL ".join(
     COUNT(*) AS total_rows FROM web_sessions"""
     for n, _ in SESSION_SCHEMA
 )
+
+CURRENCY_CODE_VARIANTS_SQL = f"""WITH {CLEAN_CTE}
+SELECT currencyCode, upper(trim(currencyCode)) AS normalized_code, COUNT(*) AS rows,
+       SUM(productRevenue) AS product_revenue
+FROM clean GROUP BY currencyCode"""

@@ -292,6 +292,22 @@ def country_normalization_counts(typed: DataFrame) -> DataFrame:
     return counts.select("country_from", "country_to", "rows")
 
 
+def currency_code_variants(clean: DataFrame) -> DataFrame:
+    """Spellings of the currency code as exported, with the form they normalize to.
+
+    One row per exact currencyCode text (NULL its own row): normalized_code is
+    the trimmed upper-case form, so variants such as 'USD ' and 'usd' show up
+    next to 'USD' before any report groups by currency. rows counts cleaned
+    rows; product_revenue sums productRevenue over them.
+    """
+    counts = clean.groupBy("currencyCode").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("productRevenue").alias("product_revenue")
+    )
+    return counts.select(
+        "currencyCode", F.upper(F.trim("currencyCode")).alias("normalized_code"), "rows", "product_revenue"
+    )
+
+
 def session_missing_profile(raw: DataFrame) -> DataFrame:
     """Per raw column: rows holding NULL or a missing token, and the table's row count.
 
