@@ -109,7 +109,8 @@ def test_catalog_csv_keeps_awkward_text(spark, tmp_path):
     root = str(tmp_path / "catalog")
     write_catalog(df, root)
     assert sorted(tuple(r) for r in read_catalog(spark, root).collect()) == sorted(rows)
-    write_catalog(df.where("level = 2"), root)
+    with pytest.raises(Exception):
+        write_catalog(df.where("level = 2"), root)
     assert len(read_catalog(spark, root).collect()) == 4
 
 

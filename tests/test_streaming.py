@@ -40,10 +40,10 @@ def test_country_revenue_resumes_without_double_counting(spark, sf001, work):
     schema = spark.read.parquet(f"{sf001}/web_sessions.parquet").schema
     _arrive(folder, chunks, 0, 2)
     stream = parquet_stream(spark, folder, schema, max_files_per_trigger=1)
-    SS.country_revenue(spark, stream, f"{work}/cp", f"{work}/out")
+    SS.country_revenue(spark, stream, f"{work}/cp", f"{work}/changes")
     _arrive(folder, chunks, 2, 4)
     stream = parquet_stream(spark, folder, schema, max_files_per_trigger=1)
-    got = SS.country_revenue(spark, stream, f"{work}/cp", f"{work}/out")
+    got = SS.country_revenue(spark, stream, f"{work}/cp", f"{work}/changes")
     assert_same_rows(got, [tuple(r) for r in session_jobs.revenue_by_country(spark, sf001).collect()])
 
 
@@ -51,10 +51,10 @@ def test_top_products_after_restart(spark, sf001, work):
     folder, chunks = _split(sf001, "web_sessions", 3)
     schema = spark.read.parquet(f"{sf001}/web_sessions.parquet").schema
     _arrive(folder, chunks, 0, 1)
-    SS.top_products(spark, parquet_stream(spark, folder, schema), f"{work}/cp", f"{work}/out")
+    SS.top_products(spark, parquet_stream(spark, folder, schema), f"{work}/cp", f"{work}/changes")
     _arrive(folder, chunks, 1, 3)
     got = SS.top_products(spark, parquet_stream(spark, folder, schema, max_files_per_trigger=1),
-                          f"{work}/cp", f"{work}/out")
+                          f"{work}/cp", f"{work}/changes")
     expected = session_jobs.top_products_by_net_revenue(spark, sf001).collect()
     assert_same_rows(got, [tuple(r) for r in expected])
 

@@ -147,13 +147,13 @@ def catalog_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def resume_catalog(spark: SparkSession, plan: DataFrame, responses: DataFrame, prior: DataFrame,
                    ledgers: DataFrame, catalog_root: str, ledger_path: str) -> DataFrame:
-    """Restart a stopped crawl into `catalog_root`.
+    """Restart a stopped crawl, writing only what is new.
 
     Completed levels (any prior row) are kept exactly as stored and not
-    recomputed; only pending levels are built and written (dynamic partition
-    overwrite, so completed levels' files stay untouched). The old ledger,
-    merged with the new skips of pending pages, goes to the new `ledger_path`.
-    Returns the whole catalog: prior rows of completed levels plus new rows.
+    recomputed; their files are never touched. Only pending levels are built
+    and written, under the new `catalog_root`. The old ledger, merged with
+    the new skips of pending pages, goes to the new `ledger_path`. Returns
+    the whole catalog: prior rows of completed levels plus the new rows.
     """
     completed = C.completed_levels(prior)
     pending_plan = plan.join(completed, ["base_url", "level"], "left_anti")
@@ -163,11 +163,7 @@ def resume_catalog(spark: SparkSession, plan: DataFrame, responses: DataFrame, p
     write_catalog(fresh, catalog_root)
     merged = C.skip_ledger_merge(C.skip_ledger_rows(ledgers), run.skips, plan)
     write_ledgers(C.ledger_documents(merged), ledger_path)
-    kept = prior.select("base_url", "level", "title", "link")
-    written = read_catalog(spark, catalog_root).join(
-        pending_plan.select("base_url", "level"), ["base_url", "level"], "left_semi"
-    )
-    return union_batches(kept, written)
+    return union_batches(prior.select("base_url", "level", "title", "link"), read_catalog(spark, catalog_root))
 
 
 def catalog_resume(spark: SparkSession, source_dir: str) -> DataFrame:

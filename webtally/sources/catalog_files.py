@@ -1,9 +1,10 @@
 """Catalog files: headed `title,link` CSV, one folder per site and level.
 
 Folders are `base_url=<escaped>/level=<n>/`, so readers prune sites and levels
-from the path and a writer can replace some levels while leaving the others'
-files untouched. Values keep leading and trailing spaces, quotes are escaped
-by doubling and quoted values may hold newlines.
+from the path. Catalog folders are written once and never changed: a resumed
+crawl writes its new levels under a new root and reads the old root as it is.
+Values keep leading and trailing spaces, quotes are escaped by doubling and
+quoted values may hold newlines.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,27 +21,22 @@ CSV_OPTIONS = {
 CATALOG_FILE_SCHEMA = "title string, link string, base_url string, level int"
 
 
-def write_catalog(catalog: DataFrame, root: str, replace_written_levels_only: bool = True) -> None:
-    """Write `base_url, level, title, link` rows as CSV per site and level.
+def write_catalog(catalog: DataFrame, root: str) -> None:
+    """Write `base_url, level, title, link` rows as CSV per site and level under a new `root`.
 
-    A level with no rows writes nothing. With `replace_written_levels_only`
-    (dynamic partition overwrite), levels already under `root` that this
-    write has no rows for keep their files. Rows are range-partitioned on
+    A level with no rows writes nothing. Rows are range-partitioned on
     (site, level, link): each task writes one or two folders, and a level
     holding a large share of the catalog is split over many tasks.
     """
-    writer = (
+    (
         catalog.select("title", "link", "base_url", "level")
         .repartitionByRange("base_url", "level", "link")
         .write.options(**CSV_OPTIONS)
         .option("quoteAll", "true")
         .partitionBy("base_url", "level")
+        .mode("errorifexists")
+        .csv(root)
     )
-    if replace_written_levels_only:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("errorifexists")
-    writer.csv(root)
 
 
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:

@@ -21,17 +21,17 @@ def _stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 def streaming_country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     base = run_folder(spark, "streaming_country_revenue")
-    return SS.country_revenue(spark, _stream(spark, source_dir, "web_sessions"), f"{base}/checkpoint", f"{base}/out")
+    return SS.country_revenue(spark, _stream(spark, source_dir, "web_sessions"), f"{base}/checkpoint", f"{base}/changes")
 
 
 def streaming_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     base = run_folder(spark, "streaming_top_products")
-    return SS.top_products(spark, _stream(spark, source_dir, "web_sessions"), f"{base}/checkpoint", f"{base}/out")
+    return SS.top_products(spark, _stream(spark, source_dir, "web_sessions"), f"{base}/checkpoint", f"{base}/changes")
 
 
 def streaming_text_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     base = run_folder(spark, "streaming_text_classes")
-    return ST.text_classes(spark, _stream(spark, source_dir, "sentences"), f"{base}/checkpoint", f"{base}/out")
+    return ST.text_classes(spark, _stream(spark, source_dir, "sentences"), f"{base}/checkpoint", f"{base}/labels")
 
 
 def streaming_catalog(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """Running session revenue reports over the export read as a stream.
 
 Typing and cleaning act row by row, so they apply to each micro-batch as is.
-The aggregation state lives in the checkpoint; after every micro-batch the
-complete current result replaces the output table, so a replayed batch
-rewrites the same result and nothing is double-counted.
+The per-group sums are the query's state, kept in the checkpoint. Each
+micro-batch appends the groups it changed, tagged with the batch id, to a
+changelog table; the current report is the latest row per group. Nothing is
+ever rewritten or deleted: a micro-batch replayed after a failure appends
+rows identical to the ones it wrote before, which the read collapses.
 
 `start_*` functions start a query and return it (pass `processing_time` to
 keep it running); the plain functions run until the input present now is
-consumed and return the output table.
+consumed and return the current report.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,32 +25,38 @@ from webtally.plans import sessions as S
 from webtally.sources.sessions import type_sessions
 from webtally.streaming.common import run_until_caught_up
 
+BATCH_ID = "batch_id"
 
-def _start(totals: DataFrame, write, checkpoint: str, processing_time: str | None) -> StreamingQuery:
-    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
-    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
-    return writer.trigger(**trigger).start()
 
+def _start_changelog(totals: DataFrame, changelog: str, checkpoint: str,
+                     processing_time: str | None) -> StreamingQuery:
+    def append_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(changelog)
 
-def start_country_revenue(raw_stream: DataFrame, checkpoint: str, output: str,
-                          processing_time: str | None = None) -> StreamingQuery:
-    totals = S.revenue_by_country(clean_sessions(type_sessions(raw_stream)))
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return (
+        totals.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(append_changes)
+        .trigger(**trigger)
+        .start()
+    )
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
 
-    return _start(totals, write, checkpoint, processing_time)
+def current_rows(spark: SparkSession, changelog: str, keys: Sequence[str]) -> DataFrame:
+    """The latest row per key in a changelog table (the running report as of now)."""
+    changes = spark.read.parquet(changelog)
+    values = [c for c in changes.columns if c not in (*keys, BATCH_ID)]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_ID).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def country_revenue(spark: SparkSession, raw_stream: DataFrame, checkpoint: str, output: str) -> DataFrame:
-    """Running total transaction revenue per cleaned country; returns the output table."""
-    run_until_caught_up(start_country_revenue(raw_stream, checkpoint, output))
-    return spark.read.parquet(output)
+def _revenue_by_country(raw_stream: DataFrame) -> DataFrame:
+    return S.revenue_by_country(clean_sessions(type_sessions(raw_stream)))
 
 
-def start_top_products(raw_stream: DataFrame, checkpoint: str, output: str, k: int = 10,
-                       processing_time: str | None = None) -> StreamingQuery:
-    sums = (
+def _product_sums(raw_stream: DataFrame) -> DataFrame:
+    return (
         drop_unnamed_products(clean_sessions(type_sessions(raw_stream)))
         .groupBy("v2ProductName")
         .agg(
@@ -56,20 +66,31 @@ def start_top_products(raw_stream: DataFrame, checkpoint: str, output: str, k: i
         )
     )
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        rev, ref = F.col("total_revenue"), F.col("total_refund")
-        scored = batch.select(
-            "v2ProductName", "total_revenue", "total_qty", "total_refund",
-            net_revenue(rev, ref).alias("net_revenue"), refund_flag(rev, ref).alias("refund_flag"),
-        )
-        top_k(scored, [F.col("net_revenue").desc(), F.col("v2ProductName").asc()], k).write.mode(
-            "overwrite"
-        ).parquet(output)
 
-    return _start(sums, write, checkpoint, processing_time)
+def start_country_revenue(raw_stream: DataFrame, checkpoint: str, changelog: str,
+                          processing_time: str | None = None) -> StreamingQuery:
+    return _start_changelog(_revenue_by_country(raw_stream), changelog, checkpoint, processing_time)
+
 
+def country_revenue(spark: SparkSession, raw_stream: DataFrame, checkpoint: str, changelog: str) -> DataFrame:
+    """Running total transaction revenue per cleaned country, as of the input consumed."""
+    run_until_caught_up(start_country_revenue(raw_stream, checkpoint, changelog))
+    return current_rows(spark, changelog, ["country"])
 
-def top_products(spark: SparkSession, raw_stream: DataFrame, checkpoint: str, output: str, k: int = 10) -> DataFrame:
-    """Top-k products by net revenue kept current; the per-product sums are the state."""
-    run_until_caught_up(start_top_products(raw_stream, checkpoint, output, k))
-    return spark.read.parquet(output)
+
+def start_top_products(raw_stream: DataFrame, checkpoint: str, changelog: str,
+                       processing_time: str | None = None) -> StreamingQuery:
+    return _start_changelog(_product_sums(raw_stream), changelog, checkpoint, processing_time)
+
+
+def top_products(spark: SparkSession, raw_stream: DataFrame, checkpoint: str, changelog: str,
+                 k: int = 10) -> DataFrame:
+    """Top-k products by net revenue over the input consumed; per-product sums are the state."""
+    run_until_caught_up(start_top_products(raw_stream, checkpoint, changelog))
+    sums = current_rows(spark, changelog, ["v2ProductName"])
+    rev, ref = F.col("total_revenue"), F.col("total_refund")
+    scored = sums.select(
+        "v2ProductName", "total_revenue", "total_qty", "total_refund",
+        net_revenue(rev, ref).alias("net_revenue"), refund_flag(rev, ref).alias("refund_flag"),
+    )
+    return top_k(scored, [F.col("net_revenue").desc(), F.col("v2ProductName").asc()], k)
