@@ -7,7 +7,6 @@ under a new run folder of the work root and return what they wrote.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from webtally.operators.batches import union_batches
 from webtally.plans import catalog as C
