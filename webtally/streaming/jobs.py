@@ -31,7 +31,7 @@ def streaming_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def streaming_text_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     base = run_folder(spark, "streaming_text_classes")
-    return ST.text_classes(spark, _stream(spark, source_dir, "sentences"), f"{base}/checkpoint", f"{base}/labels")
+    return ST.text_classes(spark, _stream(spark, source_dir, "sentences"), f"{base}/checkpoint", f"{base}/changes")
 
 
 def streaming_catalog(spark: SparkSession, source_dir: str) -> DataFrame:

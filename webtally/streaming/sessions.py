@@ -1,19 +1,14 @@
 """Running session revenue reports over the export read as a stream.
 
 Typing and cleaning act row by row, so they apply to each micro-batch as is.
-The per-group sums are the query's state, kept in the checkpoint. Each
-micro-batch appends the groups it changed, tagged with the batch id, to a
-changelog table; the current report is the latest row per group. Nothing is
-ever rewritten or deleted: a micro-batch replayed after a failure appends
-rows identical to the ones it wrote before, which the read collapses.
+The per-group sums are the query's state, kept in the checkpoint, and each
+micro-batch appends the groups it changed to a changelog (see `common`).
 
 `start_*` functions start a query and return it (pass `processing_time` to
 keep it running); the plain functions run until the input present now is
 consumed and return the current report.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,33 +18,7 @@ from webtally.operators.cleaning import clean_sessions, drop_unnamed_products
 from webtally.operators.ranking import top_k
 from webtally.plans import sessions as S
 from webtally.sources.sessions import type_sessions
-from webtally.streaming.common import run_until_caught_up
-
-BATCH_ID = "batch_id"
-
-
-def _start_changelog(totals: DataFrame, changelog: str, checkpoint: str,
-                     processing_time: str | None) -> StreamingQuery:
-    def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(changelog)
-
-    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
-    return (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(append_changes)
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def current_rows(spark: SparkSession, changelog: str, keys: Sequence[str]) -> DataFrame:
-    """The latest row per key in a changelog table (the running report as of now)."""
-    changes = spark.read.parquet(changelog)
-    values = [c for c in changes.columns if c not in (*keys, BATCH_ID)]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_ID).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
+from webtally.streaming.common import current_rows, run_until_caught_up, start_changelog
 
 def _revenue_by_country(raw_stream: DataFrame) -> DataFrame:
     return S.revenue_by_country(clean_sessions(type_sessions(raw_stream)))
@@ -69,7 +38,7 @@ def _product_sums(raw_stream: DataFrame) -> DataFrame:
 
 def start_country_revenue(raw_stream: DataFrame, checkpoint: str, changelog: str,
                           processing_time: str | None = None) -> StreamingQuery:
-    return _start_changelog(_revenue_by_country(raw_stream), changelog, checkpoint, processing_time)
+    return start_changelog(_revenue_by_country(raw_stream), changelog, checkpoint, processing_time)
 
 
 def country_revenue(spark: SparkSession, raw_stream: DataFrame, checkpoint: str, changelog: str) -> DataFrame:
@@ -80,7 +49,7 @@ def country_revenue(spark: SparkSession, raw_stream: DataFrame, checkpoint: str,
 
 def start_top_products(raw_stream: DataFrame, checkpoint: str, changelog: str,
                        processing_time: str | None = None) -> StreamingQuery:
-    return _start_changelog(_product_sums(raw_stream), changelog, checkpoint, processing_time)
+    return start_changelog(_product_sums(raw_stream), changelog, checkpoint, processing_time)
 
 
 def top_products(spark: SparkSession, raw_stream: DataFrame, checkpoint: str, changelog: str,

@@ -1,26 +1,31 @@
 """Classify texts as they arrive, once per submission id."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from webtally.plans.texts import label_texts
-from webtally.streaming.common import run_until_caught_up
+from webtally.streaming.common import current_rows, run_until_caught_up, start_changelog
 
 
-def text_classes(spark: SparkSession, sentence_stream: DataFrame, checkpoint: str, output: str) -> DataFrame:
-    """Label each new sentence_id once; repeated deliveries are dropped by keyed state.
+def start_text_classes(sentence_stream: DataFrame, checkpoint: str, changelog: str,
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Label each arriving submission and keep one label per sentence_id.
 
-    No watermark: submissions may arrive arbitrarily late and each id must
-    still yield exactly one row, so the seen-id state is kept whole (use the
-    RocksDB state store for large id sets). The Parquet sink commits each
-    micro-batch exactly once.
+    Labels are computed row by row, then grouped by id: repeated deliveries
+    of an id are combined before the shuffle (partial aggregation), so even
+    an id delivered very many times moves once per task. The state is the
+    small (id, label, error) row per id; there is no watermark, because a
+    late id must still be labelled once (use the RocksDB state store for
+    large id sets).
     """
-    labelled = label_texts(sentence_stream.dropDuplicates(["sentence_id"])).select("sentence_id", "label", "error")
-    query = (
-        labelled.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(output)
+    per_id = label_texts(sentence_stream).groupBy("sentence_id").agg(
+        F.first("label").alias("label"), F.first("error").alias("error")
     )
-    run_until_caught_up(query)
-    return spark.read.parquet(output)
+    return start_changelog(per_id, changelog, checkpoint, processing_time)
+
+
+def text_classes(spark: SparkSession, sentence_stream: DataFrame, checkpoint: str, changelog: str) -> DataFrame:
+    """One row per sentence_id seen so far: its hash class, or the missing-text error."""
+    run_until_caught_up(start_text_classes(sentence_stream, checkpoint, changelog))
+    return current_rows(spark, changelog, ["sentence_id"])
