@@ -147,3 +147,13 @@ def test_frontier_chunks_cover_every_page_once(spark):
     rows = C.crawl_frontier(plan, chunk_pages=4).select("base_url", "level", "page").collect()
     expected = [("https://s", 1, p) for p in range(1, 24)] + [("https://s", 2, p) for p in range(1, 6)]
     assert sorted(tuple(r) for r in rows) == sorted(expected + [("https://t", 1, 1)])
+
+
+def test_preview_order_and_percent_display(spark):
+    from webtally.functions.money import format_percent
+    from webtally.operators.cleaning import slice_columns
+
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "n int, s string")
+    assert [r.s for r in slice_columns(df, 1, 2, 2, order_by=[F.col("n")]).collect()] == ["a", "b"]
+    got = spark.createDataFrame([(12.345,), (0.0,), (1234.5,)], "x double").select(format_percent(F.col("x")))
+    assert [r[0] for r in got.collect()] == ["12.35", "0.00", "1,234.50"]

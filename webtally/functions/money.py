@@ -27,6 +27,11 @@ def format_amount(x: Column) -> Column:
     return F.format_number(x, 0)
 
 
+def format_percent(x: Column) -> Column:
+    """A percentage shown with two decimals and thousands separators, halves to even."""
+    return F.format_number(x, 2)
+
+
 def percentage(part: Column, total: Column) -> Column:
     """part / total x 100, or 0 when the total is 0."""
     return F.coalesce(F.try_divide(part.cast("double"), total.cast("double")) * 100.0, F.lit(0.0))

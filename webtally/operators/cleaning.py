@@ -107,9 +107,19 @@ def impute_zero_with_mean(df: DataFrame, columns: Iterable[str] = IMPUTED_COLUMN
     return out
 
 
-def slice_columns(df: DataFrame, start: int, stop: int, n: int = 5) -> DataFrame:
-    """Positional column range [start, stop) of n rows, for a first look at an export."""
-    return df.select(*df.columns[start:stop]).limit(n)
+def slice_columns(df: DataFrame, start: int, stop: int, n: int = 5, order_by=None) -> DataFrame:
+    """Positional column range [start, stop) of n rows, for a first look at an export.
+
+    Without `order_by` the rows are the first ones read; with it (sort
+    columns), the first n in that order.
+    """
+    rows = df.orderBy(*order_by) if order_by else df
+    return rows.select(*df.columns[start:stop]).limit(n)
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """Each distinct value of a column once (NULL included), compared by exact code points."""
+    return df.select(column).distinct()
 
 
 def replacement_counts(df: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFrame:

@@ -7,7 +7,9 @@ under a new run folder of the work root and return what they wrote.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from webtally.functions.money import format_percent
 from webtally.operators.batches import union_batches
 from webtally.plans import catalog as C
 from webtally.sources.catalog_files import read_catalog, write_catalog
@@ -131,7 +133,8 @@ def build_catalog_outputs(spark: SparkSession, plan: DataFrame, responses: DataF
     no_old = spark.createDataFrame([], "base_url string, level int, page int")
     ledgers = write_ledgers(C.ledger_documents(C.skip_ledger_merge(no_old, skips, plan)), f"{base}/ledgers")
     write_ledger_files(ledgers, f"{base}/ledger_files")
-    write_parquet(C.catalog_quality(catalog), f"{base}/quality")
+    quality = C.catalog_quality(catalog)
+    write_parquet(quality.withColumn("na_percent_shown", format_percent(F.col("na_percent"))), f"{base}/quality")
     run.catalog = catalog
     run.skips = skips
     return run

@@ -12,6 +12,7 @@ from webtally.functions.missing import is_missing
 from webtally.functions.money import EXACT, format_amount, net_revenue, refund_flag
 from webtally.operators.cleaning import (
     COUNTRY_REPLACEMENTS,
+    distinct_values,
     drop_unnamed_products,
     drop_zero_price,
     replacement_counts,
@@ -279,11 +280,11 @@ def approx_time_on_site_quantiles(clean: DataFrame, accuracy: int = 10000) -> Da
 
 
 def distinct_countries(clean: DataFrame) -> DataFrame:
-    return clean.select("country").distinct()
+    return distinct_values(clean, "country")
 
 
 def distinct_product_names(clean: DataFrame) -> DataFrame:
-    return clean.select("v2ProductName").distinct()
+    return distinct_values(clean, "v2ProductName")
 
 
 def country_normalization_counts(typed: DataFrame) -> DataFrame:
