@@ -157,3 +157,14 @@ def test_preview_order_and_percent_display(spark):
     assert [r.s for r in slice_columns(df, 1, 2, 2, order_by=[F.col("n")]).collect()] == ["a", "b"]
     got = spark.createDataFrame([(12.345,), (0.0,), (1234.5,)], "x double").select(format_percent(F.col("x")))
     assert [r[0] for r in got.collect()] == ["12.35", "0.00", "1,234.50"]
+
+
+def test_flat_catalog_files_take_level_from_name(spark, tmp_path):
+    from webtally.sources.catalog_files import read_flat_catalog
+
+    # Two flat level files made up for the test.
+    (tmp_path / "list1.csv").write_text('title,link\nA,https://s/1\n"B, ""quoted""",https://s/2\n', encoding="utf-8")
+    (tmp_path / "list12.csv").write_text("title,link\nN/A,https://s/3\n", encoding="utf-8")
+    got = sorted(tuple(r) for r in read_flat_catalog(spark, str(tmp_path), "https://s").collect())
+    assert got == [("https://s", 1, "A", "https://s/1"), ("https://s", 1, 'B, "quoted"', "https://s/2"),
+                   ("https://s", 12, "N/A", "https://s/3")]

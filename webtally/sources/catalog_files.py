@@ -55,3 +55,24 @@ def read_catalog(spark: SparkSession, root: str) -> DataFrame:
     return df.select(
         "base_url", "level", F.coalesce(F.col("title"), F.lit("")).alias("title"), "link"
     )
+
+
+def read_flat_catalog(spark: SparkSession, path: str, base_url: str,
+                      level_pattern: str = r"(\d+)\.csv$") -> DataFrame:
+    """Catalog files kept flat, one headed `title,link` CSV per level with the level in the name.
+
+    `path` may be a folder or a glob; the level is the first group of
+    `level_pattern` matched against each file's name (by default the digits
+    before `.csv`, as in `list3.csv`), and every row gets `base_url`.
+    """
+    df = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", "true")
+        .schema("title string, link string")
+        .csv(path)
+    )
+    level = F.regexp_extract(F.col("_metadata.file_name"), level_pattern, 1).try_cast("int")
+    return df.select(
+        F.lit(base_url).alias("base_url"), level.alias("level"),
+        F.coalesce(F.col("title"), F.lit("")).alias("title"), "link",
+    )
