@@ -91,7 +91,7 @@ def top_channels_in_top_country(spark: SparkSession, source_dir: str) -> DataFra
     """Top five channels of the top country, written as a result table."""
     result = S.top_channels_in_top_country(cleaned_sessions(spark, source_dir), keep_amount=True)
     order = [F.col("amount").desc(), F.col("channelGrouping").asc_nulls_last()]
-    written = write_parquet(result, run_folder(spark, "top_channels_in_top_country"), order)
+    written = write_parquet(result, run_folder(spark, "top_channels_in_top_country"), order, bounded_rows=5)
     return written.drop("amount")
 
 
@@ -130,7 +130,7 @@ def top_products_by_net_revenue(spark: SparkSession, source_dir: str) -> DataFra
     """Top ten products by net revenue with refund flags, written as a result table."""
     result = S.top_products_by_net_revenue(cleaned_sessions(spark, source_dir))
     order = [F.col("net_revenue").desc(), F.col("v2ProductName").asc_nulls_last()]
-    return write_parquet(result, run_folder(spark, "top_products_by_net_revenue"), order)
+    return write_parquet(result, run_folder(spark, "top_products_by_net_revenue"), order, bounded_rows=10)
 
 
 def product_category_refunds(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,12 +29,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/webtally/{job}/{uuid.uuid4().hex}"
 
 
-def write_parquet(df: DataFrame, path: str, order=None) -> DataFrame:
+def write_parquet(df: DataFrame, path: str, order=None, bounded_rows: int | None = None) -> DataFrame:
     """Write `df` as Parquet at a new path and return the table read back.
 
     Reading files back does not keep row order, so a listing order is
-    re-applied to the read-back table when `order` (sort columns) is given.
+    re-applied to the read-back table when `order` (sort columns) is given:
+    a global sort, or, for a result known to hold at most `bounded_rows`
+    rows (a top-k answer), a sort inside one partition.
     """
     df.write.mode("errorifexists").parquet(path)
     written = df.sparkSession.read.parquet(path)
-    return written.orderBy(*order) if order else written
+    if not order:
+        return written
+    if bounded_rows is not None:
+        return written.coalesce(1).sortWithinPartitions(*order)
+    return written.orderBy(*order)
