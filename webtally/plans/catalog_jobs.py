@@ -6,6 +6,8 @@ DataFrame. Jobs that deliver files (catalog CSV, ledgers, reports) write them
 under a new run folder of the work root and return what they wrote.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,12 +120,23 @@ def skip_ledger_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return merged
 
 
-def build_catalog_outputs(spark: SparkSession, plan: DataFrame, responses: DataFrame, base: str) -> C.CrawlRun:
+@dataclass
+class CatalogOutputs:
+    """What a catalog build wrote, each read back from its files."""
+
+    catalog: DataFrame
+    skips: DataFrame
+    ledgers: DataFrame
+    quality: DataFrame
+
+
+def build_catalog_outputs(spark: SparkSession, plan: DataFrame, responses: DataFrame, base: str) -> CatalogOutputs:
     """Materialize the compact fetch table once, then write catalog, ledgers and reports.
 
     Writes under `base`: `reduced/` (Parquet), `catalog/` (CSV per site and
-    level; empty levels write nothing), `ledgers/` (one JSON ledger per site),
-    `quality/` (records and N/A rate per level) and `skips/` (skipped pages).
+    level; empty levels write nothing), `ledgers/` (one JSON ledger per site,
+    as a table and as `ledger_files/`), `quality/` (records and N/A rate per
+    level) and `skips/` (skipped listing pages with the reason).
     """
     reduced = write_parquet(C.reduce_responses(responses), f"{base}/reduced")
     run = C.CrawlRun(plan, reduced)
@@ -134,17 +147,15 @@ def build_catalog_outputs(spark: SparkSession, plan: DataFrame, responses: DataF
     ledgers = write_ledgers(C.ledger_documents(C.skip_ledger_merge(no_old, skips, plan)), f"{base}/ledgers")
     write_ledger_files(ledgers, f"{base}/ledger_files")
     quality = C.catalog_quality(catalog)
-    write_parquet(quality.withColumn("na_percent_shown", format_percent(F.col("na_percent"))), f"{base}/quality")
-    run.catalog = catalog
-    run.skips = skips
-    return run
+    quality = write_parquet(quality.withColumn("na_percent_shown", format_percent(F.col("na_percent"))),
+                            f"{base}/quality")
+    return CatalogOutputs(catalog=catalog, skips=skips, ledgers=ledgers, quality=quality)
 
 
 def catalog_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the catalog, its ledger and reports; return the written catalog."""
     base = run_folder(spark, "catalog_build")
-    run = build_catalog_outputs(spark, _plan(spark, source_dir), _responses(spark, source_dir), base)
-    return run.catalog
+    return build_catalog_outputs(spark, _plan(spark, source_dir), _responses(spark, source_dir), base).catalog
 
 
 def resume_catalog(spark: SparkSession, plan: DataFrame, responses: DataFrame, prior: DataFrame,
