@@ -113,9 +113,8 @@ def overall_session_averages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lingering_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Long-stay, few-page visitors, written as a result table (sorted by avg_time)."""
-    result = S.lingering_visitors(cleaned_sessions(spark, source_dir))
-    order = [F.col("avg_time").desc_nulls_last(), F.col("fullVisitorId").asc_nulls_last()]
-    return write_parquet(result, run_folder(spark, "lingering_visitors"), order)
+    result = S.lingering_visitor_rows(cleaned_sessions(spark, source_dir))
+    return write_parquet(result, run_folder(spark, "lingering_visitors"), S.lingering_order())
 
 
 def visitor_time_ranking(spark: SparkSession, source_dir: str) -> DataFrame:

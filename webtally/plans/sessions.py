@@ -162,12 +162,12 @@ def overall_session_averages(clean: DataFrame) -> DataFrame:
     )
 
 
-def lingering_visitors(clean: DataFrame) -> DataFrame:
+def lingering_visitor_rows(clean: DataFrame) -> DataFrame:
     """Visitors whose non-zero time mean is above the overall one and views mean below.
 
     Both tests compare rationals exactly by cross-multiplying decimal sums
     with counts; a visitor without non-zero values in a measure fails it.
-    Output rows are the visitor's imputed averages, longest average first.
+    Output rows are the visitor's imputed averages, in no particular order.
     """
     parts = _measure_parts()
     overall = _Overall(clean, parts)
@@ -179,13 +179,21 @@ def lingering_visitors(clean: DataFrame) -> DataFrame:
     fewer = (F.col("views_n") > 0) & (
         F.col("views_sum") * v_count.cast("decimal(20,0)") < v_total * F.col("views_n").cast("decimal(20,0)")
     )
-    return (
-        _with_averages(visitor_measures(clean, parts).where(longer & fewer), overall)
-        .select("fullVisitorId", "avg_time", "avg_views", "avg_quality")
-        .orderBy(F.col("avg_time").desc_nulls_last(), _asc("fullVisitorId"))
+    return _with_averages(visitor_measures(clean, parts).where(longer & fewer), overall).select(
+        "fullVisitorId", "avg_time", "avg_views", "avg_quality"
     )
 
 
+def lingering_order() -> list[Column]:
+    """Listing order of lingering visitors: longest average time first, then by id."""
+    return [F.col("avg_time").desc_nulls_last(), _asc("fullVisitorId")]
+
+
+def lingering_visitors(clean: DataFrame) -> DataFrame:
+    """Lingering visitors listed longest average time first."""
+    return lingering_visitor_rows(clean).orderBy(*lingering_order())
+
+
 def visitor_time_ranking(clean: DataFrame) -> DataFrame:
     """Every visitor's position by average imputed time, longest first, gap-free."""
     avgs = visitor_averages(clean).select("fullVisitorId", "avg_time")
