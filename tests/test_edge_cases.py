@@ -168,3 +168,32 @@ def test_flat_catalog_files_take_level_from_name(spark, tmp_path):
     got = sorted(tuple(r) for r in read_flat_catalog(spark, str(tmp_path), "https://s").collect())
     assert got == [("https://s", 1, "A", "https://s/1"), ("https://s", 1, 'B, "quoted"', "https://s/2"),
                    ("https://s", 12, "N/A", "https://s/3")]
+
+
+def test_reading_one_level_prunes_other_folders(spark, tmp_path):
+    import io
+    from contextlib import redirect_stdout
+
+    rows = [("https://s", lv, f"T{lv}", f"https://s/{lv}") for lv in (1, 2, 3)]
+    root = str(tmp_path / "catalog")
+    write_catalog(spark.createDataFrame(rows, "base_url string, level int, title string, link string"), root)
+    one = read_catalog(spark, root).where(F.col("level") == 2)
+    out = io.StringIO()
+    with redirect_stdout(out):
+        one.explain()
+    assert "PartitionFilters: [isnotnull(level" in out.getvalue()
+    assert [tuple(r) for r in one.collect()] == [rows[1]]
+
+
+def test_csv_export_files_must_share_their_header(spark, tmp_path):
+    from webtally.sources.sessions import read_sessions_csv
+
+    # Two export files made up for the test, with their columns in different orders.
+    folder = tmp_path / "export"
+    folder.mkdir()
+    (folder / "a.csv").write_text("fullVisitorId,country\n007,Aruba\n", encoding="utf-8")
+    (folder / "b.csv").write_text("country,fullVisitorId\nAruba,008\n", encoding="utf-8")
+    with pytest.raises(Exception):
+        read_sessions_csv(spark, str(folder)).collect()
+    single = read_sessions_csv(spark, str(folder / "b.csv")).collect()
+    assert [(r.fullVisitorId, r.country) for r in single] == [("008", "Aruba")]
