@@ -8,22 +8,32 @@ the result, and a restart resumes from the checkpoint.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from webtally.plans import catalog as C
 from webtally.streaming.common import run_until_caught_up
 
 
-def collect_attempts(response_stream: DataFrame, checkpoint: str, attempts_path: str) -> None:
-    """Append every arriving fetch attempt, parsed and compact, to `attempts_path`."""
-    query = (
+def start_attempts(response_stream: DataFrame, checkpoint: str, attempts_path: str,
+                   processing_time: str | None = None) -> StreamingQuery:
+    """Start appending every arriving fetch attempt, parsed and compact, to `attempts_path`.
+
+    Without `processing_time` the query consumes the input present now and stops.
+    """
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return (
         C.parse_attempts(response_stream)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start(attempts_path)
     )
-    run_until_caught_up(query)
+
+
+def collect_attempts(response_stream: DataFrame, checkpoint: str, attempts_path: str) -> None:
+    """Append the attempts present now to `attempts_path` and wait until they are committed."""
+    run_until_caught_up(start_attempts(response_stream, checkpoint, attempts_path))
 
 
 def current_run(spark: SparkSession, plan: DataFrame, attempts_path: str) -> C.CrawlRun:
