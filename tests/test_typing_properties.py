@@ -13,9 +13,11 @@ numbers = st.one_of(
     st.sampled_from(["0", "-0", "0.0", "007", "3.25"]),
 )
 values = st.one_of(numbers, st.sampled_from(MISSING_TOKENS), st.none())
+# 'Curaçao' spelled with a combining cedilla: not a replacement source.
+DECOMPOSED = "Curac\u0327ao"
 # Near misses of tokens and replacement sources, made up for the test.
 texts = st.one_of(
-    st.sampled_from(MISSING_TOKENS + (" NaN", "NAN", "n/A", "Aruba", "aruba", "Curaçao", "Curaçao", " x ")),
+    st.sampled_from(MISSING_TOKENS + (" NaN", "NAN", "n/A", "Aruba", "aruba", "Curaçao", DECOMPOSED, " x ")),
     st.sampled_from(list(COUNTRY_REPLACEMENTS)),
     st.none(),
 )
