@@ -197,3 +197,15 @@ def test_csv_export_files_must_share_their_header(spark, tmp_path):
         read_sessions_csv(spark, str(folder)).collect()
     single = read_sessions_csv(spark, str(folder / "b.csv")).collect()
     assert [(r.fullVisitorId, r.country) for r in single] == [("008", "Aruba")]
+
+
+def test_percentage_and_custom_listing_template(spark):
+    from webtally.functions.money import percentage
+    from webtally.functions.urls import listing_url
+
+    df = spark.createDataFrame([(1, 4), (0, 0), (3, 3)], "part int, total int")
+    assert [r[0] for r in df.select(percentage(F.col("part"), F.col("total"))).collect()] == [25.0, 0.0, 100.0]
+    url = spark.range(1).select(
+        listing_url(F.lit("https://s"), F.lit(3), F.lit(12), "/list/{level}/p{page}.html")
+    ).first()[0]
+    assert url == "https://s/list/3/p12.html"
