@@ -1,27 +1,20 @@
 """Where jobs write their results and streaming checkpoints.
 
-Jobs write under the shared folder the cluster names in `spark.checkpoint.dir`.
-Only a local-mode session without that setting gets a fresh private folder,
-so nothing on a cluster lands on one machine's disk.
+Jobs write under the shared folder the cluster names in `spark.checkpoint.dir`,
+else under the session's SQL warehouse folder. Both are shared by all executors
+of a cluster; nothing lands in one machine's temporary folder, and no session
+setting is changed.
 """
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared work folder named by `spark.checkpoint.dir`."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for job output")
-    root = tempfile.mkdtemp(prefix="webtally-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    """The shared work folder: `spark.checkpoint.dir`, else `spark.sql.warehouse.dir`."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -38,7 +31,7 @@ def write_parquet(df: DataFrame, path: str, order=None, bounded_rows: int | None
     rows (a top-k answer), a sort inside one partition.
     """
     df.write.mode("errorifexists").parquet(path)
-    written = df.sparkSession.read.parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
     if not order:
         return written
     if bounded_rows is not None:
