@@ -15,8 +15,10 @@ from webtally.sources.workspace import run_folder, write_parquet
 
 #: Length of the lists in the graph, random directions sorted by, vectors in a run, and rounds at most.
 NEIGHBOURS, DIRECTIONS, RUN, ROUNDS = 24, 8, 8192, 3
-#: Members that each member of a list is told of, vectors that a query holds on to, and those it moves on from.
-TOLD, BEAM, REACH = 10, 64, 24
+#: Best members of a list that are compared with each other, and number that each is told of.
+MEMBERS, TOLD = 12, 10
+#: Vectors that a query holds on to, and best ones that it moves on from.
+BEAM, REACH = 64, 24
 
 _LISTS = "id bigint, ids array<bigint>, scores array<float>"
 
@@ -133,7 +135,7 @@ def _members(batches, rows: int):
 
 
 def improve(graph: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """One round of NN-descent: the members of every list, and its owner, are told of each other."""
+    """One round of NN-descent: the best members of every list, and its owner, are told of each other."""
 
     def compare(batches):
         for _, sizes, others, matrix in _members(batches, 2000):
@@ -152,7 +154,7 @@ def improve(graph: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
             if owner:
                 yield _nearest(np.concatenate(owner), np.concatenate(ids), np.concatenate(scores), k)
 
-    pairs = graph.select("id", F.explode(F.array_append("ids", F.col("id"))).alias("other"))
+    pairs = graph.select("id", F.explode(F.array_append(F.slice("ids", 1, MEMBERS), F.col("id"))).alias("other"))
     return _merge(graph.union(_with_vectors(pairs, vectors).mapInArrow(compare, _LISTS)), k)
 
 
