@@ -17,6 +17,10 @@ MISSING_TOKENS = (
 )
 
 
+#: Sign, digits with or without a point, exponent.
+DECIMAL_NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def sql_string(text: str) -> str:
     """A Spark SQL string literal for `text`."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -53,4 +57,7 @@ def parse_double_strict(name: str) -> Column:
     """
     c = f"CAST({sql_column(name)} AS STRING)"
     failure = f"CAST(raise_error(concat({sql_string(f'unparseable number in column {name}: ')}, {c})) AS DOUBLE)"
-    return F.expr(f"CASE WHEN NOT {missing_test_sql(name)} THEN COALESCE(TRY_CAST({c} AS DOUBLE), {failure}) END")
+    return F.expr(
+        f"CASE WHEN NOT {missing_test_sql(name)} THEN "
+        f"COALESCE(CASE WHEN TRIM({c}) RLIKE '{DECIMAL_NUMBER}' THEN TRY_CAST({c} AS DOUBLE) END, {failure}) END"
+    )

@@ -15,6 +15,7 @@ Selectors, all matched on class tokens, ids and attributes:
 """
 
 import sys
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -28,6 +29,8 @@ VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
 )
 RAW_TEXT_TAGS = frozenset(("script", "style"))
+#: Elements that selectors look for above another one.
+TABLE_BODY, INFO_BOX = "section.table-body", ".info-box"
 
 PAGE_FIELDS = T.StructType(
     [T.StructField("rows", T.ArrayType(T.StringType()))]
@@ -40,17 +43,16 @@ class _PageScanner(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack = []  # open elements: (tag, classes, capture keys)
+        self.stack = []  # open elements: (tag, kinds counted in self.open, capture keys)
+        self.open = Counter()  # open elements by tag, and those of the classes that selectors name
+        self.text = []  # pieces of the current text node
         self.primary = []
         self.fallback = []
-        self.texts = {}  # capture key -> collected text pieces, while open or done
+        self.texts = {}  # capture key -> collected text nodes, while open or done
         self.done = set()
         self.og_title = None
         self.og_seen = False
 
-    def _has_class_ancestor(self, tag, token):
-        return any((tag is None or t == tag) and token in classes for t, classes, _ in self.stack)
-
     def handle_starttag(self, tag, attrs):
         self._start(tag, attrs, closes=tag in VOID_TAGS)
 
@@ -58,6 +60,7 @@ class _PageScanner(HTMLParser):
         self._start(tag, attrs, closes=True)
 
     def _start(self, tag, attrs, closes):
+        self._end_text()
         a = {}
         for k, v in attrs:
             a.setdefault(k, "" if v is None else v)
@@ -65,14 +68,14 @@ class _PageScanner(HTMLParser):
         if "onclick" in a:
             onclick = a["onclick"]
             is_row = tag == "div" and "row" in classes
-            if is_row and self._has_class_ancestor("section", "table-body"):
+            if is_row and self.open[TABLE_BODY]:
                 self.primary.append(onclick)
             if is_row or tag == "tr" or "item" in classes:
                 self.fallback.append(onclick)
         keys = []
         if tag == "h1" and "title" in classes:
             keys.append("h1")
-        if tag == "h2" and self._has_class_ancestor(None, "info-box"):
+        if tag == "h2" and self.open[INFO_BOX]:
             keys.append("info_box")
         if a.get("id") == "main-title":
             keys.append("main")
@@ -85,27 +88,49 @@ class _PageScanner(HTMLParser):
         if closes:
             self.done.update(keys)
         else:
-            self.stack.append((tag, classes, keys))
+            kinds = [tag]
+            if tag == "section" and "table-body" in classes:
+                kinds.append(TABLE_BODY)
+            if "info-box" in classes:
+                kinds.append(INFO_BOX)
+            self.open.update(kinds)
+            self.stack.append((tag, kinds, keys))
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
-                for _, _, keys in self.stack[i:]:
-                    self.done.update(keys)
-                del self.stack[i:]
+        self._end_text()
+        while self.open[tag]:  # nothing to close for an end tag that matches no open element
+            name, kinds, keys = self.stack.pop()
+            self.open.subtract(kinds)
+            self.done.update(keys)
+            if name == tag:
                 return
 
+    def handle_comment(self, data):
+        self._end_text()
+
+    def handle_decl(self, decl):
+        self._end_text()
+
+    def handle_pi(self, data):
+        self._end_text()
+
     def handle_data(self, data):
-        if self.stack and self.stack[-1][0] in RAW_TEXT_TAGS:
-            return
-        piece = data.strip()
-        if not piece:
+        if not (self.stack and self.stack[-1][0] in RAW_TEXT_TAGS):
+            self.text.append(data)  # the parser may deliver one text node in several pieces
+
+    def _end_text(self):
+        """Strip the text node that ends here and add it to the open captures."""
+        if not self.text:
             return
+        node = "".join(self.text).strip()
+        self.text = []
         for k, parts in self.texts.items():
-            if k not in self.done:
-                parts.append(piece)
+            if node and k not in self.done:
+                parts.append(node)
 
     def result(self):
+        self._end_text()
+
         def text(k):
             return "".join(self.texts[k]) if k in self.texts else None
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from webtally.sources.workspace import run_folder, write_parquet
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first k rows in `order`; planned as a per-partition top-k plus a small merge."""
@@ -21,24 +23,22 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 def global_position(df: DataFrame, order: Sequence[Column], position_col: str = "position") -> DataFrame:
     """Consecutive 1-based positions over the whole table in `order`.
 
-    Rows are range-partitioned on the sort key, numbered inside each range,
-    and shifted by the row counts of the ranges before them. The counts table
-    has one row per range partition, so its size is bounded by the shuffle
-    partition count and it is broadcast. Ties must be fully broken by `order`
-    for the positions to be deterministic.
+    Rows are range-partitioned on the sort key once, sorted, numbered inside
+    each range, and written. Positions are these numbers plus the row counts of
+    the ranges before, both taken from the written table, so they always agree.
+    The counts have one row per range and are broadcast. Ties must be fully
+    broken by `order` for the positions to be deterministic.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    )
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    )
+    numbered = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    written = write_parquet(numbered, run_folder(df.sparkSession, "global_position"))
+    # The id holds the number of the range above its lowest 33 bits, and the row's number in it below.
+    local = written.withColumn("_range", F.shiftright("_id", 33))
+    counts = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_range", F.coalesce(before, F.lit(0)).alias("_offset"))
+    number = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
     return (
         local.join(F.broadcast(offsets), "_range")
-        .withColumn(position_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("long"))
-        .drop("_range", "_local", "_offset")
+        .withColumn(position_col, F.col("_offset") + number + 1)
+        .drop("_range", "_id", "_offset")
     )

@@ -72,13 +72,12 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     Planned as a per-URL group limit of one, applied before and after the
     shuffle, so repeated attempts are dropped early.
     """
+    return _latest_attempts(responses.select("url", "fetched_at", "status", "html"))
+
+
+def _latest_attempts(attempts: DataFrame) -> DataFrame:
     w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc())
-    return (
-        responses.select("url", "fetched_at", "status", "html")
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
-    )
+    return attempts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def fetch_outcome(status: Column, html: Column, markers=BLOCK_MARKERS) -> Column:
@@ -96,8 +95,9 @@ def fetch_outcome(status: Column, html: Column, markers=BLOCK_MARKERS) -> Column
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
-    latest = latest_responses(responses)
-    return latest.select("url", "status", fetch_outcome(F.col("status"), F.col("html")).alias("outcome"))
+    """Outcome of each URL's latest fetch; attempts are classified first, so that no page body is shuffled."""
+    outcomes = responses.select("url", "fetched_at", "status", fetch_outcome(F.col("status"), F.col("html")).alias("outcome"))
+    return _latest_attempts(outcomes).select("url", "status", "outcome")
 
 
 def parse_attempts(responses: DataFrame) -> DataFrame:
@@ -302,7 +302,7 @@ def changes_vs_prior(prior: DataFrame, fresh: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- skip ledgers
 
-LEDGER_TYPE = "map<string,array<int>>"
+LEDGER_TYPE = "array<map<string,array<int>>>"
 
 
 def skip_ledger_rows(ledgers: DataFrame) -> DataFrame:
@@ -310,8 +310,10 @@ def skip_ledger_rows(ledgers: DataFrame) -> DataFrame:
 
     Text that is not a JSON object of that shape gives no rows for its site.
     """
-    parsed = ledgers.select("base_url", F.from_json("ledger_json", LEDGER_TYPE).alias("_m"))
-    levels = parsed.select("base_url", F.explode("_m").alias("_level", "_pages"))
+    # Read as the only element of an array, so that text after the object makes it invalid.
+    wrapped = F.concat(F.lit("["), "ledger_json", F.lit("]"))
+    parsed = ledgers.select("base_url", F.from_json(wrapped, LEDGER_TYPE, {"allowSingleQuotes": "false"}).alias("_all"))
+    levels = parsed.where(F.size("_all") == 1).select("base_url", F.col("_all")[0].alias("_m")).select("base_url", F.explode("_m").alias("_level", "_pages"))
     pages = levels.select(
         "base_url", F.col("_level").try_cast("int").alias("level"), F.explode("_pages").alias("page")
     )

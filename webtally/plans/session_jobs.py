@@ -12,7 +12,7 @@ from webtally.operators.batches import union_batches
 from webtally.operators.cleaning import clean_sessions, clean_sessions_literal, impute_zero_with_mean, slice_columns
 from webtally.plans import sessions as S
 from webtally.sources.sessions import type_sessions
-from webtally.sources.tables import read_table, spread_if_coarse
+from webtally.sources.tables import read_table
 from webtally.sources.workspace import run_folder, write_parquet
 
 SESSIONS_TABLE = "web_sessions"
@@ -36,13 +36,8 @@ def sessions_typed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sessions_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleaned session table, written as Parquet and returned read back.
-
-    The whole table is written, so an export stored as a few large row groups
-    is first spread over all cores (by row content, not by a hot key).
-    """
-    raw = spread_if_coarse(raw_sessions(spark, source_dir), ["fullVisitorId", "visitId", "time"])
-    clean = clean_sessions(type_sessions(raw))
+    """Cleaned session table, written as Parquet and returned read back."""
+    clean = clean_sessions(type_sessions(raw_sessions(spark, source_dir)))
     return write_parquet(clean, run_folder(spark, "sessions_clean"))
 
 

@@ -50,8 +50,7 @@ def top_country(clean: DataFrame) -> DataFrame:
 def top_channels_in_top_country(clean: DataFrame, k: int = 5, keep_amount: bool = False) -> DataFrame:
     """Top k channels of the highest-revenue country, revenue shown formatted.
 
-    Sums per (channel, country) once; the country totals are rolled up from
-    those sums, so the session rows are scanned once. The top country is one
+    Country totals are rolled up from the sums per (channel, country). The top country is one
     row and is broadcast into a semi join. A NULL top country matches nothing.
     With `keep_amount` the numeric sum is kept as `amount` for ordering.
     """
@@ -135,7 +134,7 @@ def _imputed_average(overall: _Overall, short: str) -> Column:
     total, count = overall.total(short), overall.count(short)
     a, n, z = F.col(f"{short}_sum"), F.col(f"{short}_n"), F.col(f"{short}_zeros")
     num = F.coalesce(a, F.lit(0).cast(EXACT)) * count.cast("decimal(20,0)") + z.cast("decimal(20,0)") * total
-    den = count * (n + z)
+    den = count.cast("decimal(19,0)") * (n + z).cast("decimal(19,0)")
     return F.when((count > 0) & (n + z > 0), num.cast("double") / den.cast("double"))
 
 

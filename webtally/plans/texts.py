@@ -28,7 +28,8 @@ def distinct_submissions(sentences: DataFrame) -> DataFrame:
 
 
 def text_hash_classes(sentences: DataFrame) -> DataFrame:
-    return label_texts(distinct_submissions(sentences)).select("sentence_id", "label", "error")
+    """Label and error per sentence_id; texts are labelled before repeats are removed, so none is shuffled."""
+    return distinct_submissions(label_texts(sentences).select("sentence_id", "label", "error"))
 
 
 def text_class_counts(sentences: DataFrame) -> DataFrame:

@@ -1,25 +1,8 @@
 """Access to the input tables kept as Parquet under one folder."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read table `name` stored as `{source_dir}/{name}.parquet`."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread_if_coarse(df: DataFrame, keys: Sequence[str], min_partitions: int | None = None) -> DataFrame:
-    """Hash-partition `df` on `keys` when its scan has fewer splits than the cluster has cores.
-
-    A table stored as a few large row groups is otherwise read by a few
-    tasks, and a CPU-heavy step right after the scan (such as page parsing)
-    runs on those few. Partitioning on the key of the next aggregation means
-    that aggregation needs no further shuffle. Tables stored as many files
-    already have enough splits and are returned unchanged.
-    """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted, *keys)
-    return df
