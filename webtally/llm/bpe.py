@@ -6,6 +6,7 @@ the adjacent pair of lowest rank to merge next, so that even a very long pre-tok
 """
 
 from array import array
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -19,7 +20,9 @@ from webtally.llm.text_batches import id_and_text
 from webtally.llm.vocabulary import SPLIT_PATTERN
 
 #: Pre-tokens whose ids a task keeps; when there are more, it starts afresh.
-KEPT_PIECES = 300_000
+KEPT_PIECES = 600_000
+#: Results of the perfect hash that a task keeps, since pre-tokens share most of their parts.
+KEPT_PAIRS = 1 << 16
 
 
 class PerfectHash:
@@ -73,7 +76,8 @@ class Encoder(dict):
 
     def __init__(self, lookup: PerfectHash):
         super().__init__()
-        self.lookup, self.split = lookup, regex.compile(SPLIT_PATTERN).findall
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.rank = lru_cache(KEPT_PAIRS)(lookup.get)
         self.texts = [b""] * (max(lookup.ranks, default=-1) + 1)
         for token, rank in zip(lookup.tokens, lookup.ranks, strict=True):
             self.texts[rank] = token
@@ -82,13 +86,13 @@ class Encoder(dict):
         if len(self) >= KEPT_PIECES:
             self.clear()
         data = piece.encode()
-        rank = self.lookup.get(data)
+        rank = self.rank(data)
         ids = self[piece] = array("I", self.merge(data) if rank is None else [rank]).tobytes()
         return ids
 
     def merge(self, data: bytes) -> list[int]:
         """Ids of a pre-token that is no token itself."""
-        get, n = self.lookup.get, len(data)
+        get, n = self.rank, len(data)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := get(data[i : i + 2])) is not None]
         heapify(heap)
