@@ -132,28 +132,50 @@ def _members(batches, rows: int):
             yield part.column("id").to_numpy(), members.value_lengths().to_numpy(), flat.field("other").to_numpy(), _matrix(flat.field("vec"))
 
 
+def _news(own: np.ndarray, matrix: np.ndarray, known: np.ndarray, worst: np.ndarray, last: np.ndarray):
+    """What the members of one list learn from each other: member, id told and score.
+
+    Each is told of its nearest others, but only of those that would enter its own list: not in `known`
+    yet, and nearer than that list's last entry (score `worst`, id `last`).
+    """
+    near = matrix @ matrix.T
+    enters = (near > worst[:, None]) | ((near == worst[:, None]) & (own < last[:, None]))
+    enters &= (known[:, :, None] != own).all(axis=1)
+    np.fill_diagonal(enters, False)
+    near = np.where(enters, near, -np.inf)
+    best = np.argsort(-near, axis=1, kind="stable")[:, :TOLD]
+    scores = np.take_along_axis(near, best, axis=1)
+    told = scores > -np.inf
+    return np.repeat(own, told.sum(axis=1)), own[best][told], scores[told]
+
+
 def improve(graph: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """One round of NN-descent: the members of every list, and its owner, are told of each other."""
 
     def compare(batches):
-        for _, sizes, others, matrix in _members(batches, 2000):
-            owner, ids, scores, start = [], [], [], 0
-            for size in sizes:
-                own, part = others[start : start + size], matrix[start : start + size]
-                start += size
-                near = part @ part.T
-                np.fill_diagonal(near, -np.inf)
-                n = min(TOLD, size - 1)
-                if n:
-                    best = np.argpartition(-near, n - 1, axis=1)[:, :n]
-                    owner.append(np.repeat(own, n))
-                    ids.append(own[best].ravel())
-                    scores.append(np.take_along_axis(near, best, axis=1).ravel())
-            if owner:
-                yield _nearest(np.concatenate(owner), np.concatenate(ids), np.concatenate(scores), k)
-
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2000):
+                members = batch.column("members").slice(at, 2000)
+                flat = members.flatten()
+                others, matrix, worst = flat.field("other").to_numpy(), _matrix(flat.field("vec")), flat.field("worst").to_numpy()
+                lists = flat.field("ids")
+                length = lists.value_lengths().to_numpy()
+                known = np.repeat(others[:, None], k, axis=1)  # short lists are filled up with the owner
+                known[np.arange(k) < length[:, None]] = lists.flatten().to_numpy()
+                ends = np.cumsum(members.value_lengths().to_numpy())
+                news = [
+                    _news(others[i:j], matrix[i:j], known[i:j], worst[i:j], known[i:j, -1])
+                    for i, j in zip(np.append(0, ends[:-1]), ends, strict=True)
+                ]
+                if news:
+                    yield _nearest(*map(np.concatenate, zip(*news, strict=True)), k)
+
+    # A list that is not full takes any entry.
+    worst = F.when(F.size("ids") < k, F.lit(float("-inf"))).otherwise(F.array_min("scores")).cast("float")
+    informed = vectors.join(graph, "id").select(F.col("id").alias("other"), "vec", "ids", worst.alias("worst"))
     pairs = graph.select("id", F.explode(F.array_append("ids", F.col("id"))).alias("other"))
-    return _merge(graph.union(_with_vectors(pairs, vectors).mapInArrow(compare, _LISTS)), k)
+    gathered = pairs.join(informed, "other").groupBy("id").agg(F.collect_list(F.struct("other", "vec", "ids", "worst")).alias("members"))
+    return _merge(graph.union(gathered.mapInArrow(compare, _LISTS)), k)
 
 
 def build_graph(vectors: DataFrame, folder: str, k: int = NEIGHBOURS, rounds: int = ROUNDS) -> DataFrame:
