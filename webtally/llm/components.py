@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from webtally.sources.workspace import write_parquet
 
 
+def _checksum(pairs: DataFrame) -> tuple:
+    """Number of pairs and sum of their hashes, which tell whether a round changed anything."""
+    return pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
 def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     """The smallest node (`root`) reachable from each `node` of undirected `edges` (columns `a` and `b`).
 
@@ -17,7 +22,7 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     found = write_parquet(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), f"{folder}/0"
     )
-    state, rounds = None, 0
+    state, rounds = _checksum(found), 0
     while True:
         both = found.union(found.select("b", "a")).toDF("a", "b")
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -27,7 +32,7 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
         small = joined.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         rounds += 1
         found = write_parquet(small.union(least.select("a", "m")).distinct(), f"{folder}/{rounds}")
-        now = found.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = _checksum(found)
         if now == state:
             break
         state = now

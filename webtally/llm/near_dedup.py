@@ -3,7 +3,7 @@
 Documents are weighted sets of five-word shingles (the weight is the number of occurrences), compared
 by weighted Jaccard similarity. Documents with equal sets are one content from the start, so a large
 group of copies costs one entry. Contents that agree in a whole band of their signatures share a
-bucket. A bucket's members are compared with one of them, never all with all, and classes that have
+bucket. A bucket's members are compared with a few of them, never all with all, and classes that have
 not met are compared through further members as long as that finds new links.
 """
 
@@ -21,6 +21,8 @@ from webtally.sources.workspace import run_folder, write_parquet
 #: Coordinates per signature and bands they form: two documents of similarity 0.8 share no band once in 14,000 times.
 COORDINATES, BANDS = 120, 24
 SIMILARITY = 0.8
+#: Pairs that a bucket compares, in a round, for each of its classes.
+DRAWS = 4
 
 
 def _copies(element: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,8 +71,9 @@ def _sets(texts: DataFrame) -> DataFrame:
 def content_classes(signed: DataFrame, texts: DataFrame, folder: str, similarity: float = SIMILARITY) -> DataFrame:
     """The class (`root`) of every `content` that is similar enough to another one.
 
-    Every bucket compares one member of each class known so far with a member of its most frequent
-    class; links join classes, and rounds go on, with other members, until one finds no further link.
+    Every bucket compares members of each class known so far with members of its most frequent class,
+    `DRAWS` pairs of them; links join classes, and rounds go on, with other members, until one finds no
+    further link. A bucket whose members are all in one class has nothing left to find and is left out.
     """
     contents = signed.where("content IS NOT NULL").groupBy("content").agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")
@@ -81,18 +84,18 @@ def content_classes(signed: DataFrame, texts: DataFrame, folder: str, similarity
     involved = members.select("content", "doc_id").distinct()
     sets = write_parquet(_sets(texts.join(involved, "doc_id").select("content", "text")), f"{folder}/sets")
     common = F.size(F.array_intersect("x", "y"))
+    undecided = members.select("band", "bucket", "content", F.col("content").alias("root"))
     classes, compared, rounds = members.select("content", F.col("content").alias("root")).limit(0), None, 0
     while True:
-        chance = F.xxhash64("content", "bucket", F.lit(rounds))
-        one_each = (
-            members.join(classes, "content", "left")
-            .groupBy("band", "bucket", F.coalesce("root", "content").alias("root"))
-            .agg(F.min(F.struct(chance, "content"))["content"].alias("a"), F.count(F.lit(1)).alias("n"))
-        )
-        heads = one_each.groupBy("band", "bucket").agg(F.max(F.struct("n", F.xxhash64("a"), "a"))["a"].alias("b"))
+        drawn = [
+            F.min(F.struct(F.xxhash64("content", "bucket", F.lit(rounds * DRAWS + i)), "content"))["content"] for i in range(DRAWS)
+        ]
+        some_each = undecided.groupBy("band", "bucket", "root").agg(F.array(*drawn).alias("a"), F.count(F.lit(1)).alias("n"))
+        heads = some_each.groupBy("band", "bucket").agg(F.max(F.struct("n", F.xxhash64("a"), "root", "a")).alias("head"))
         pairs = (
-            one_each.join(heads, ["band", "bucket"]).where("a <> b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            some_each.join(heads, ["band", "bucket"]).where("root <> head.root")
+            .select(F.explode(F.arrays_zip("a", F.col("head.a").alias("b"))).alias("pair"))
+            .select(F.least("pair.a", "pair.b").alias("a"), F.greatest("pair.a", "pair.b").alias("b")).distinct()
         )
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
@@ -101,10 +104,16 @@ def content_classes(signed: DataFrame, texts: DataFrame, folder: str, similarity
             .select("a", "b", (common >= similarity * (F.size("x") + F.size("y") - common)).alias("similar")),
             f"{folder}/compared-{rounds}",
         )
-        if judged.where("similar").isEmpty():
+        links = judged.where("similar").select("a", "b")
+        if links.isEmpty():
             return classes
-        compared = judged if compared is None else compared.union(judged)
-        classes = connected_components(compared.where("similar"), f"{folder}/classes-{rounds}").toDF("content", "root")
+        compared = judged.select("a", "b") if compared is None else compared.union(judged.select("a", "b"))
+        classes = connected_components(links.union(classes), f"{folder}/classes-{rounds}").toDF("content", "root")
+        rooted = undecided.drop("root").join(classes, "content", "left").withColumn("root", F.coalesce("root", "content"))
+        several = rooted.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        undecided = write_parquet(
+            rooted.join(several, ["band", "bucket"], "left_semi").select("band", "bucket", "content", "root"), f"{folder}/undecided-{rounds}"
+        )
         rounds += 1
 
 
