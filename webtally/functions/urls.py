@@ -14,6 +14,14 @@ def listing_url(base_url: Column, level: Column, page: Column, template: str = L
     return F.concat(base_url, F.lit(head), level.cast("string"), F.lit(middle), page.cast("string"), F.lit(tail))
 
 
+def is_listing_url(url: Column, template: str = LISTING_TEMPLATE) -> Column:
+    """Whether a URL can be a listing page's: it holds the template's text before the level.
+
+    A plain substring test, which Spark pushes into the Parquet scan.
+    """
+    return url.contains(template.split("{level}", 1)[0])
+
+
 def onclick_link(base_url: Column, onclick: Column) -> Column:
     """base_url plus the text after the first single quote, up to the next quote or the end.
 

@@ -44,8 +44,14 @@ def fill_zero(df: DataFrame, columns: Iterable[str] = ZERO_FILL_COLUMNS) -> Data
     return df.fillna(0.0, subset=subset) if subset else df
 
 
-def fill_text(df: DataFrame, value: str = "nan", columns: Iterable[str] = STRING_COLUMNS) -> DataFrame:
-    """NULL becomes `value` in the given text columns that exist."""
+def fill_text(df: DataFrame, value: str | dict[str, str] = "nan", columns: Iterable[str] = STRING_COLUMNS) -> DataFrame:
+    """NULL becomes `value` in the given text columns that exist.
+
+    A dict gives each column its own default; columns that it does not name keep their NULLs.
+    """
+    if isinstance(value, dict):
+        present = {c: text for c, text in value.items() if c in df.columns}
+        return df.fillna(present) if present else df
     subset = [c for c in columns if c in df.columns]
     return df.fillna(value, subset=subset) if subset else df
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.functions.money import format_percent
+from webtally.functions.urls import is_listing_url
 from webtally.operators.batches import union_batches
 from webtally.plans import catalog as C
 from webtally.sources.catalog_files import read_catalog, write_catalog
@@ -40,6 +41,12 @@ def _run(spark, source_dir) -> C.CrawlRun:
     return C.CrawlRun(_plan(spark, source_dir), C.reduce_responses(_responses(spark, source_dir)))
 
 
+def _listings(spark, source_dir) -> C.CrawlRun:
+    """The steps that need listing pages only; detail pages are neither parsed nor moved."""
+    responses = _responses(spark, source_dir)
+    return C.CrawlRun(_plan(spark, source_dir), C.reduce_responses(responses.where(is_listing_url(responses["url"]))))
+
+
 def crawl_frontier(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.crawl_frontier(_plan(spark, source_dir))
 
@@ -57,24 +64,24 @@ def response_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def listing_page_links(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _run(spark, source_dir).links
+    return _listings(spark, source_dir).links
 
 
 def listing_page_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _run(spark, source_dir).outcomes
+    return _listings(spark, source_dir).outcomes
 
 
 def listing_skips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _run(spark, source_dir).skips
+    return _listings(spark, source_dir).skips
 
 
 def skip_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = _run(spark, source_dir)
+    run = _listings(spark, source_dir)
     return C.skip_totals(run.plan, run.skips)
 
 
 def deduped_level_links(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _run(spark, source_dir).deduped
+    return _listings(spark, source_dir).deduped
 
 
 def detail_titles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,11 +106,14 @@ def catalog_title_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cross_level_links(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.cross_level_links(_catalog(spark, source_dir))
+    return C.cross_level_links(_listings(spark, source_dir).deduped)
 
 
 def catalog_changes_vs_prior(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.changes_vs_prior(_prior(spark, source_dir), _catalog(spark, source_dir))
+    """Changes since the earlier catalog; only the levels that it holds are built."""
+    prior, plan = _prior(spark, source_dir), _plan(spark, source_dir)
+    known = plan.join(C.completed_levels(prior), ["base_url", "level"], "left_semi")
+    return C.changes_vs_prior(prior, C.catalog_build(known, _responses(spark, source_dir)))
 
 
 def skip_ledger_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,7 +122,7 @@ def skip_ledger_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def skip_ledger_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Old ledgers merged with this run's skips; also written as one JSON document per site."""
-    run = _run(spark, source_dir)
+    run = _listings(spark, source_dir)
     merged = C.skip_ledger_merge(C.skip_ledger_rows(_ledgers(spark, source_dir)), run.skips, run.plan)
     base = run_folder(spark, "skip_ledger_merge")
     merged = write_parquet(merged, f"{base}/merged")
@@ -170,10 +180,10 @@ def resume_catalog(spark: SparkSession, plan: DataFrame, responses: DataFrame, p
     """
     completed = C.completed_levels(prior)
     pending_plan = plan.join(completed, ["base_url", "level"], "left_anti")
-    reduced = C.reduce_responses(responses)
+    # Written once, so that the catalog and the ledger do not each parse the pages.
+    reduced = write_parquet(C.reduce_responses(responses), run_folder(spark, "parsed_responses"))
     run = C.CrawlRun(pending_plan, reduced)
-    fresh = run.catalog
-    write_catalog(fresh, catalog_root)
+    write_catalog(run.catalog, catalog_root)
     merged = C.skip_ledger_merge(C.skip_ledger_rows(ledgers), run.skips, plan)
     write_ledgers(C.ledger_documents(merged), ledger_path)
     return union_batches(prior.select("base_url", "level", "title", "link"), read_catalog(spark, catalog_root))
@@ -196,4 +206,4 @@ def catalog_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def crawl_batch_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site, level and batch of ten listing pages: planned, productive and skipped pages."""
-    return C.batch_outcomes(_run(spark, source_dir).outcomes)
+    return C.batch_outcomes(_listings(spark, source_dir).outcomes)

@@ -14,7 +14,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtally.operators.cleaning import impute_zero_with_mean
+from webtally.operators.cleaning import clean_sessions, impute_zero_with_mean
+from webtally.sources.sessions import type_sessions
+from webtally.sources.tables import read_table
+from webtally.sources.workspace import run_folder, write_parquet
 
 FEATURES = ("timeOnSite", "pageviews", "sessionQualityDim")
 TARGET = "totalTransactionRevenue"
@@ -57,12 +60,12 @@ def evaluate(model, data: DataFrame, split: str) -> DataFrame:
 
 def revenue_regression(clean: DataFrame, test_percent: int = 20) -> DataFrame:
     """Fit on the training sessions; report fit quality on both splits."""
-    train, test = split_sessions(session_features(clean), test_percent)
+    # Fitting and evaluation read the features several times.
+    features = write_parquet(session_features(clean), run_folder(clean.sparkSession, "session_features"))
+    train, test = split_sessions(features, test_percent)
     model = fit_revenue_model(train)
     return evaluate(model, train, "train").unionByName(evaluate(model, test, "test"))
 
 
 def session_revenue_regression(spark: SparkSession, source_dir: str) -> DataFrame:
-    from webtally.plans.session_jobs import cleaned_sessions
-
-    return revenue_regression(cleaned_sessions(spark, source_dir))
+    return revenue_regression(clean_sessions(type_sessions(read_table(spark, source_dir, "web_sessions"))))

@@ -5,7 +5,7 @@ lazy plan. Revenue sums are taken over rows as stored: session totals repeat
 on each hit row and are summed each time, as the exported reports do.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webtally.functions.missing import is_missing
@@ -30,35 +30,47 @@ def _asc(name: str) -> Column:
 # ---------------------------------------------------------------- revenue
 
 
-def revenue_by_country(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("country").agg(F.sum(REVENUE).alias("total_revenue"))
+def _exact_sum(column: str) -> Column:
+    """Sum as a decimal, so that totals of any size are exact and do not depend on the order of rows."""
+    c = F.col(column)
+    return F.sum(F.when(c == 0.0, F.lit(0).cast(EXACT)).otherwise(c.cast(EXACT)))
 
 
-def revenue_by_channel_country(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("channelGrouping", "country").agg(F.sum(REVENUE).alias("total_revenue"))
+def _as_doubles(exact: DataFrame) -> DataFrame:
+    """Exact sums shown as doubles; rankings and flags are decided before."""
+    return exact.select(*[F.col(c).cast("double").alias(c) if kind.startswith("decimal") else c for c, kind in exact.dtypes])
 
 
-def top_country_of(by_country: DataFrame) -> DataFrame:
-    """The single highest-revenue country; ties to the smaller name, NULL last."""
-    return top_k(by_country, [F.col("total_revenue").desc(), _asc("country")], 1)
+def _revenue(clean: DataFrame, *group: str) -> DataFrame:
+    return clean.groupBy(*group).agg(_exact_sum(REVENUE).alias("total_revenue"))
+
+
+def revenue_by_country(clean: DataFrame) -> DataFrame:
+    return _as_doubles(_revenue(clean, "country"))
+
+
+def revenue_by_channel_country(clean: DataFrame) -> DataFrame:
+    return _as_doubles(_revenue(clean, "channelGrouping", "country"))
 
 
 def top_country(clean: DataFrame) -> DataFrame:
-    return top_country_of(revenue_by_country(clean))
+    """The single highest-revenue country; ties to the smaller name, NULL last."""
+    return _as_doubles(top_k(_revenue(clean, "country"), [F.col("total_revenue").desc(), _asc("country")], 1))
 
 
 def top_channels_in_top_country(clean: DataFrame, k: int = 5, keep_amount: bool = False) -> DataFrame:
     """Top k channels of the highest-revenue country, revenue shown formatted.
 
-    Country totals are rolled up from the sums per (channel, country). The top country is one
-    row and is broadcast into a semi join. A NULL top country matches nothing.
-    With `keep_amount` the numeric sum is kept as `amount` for ordering.
+    Sessions are scanned once: each sum per (channel, country) is given its country's total, and the
+    first k of all sums, ordered by country and then by channel, hold the answer. Where the top
+    country has fewer channels, the rest belongs to other countries and is dropped. A NULL top
+    country matches nothing. With `keep_amount` the numeric sum is kept as `amount` for ordering.
     """
-    by_pair = revenue_by_channel_country(clean)
-    by_country = by_pair.groupBy("country").agg(F.sum("total_revenue").alias("total_revenue"))
-    best = top_country_of(by_country).select("country")
-    in_best = by_pair.join(F.broadcast(best), "country", "left_semi")
-    top = top_k(in_best, [F.col("total_revenue").desc(), _asc("channelGrouping")], k)
+    whole = F.sum("total_revenue").over(Window.partitionBy("country"))
+    order = [F.col("_country_total").desc(), _asc("country"), F.col("total_revenue").desc(), _asc("channelGrouping")]
+    first = top_k(_revenue(clean, "channelGrouping", "country").withColumn("_country_total", whole), order, k)
+    best = F.first("country").over(Window.orderBy(*order))  # over k rows
+    top = first.withColumn("_best", best).where("country = _best")
     shown = [format_amount(F.col("total_revenue")).alias("total_revenue")]
     if keep_amount:
         shown.append(F.col("total_revenue").alias("amount"))
@@ -67,16 +79,16 @@ def top_channels_in_top_country(clean: DataFrame, k: int = 5, keep_amount: bool
 
 def top_channels_per_country(clean: DataFrame, k: int = 5) -> DataFrame:
     ranked = top_k_per_group(
-        revenue_by_channel_country(clean), ["country"],
+        _revenue(clean, "channelGrouping", "country"), ["country"],
         [F.col("total_revenue").desc(), _asc("channelGrouping")], k,
     )
-    return ranked.select("country", F.col("rank").cast("int"), "channelGrouping", "total_revenue")
+    return _as_doubles(ranked.select("country", F.col("rank").cast("int"), "channelGrouping", "total_revenue"))
 
 
 def daily_channel_revenue(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("date", "channelGrouping").agg(
-        F.sum(REVENUE).alias("total_revenue"), F.count(F.lit(1)).alias("rows")
-    )
+    return _as_doubles(clean.groupBy("date", "channelGrouping").agg(
+        _exact_sum(REVENUE).alias("total_revenue"), F.count(F.lit(1)).alias("rows")
+    ))
 
 
 # ---------------------------------------------------------------- visitors
@@ -204,37 +216,38 @@ def visitor_time_ranking(clean: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- products
 
 
-def product_totals(clean: DataFrame) -> DataFrame:
-    totals = (
-        drop_unnamed_products(clean)
-        .groupBy("v2ProductName")
-        .agg(
-            F.sum("productRevenue").alias("total_revenue"),
-            F.sum("productQuantity").alias("total_qty"),
-            F.sum("productRefundAmount").alias("total_refund"),
-        )
+def product_sums(clean: DataFrame) -> DataFrame:
+    """Exact revenue, quantity and refunds per named product."""
+    return drop_unnamed_products(clean).groupBy("v2ProductName").agg(
+        _exact_sum("productRevenue").alias("total_revenue"),
+        _exact_sum("productQuantity").alias("total_qty"),
+        _exact_sum("productRefundAmount").alias("total_refund"),
     )
+
+
+def _with_net(sums: DataFrame) -> DataFrame:
     rev, ref = F.col("total_revenue"), F.col("total_refund")
-    return totals.select(
-        "v2ProductName", "total_revenue", "total_qty", "total_refund",
-        net_revenue(rev, ref).alias("net_revenue"), refund_flag(rev, ref).alias("refund_flag"),
-    )
+    return sums.select("*", net_revenue(rev, ref).alias("net_revenue"), refund_flag(rev, ref).alias("refund_flag"))
+
+
+def product_totals(clean: DataFrame) -> DataFrame:
+    return _as_doubles(_with_net(product_sums(clean)))
+
+
+def top_products_of(sums: DataFrame, k: int = 10) -> DataFrame:
+    """The k products of highest net revenue among `product_sums`; ties to the smaller name."""
+    return _as_doubles(top_k(_with_net(sums), [F.col("net_revenue").desc(), _asc("v2ProductName")], k))
 
 
 def top_products_by_net_revenue(clean: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(product_totals(clean), [F.col("net_revenue").desc(), _asc("v2ProductName")], k)
+    return top_products_of(product_sums(clean), k)
 
 
 def product_category_refunds(clean: DataFrame) -> DataFrame:
-    totals = clean.groupBy("v2ProductCategory").agg(
-        F.sum("productRevenue").alias("total_revenue"),
-        F.sum("productRefundAmount").alias("total_refund"),
-    )
-    rev, ref = F.col("total_revenue"), F.col("total_refund")
-    return totals.select(
-        "v2ProductCategory", "total_revenue", "total_refund",
-        net_revenue(rev, ref).alias("net_revenue"), refund_flag(rev, ref).alias("refund_flag"),
-    )
+    return _as_doubles(_with_net(clean.groupBy("v2ProductCategory").agg(
+        _exact_sum("productRevenue").alias("total_revenue"),
+        _exact_sum("productRefundAmount").alias("total_refund"),
+    )))
 
 
 # ---------------------------------------------------------------- audience
@@ -309,11 +322,11 @@ def currency_code_variants(clean: DataFrame) -> DataFrame:
     rows; product_revenue sums productRevenue over them.
     """
     counts = clean.groupBy("currencyCode").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("productRevenue").alias("product_revenue")
+        F.count(F.lit(1)).alias("rows"), _exact_sum("productRevenue").alias("product_revenue")
     )
-    return counts.select(
+    return _as_doubles(counts.select(
         "currencyCode", F.upper(F.trim("currencyCode")).alias("normalized_code"), "rows", "product_revenue"
-    )
+    ))
 
 
 def session_missing_profile(raw: DataFrame) -> DataFrame:

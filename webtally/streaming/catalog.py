@@ -10,6 +10,7 @@ the result, and a restart resumes from the checkpoint.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from webtally.functions.urls import is_listing_url
 from webtally.plans import catalog as C
 from webtally.streaming.common import run_until_caught_up
 
@@ -49,5 +50,6 @@ def streaming_catalog(spark: SparkSession, plan: DataFrame, response_stream: Dat
 
 def streaming_skips(spark: SparkSession, plan: DataFrame, response_stream: DataFrame,
                     checkpoint: str, attempts_path: str) -> DataFrame:
-    collect_attempts(response_stream, checkpoint, attempts_path)
+    """Skipped listing pages as of the input consumed; only listing pages are parsed."""
+    collect_attempts(response_stream.where(is_listing_url(response_stream["url"])), checkpoint, attempts_path)
     return current_run(spark, plan, attempts_path).skips

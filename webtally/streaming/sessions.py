@@ -10,12 +10,9 @@ consumed and return the current report.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from webtally.functions.money import net_revenue, refund_flag
-from webtally.operators.cleaning import clean_sessions, drop_unnamed_products
-from webtally.operators.ranking import top_k
+from webtally.operators.cleaning import clean_sessions
 from webtally.plans import sessions as S
 from webtally.sources.sessions import type_sessions
 from webtally.streaming.common import current_rows, run_until_caught_up, start_changelog
@@ -25,15 +22,7 @@ def _revenue_by_country(raw_stream: DataFrame) -> DataFrame:
 
 
 def _product_sums(raw_stream: DataFrame) -> DataFrame:
-    return (
-        drop_unnamed_products(clean_sessions(type_sessions(raw_stream)))
-        .groupBy("v2ProductName")
-        .agg(
-            F.sum("productRevenue").alias("total_revenue"),
-            F.sum("productQuantity").alias("total_qty"),
-            F.sum("productRefundAmount").alias("total_refund"),
-        )
-    )
+    return S.product_sums(clean_sessions(type_sessions(raw_stream)))
 
 
 def start_country_revenue(raw_stream: DataFrame, checkpoint: str, changelog: str,
@@ -56,10 +45,4 @@ def top_products(spark: SparkSession, raw_stream: DataFrame, checkpoint: str, ch
                  k: int = 10) -> DataFrame:
     """Top-k products by net revenue over the input consumed; per-product sums are the state."""
     run_until_caught_up(start_top_products(raw_stream, checkpoint, changelog))
-    sums = current_rows(spark, changelog, ["v2ProductName"])
-    rev, ref = F.col("total_revenue"), F.col("total_refund")
-    scored = sums.select(
-        "v2ProductName", "total_revenue", "total_qty", "total_refund",
-        net_revenue(rev, ref).alias("net_revenue"), refund_flag(rev, ref).alias("refund_flag"),
-    )
-    return top_k(scored, [F.col("net_revenue").desc(), F.col("v2ProductName").asc()], k)
+    return S.top_products_of(current_rows(spark, changelog, ["v2ProductName"]), k)
