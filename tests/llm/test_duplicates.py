@@ -67,6 +67,36 @@ def test_near_duplicates(spark, texts):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def _classes_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
+
+
+@pytest.mark.parametrize("part_load", [near_dedup.PART_LOAD, 60_000])
+def test_near_copies_among_texts_of_one_template(spark, monkeypatch, part_load):
+    # Made-up letters of one template: any two are 0.74 alike, and each has one near copy.
+    monkeypatch.setattr(near_dedup, "PART_LOAD", part_load)
+    template, texts = [f"t{i}" for i in range(174)], []
+    for i in range(150):
+        own = [f"own{i}x{j}" for j in range(30)]
+        texts += [" ".join(template + own), " ".join(template + own[:12] + [f"new{i}x{j}" for j in range(18)])]
+    assert _similarity(_shingles(texts[0]), _shingles(texts[1])) >= 0.8 > 0.75 > _similarity(_shingles(texts[0]), _shingles(texts[2]))
+    assert _classes_of(spark, texts) == {i: i - i % 2 for i in range(len(texts))}
+
+
+@pytest.mark.parametrize("part_load", [near_dedup.PART_LOAD, 10_000])
+def test_one_link_joins_two_large_classes(spark, monkeypatch, part_load):
+    # Made-up letters in two versions, 0.76 alike; only the last two texts are similar across the versions.
+    monkeypatch.setattr(near_dedup, "PART_LOAD", part_load)
+    template, between = [f"t{i}" for i in range(172)], [f"x{i}" for i in range(14)]
+    versions = [[f"{v}{i}" for i in range(22)] for v in "ab"]
+    texts = [" ".join([*template, *version, *(f"own{i}x{j}" for j in range(4))]) for i in range(40) for version in versions]
+    texts += [" ".join(template + version[:12] + between) for version in versions]
+    crossing = [(i, j) for i in range(0, 82, 2) for j in range(1, 82, 2) if _similarity(_shingles(texts[i]), _shingles(texts[j])) >= 0.8]
+    assert crossing == [(80, 81)]
+    assert set(_classes_of(spark, texts).values()) == {0}
+
+
 def test_signatures_estimate_weighted_similarity():
     words = [f"w{i}" for i in range(300)]
     a, b = " ".join(words + words[:150]), " ".join(words[:250] + words[:200])

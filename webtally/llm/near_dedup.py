@@ -3,8 +3,8 @@
 Documents are weighted sets of five-word shingles (the weight is the number of occurrences), compared
 by weighted Jaccard similarity. Documents with equal sets are one content from the start, so a large
 group of copies costs one entry. Contents that agree in a whole band of their signatures share a
-bucket. A bucket's members are compared with a few of them, never all with all, and classes that have
-not met are compared through further members as long as that finds new links.
+bucket. Any two contents that share a bucket are compared, unless links found before already put them
+in one class: such a pair could not change the result.
 """
 
 import numpy as np
@@ -21,8 +21,10 @@ from webtally.sources.workspace import run_folder, write_parquet
 #: Coordinates per signature and bands they form: two documents of similarity 0.8 share no band once in 14,000 times.
 COORDINATES, BANDS = 120, 24
 SIMILARITY = 0.8
-#: Pairs that a bucket compares, in a round, for each of its classes.
-DRAWS = 4
+#: Shingles that one task compares at a time; larger groups are dealt to several tasks. A text counts as `TEXT_LOAD` more.
+PART_LOAD, TEXT_LOAD = 1 << 20, 256
+#: Texts of a large group that each of its parts holds, on average, so that links join the parts.
+COMMON_TEXTS = 64
 
 
 def _copies(element: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,89 +34,147 @@ def _copies(element: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndar
     return mix(element[member] ^ (number.astype(np.uint64) << np.uint64(44))), member
 
 
+def _weighted_sets(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Row, element and count of each text's shingles, then row and value of each occurrence, and the texts' contents."""
+    row, element, count = shingle_sets(texts)
+    values, member = _copies(element, count)
+    content = np.zeros(len(texts), np.uint64)
+    np.add.at(content, row[member], mix(values))
+    return row, element, count, row[member], values, mix(content).view(np.int64)
+
+
 def document_signatures(texts: DataFrame) -> DataFrame:
-    """doc_id, content (hash of the weighted set; null without words) and the signature's bands."""
+    """doc_id, content (hash of the weighted set; null without words), the set's size and the signature's bands."""
 
     def sign(batches):
         for batch in text_blocks(batches, "text"):
-            row, element, count = shingle_sets(batch.column("text"))
-            values, member = _copies(element, count)
-            content = np.zeros(batch.num_rows, np.uint64)
-            np.add.at(content, row[member], mix(values))
-            empty = np.bincount(row, minlength=batch.num_rows) == 0
+            row, element, count, owner, _, content = _weighted_sets(batch.column("text"))
+            size = np.bincount(owner, minlength=batch.num_rows)
             hashed = bands(signatures(row, element, count.astype(np.float64), batch.num_rows, COORDINATES), BANDS)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(mix(content).view(np.int64), mask=empty),
+                [batch.column("doc_id"), pa.array(content, mask=size == 0), pa.array(size.astype(np.int64)),
                  pa.FixedSizeListArray.from_arrays(hashed.ravel(), BANDS).cast(pa.list_(pa.int64()))],
-                names=["doc_id", "content", "bands"],
+                names=["doc_id", "content", "size", "bands"],
             )
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(sign, f"doc_id {id_type}, content bigint, bands array<bigint>")
+    return texts.mapInArrow(sign, f"doc_id {id_type}, content bigint, size bigint, bands array<bigint>")
 
 
 def _sets(texts: DataFrame) -> DataFrame:
-    """The shingles of each `content` as an array of 32-bit values, one for each occurrence."""
+    """The shingles of each `content` as an array of 32-bit values, one for each occurrence.
+
+    A text that is not of the content it came with (its id has several texts) is left out.
+    """
 
     def gather(batches):
         for batch in text_blocks(batches, "text"):
-            row, element, count = shingle_sets(batch.column("text"))
-            values, member = _copies(element, count)
-            ends = np.searchsorted(row[member], np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
+            *_, owner, values, content = _weighted_sets(batch.column("text"))
+            ends = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
+            found = pa.RecordBatch.from_arrays(
                 [batch.column("content"), pa.ListArray.from_arrays(ends, values.astype(np.uint32).view(np.int32))], names=["content", "shingles"]
             )
+            yield found.filter(pa.array(content == batch.column("content").to_numpy()))
 
     return texts.mapInArrow(gather, "content bigint, shingles array<int>")
 
 
+def similar_pairs(sets: list[np.ndarray], classes: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Pairs of similar sets that join all `classes` (one per set) which any similar pair joins.
+
+    Sets are compared with all others, some at a time, until those left are all in one class.
+    """
+    count, size = len(sets), np.array([len(s) for s in sets])
+    _, element = np.unique(np.concatenate(sets), return_inverse=True)
+    member, holders = np.repeat(np.arange(count), size), np.bincount(element)
+    # Common elements are counted by a matrix product, rare ones through lists of the sets that hold them.
+    common, rare = holders > max(1, count // 8), (holders > 1) & (holders <= count // 8)
+    table = np.zeros((count, np.count_nonzero(common)), np.float32)
+    chosen = common[element]
+    table[member[chosen], (np.cumsum(common) - 1)[element[chosen]]] = 1
+    chosen = rare[element]
+    element, member = element[chosen], member[chosen]
+    own = np.searchsorted(member, np.arange(count + 1))
+    holder, holders = member[np.argsort(element, kind="stable")], np.where(rare, holders, 0)
+    first = np.cumsum(holders) - holders
+    label, waiting, links = np.unique(classes, return_inverse=True)[1], np.ones(count, bool), []
+    while len(rows := np.flatnonzero(waiting & (label != np.bincount(label).argmax()))[:64]):
+        waiting[rows] = False
+        both = (table[rows] @ table.T).astype(np.float64)
+        for k, i in enumerate(rows):
+            held = element[own[i] : own[i + 1]]
+            n = holders[held]
+            at = np.arange(n.sum()) + np.repeat(first[held] - np.cumsum(n) + n, n)
+            both[k] += np.bincount(holder[at], minlength=count)
+        alike = both >= similarity * (size[rows][:, None] + size - both)
+        for k in np.flatnonzero((alike & (label[rows][:, None] != label)).any(axis=1)):
+            others = np.flatnonzero(alike[k] & (label != label[rows[k]]))
+            joined, at = np.unique(label[others], return_index=True)
+            links += [(int(rows[k]), int(j)) for j in others[at]]
+            label[np.isin(label, joined)] = label[rows[k]]
+    return links
+
+
+def _links(dealt: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (`a`, `b`) between classes (`root`) of the contents dealt to the same `leader` and `part`."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        shingles = group.column("shingles").combine_chunks()
+        ends, values = shingles.offsets.to_numpy(), shingles.values.to_numpy()
+        found = similar_pairs([values[i:j] for i, j in zip(ends, ends[1:])], group.column("root").to_numpy(), similarity)
+        content = group.column("content").to_numpy()
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": content[a], "b": content[b]})
+
+    together = dealt.select("leader", "part", "content", "root").join(sets, "content")
+    return together.groupBy("leader", "part").applyInArrow(compare, "a bigint, b bigint")
+
+
 def content_classes(signed: DataFrame, texts: DataFrame, folder: str, similarity: float = SIMILARITY) -> DataFrame:
     """The class (`root`) of every `content` that is similar enough to another one.
 
-    Every bucket compares members of each class known so far with members of its most frequent class,
-    `DRAWS` pairs of them; links join classes, and rounds go on, with other members, until one finds no
-    further link. A bucket whose members are all in one class has nothing left to find and is left out.
+    Buckets with the same smallest content, their leader, form one group, so that contents which share
+    many buckets meet once. A group that one task can hold is compared there. A larger one is dealt to
+    parts that have some texts in common, which joins most of a large class; then every part of its
+    largest class meets every part of the others, and these meet each other.
     """
     contents = signed.where("content IS NOT NULL").groupBy("content").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bands").alias("bands")
     )
-    members = contents.select("content", "doc_id", F.posexplode("bands").alias("band", "bucket"))
-    shared = members.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    members = write_parquet(members.join(shared, ["band", "bucket"]), f"{folder}/members")
-    involved = members.select("content", "doc_id").distinct()
+    members = contents.select("content", "doc_id", "size", F.posexplode("bands").alias("band", "bucket"))
+    shared = members.groupBy("band", "bucket").agg(F.min("content").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    load = (F.col("size") + TEXT_LOAD).alias("load")
+    groups = write_parquet(
+        members.join(shared, ["band", "bucket"]).select("leader", "content", "doc_id", load).distinct(), f"{folder}/groups"
+    )
+    involved = groups.select("content", "doc_id").distinct()
     sets = write_parquet(_sets(texts.join(involved, "doc_id").select("content", "text")), f"{folder}/sets")
-    common = F.size(F.array_intersect("x", "y"))
-    undecided = members.select("band", "bucket", "content", F.col("content").alias("root"))
-    classes, compared, rounds = members.select("content", F.col("content").alias("root")).limit(0), None, 0
-    while True:
-        drawn = [
-            F.min(F.struct(F.xxhash64("content", "bucket", F.lit(rounds * DRAWS + i)), "content"))["content"] for i in range(DRAWS)
-        ]
-        some_each = undecided.groupBy("band", "bucket", "root").agg(F.array(*drawn).alias("a"), F.count(F.lit(1)).alias("n"))
-        heads = some_each.groupBy("band", "bucket").agg(F.max(F.struct("n", F.xxhash64("a"), "root", "a")).alias("head"))
-        pairs = (
-            some_each.join(heads, ["band", "bucket"]).where("root <> head.root")
-            .select(F.explode(F.arrays_zip("a", F.col("head.a").alias("b"))).alias("pair"))
-            .select(F.least("pair.a", "pair.b").alias("a"), F.greatest("pair.a", "pair.b").alias("b")).distinct()
-        )
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        judged = write_parquet(
-            pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-            .select("a", "b", (common >= similarity * (F.size("x") + F.size("y") - common)).alias("similar")),
-            f"{folder}/compared-{rounds}",
-        )
-        links = judged.where("similar").select("a", "b")
-        if links.isEmpty():
-            return classes
-        compared = judged.select("a", "b") if compared is None else compared.union(judged.select("a", "b"))
-        classes = connected_components(links.union(classes), f"{folder}/classes-{rounds}").toDF("content", "root")
-        rooted = undecided.drop("root").join(classes, "content", "left").withColumn("root", F.coalesce("root", "content"))
-        several = rooted.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        undecided = write_parquet(
-            rooted.join(several, ["band", "bucket"], "left_semi").select("band", "bucket", "content", "root"), f"{folder}/undecided-{rounds}"
-        )
-        rounds += 1
+    # Few groups are large: each holds at least PART_LOAD shingles.
+    large = F.broadcast(write_parquet(
+        groups.groupBy("leader").agg(F.ceil(F.sum("load") / PART_LOAD).alias("parts"), F.count(F.lit(1)).alias("n")).where("parts > 1"),
+        f"{folder}/large",
+    ))
+    place = F.xxhash64("content", "leader")
+    in_all = F.pmod(F.xxhash64(place), F.col("n")) < COMMON_TEXTS
+    parts = F.when(F.col("parts").isNull(), F.array(F.lit(0).cast("bigint"))).when(in_all, F.expr("sequence(0L, parts - 1)"))
+    dealt = groups.join(large, "leader", "left").withColumn("part", F.explode(parts.otherwise(F.array(F.pmod(place, "parts")))))
+    links = write_parquet(_links(dealt.withColumn("root", F.col("content")), sets, similarity), f"{folder}/links")
+    classes = connected_components(links, f"{folder}/classes").toDF("content", "root")
+    if large.isEmpty():
+        return classes
+    rooted = groups.join(large, "leader").join(classes, "content", "left").withColumn("root", F.coalesce("root", "content"))
+    largest = (
+        rooted.groupBy("leader", "root").agg(F.sum("load").alias("load"))
+        .groupBy("leader").agg(F.max(F.struct("load", "root")).alias("top"), F.sum("load").alias("load")).where("load > top.load")
+        .select("leader", F.col("top.root").alias("top"), F.ceil(F.col("top.load") / PART_LOAD).alias("tops"),
+                F.ceil((F.col("load") - F.col("top.load")) / PART_LOAD).alias("others"))
+    )
+    own = rooted.join(F.broadcast(largest), "leader").withColumn("own", F.pmod(place, F.when(F.col("root") == F.col("top"), F.col("tops")).otherwise(F.col("others"))))
+    crossing = F.expr("""CASE WHEN root = top THEN transform(sequence(0L, others - 1), o -> struct(own AS x, o AS y))
+        ELSE concat(transform(sequence(0L, tops - 1), t -> struct(t AS x, own AS y)),
+                    transform(filter(sequence(0L, others - 1), o -> o <> own), o -> struct(-1 - least(o, own) AS x, greatest(o, own) AS y))) END""")
+    further = write_parquet(_links(own.withColumn("part", F.explode(crossing)), sets, similarity), f"{folder}/further-links")
+    return connected_components(links.union(further), f"{folder}/all-classes").toDF("content", "root")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
