@@ -5,7 +5,7 @@ Each stage takes (spark, docs, folder holding the tables) and works on all that
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.llm import exact_dedup, language_id, near_dedup, packing, quality, vocabulary
@@ -14,6 +14,9 @@ from webtally.llm.text_batches import held_out
 from webtally.sources.tables import read_table
 from webtally.sources.workspace import run_folder, write_parquet
 
+#: Column that numbers the rows of a stage's input.
+ROW = "corpus_row_number"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without letters."""
@@ -27,14 +30,26 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     return docs.where(quality.quality_of(quality.train(docs, labels), F.col("text")) >= GOOD)
 
 
+def _keep_rows(docs: DataFrame, find: Callable[[DataFrame], DataFrame], *order: Column) -> DataFrame:
+    """The rows of `docs` that `find` keeps when each has an id of its own.
+
+    Ids of documents may be missing or repeated, so `find` gets ids made of `order` and a row number.
+    The numbers are written with the rows, because computing them again could give others.
+    """
+    numbered = docs.withColumn(ROW, F.monotonically_increasing_id())
+    rows = write_parquet(numbered, f"{run_folder(docs.sparkSession, 'corpus_rows')}/rows")
+    found = find(rows.select(F.struct(*order, F.col(ROW).alias("row")).alias("doc_id"), "text"))
+    return rows.join(found.where("kept").select(F.col("doc_id.row").alias(ROW)), ROW, "left_semi").select(docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return docs.join(exact_dedup.find_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return _keep_rows(docs, exact_dedup.find_copies, F.col("doc_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each class of near-duplicates."""
-    return docs.join(near_dedup.near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return _keep_rows(docs, near_dedup.near_duplicates, F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
