@@ -1,8 +1,8 @@
 """Restoring words that were disguised by digits and symbols, spacing or repeated letters.
 
 A disguised word is taken as the output of a noisy channel: every character may stand for several
-letters, a run of one letter for one or two, a separator for nothing. A Viterbi search through this
-lattice finds the letters that a character language model, counted over the whole corpus, likes best.
+letters, a run of one letter for one or two, a separator for nothing or the end of a word. A Viterbi
+search through this lattice finds the letters that a character language model, counted over the whole corpus, likes best.
 """
 
 import re
@@ -20,10 +20,13 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t",
 }
+#: Log probability that a word ends right before a lookalike; "!" is common there.
+ATTACHED = float(np.log(0.02))
+_ATTACHED = frozenset(LOOKALIKES) - {"!"}
 _SIGNS = re.escape("".join(LOOKALIKES))
 _IN_WORD = frozenset("abcdefghijklmnopqrstuvwxyz" + "".join(LOOKALIKES))
-#: A lookalike before a letter, a letter three times over, or three single characters with equal separators.
-_TRACE = re.compile(rf"[{_SIGNS}](?=[a-z])|([a-z])\1\1|(?<![^\W_])[a-z{_SIGNS}]([ .*_-])[a-z{_SIGNS}]\2[a-z{_SIGNS}](?![^\W_])")
+#: A lookalike next to a letter, a letter three times over, or three single characters with equal separators.
+_TRACE = re.compile(rf"[{_SIGNS}](?=[a-z])|(?<=[a-z])[{_SIGNS}]|([a-z])\1\1|(?<![^\W_])[a-z{_SIGNS}]([ .*_-])[a-z{_SIGNS}]\2[a-z{_SIGNS}](?![^\W_])")
 
 #: Symbols of the language model: 0 for what is no letter, 1 to 26 for a to z, 27 for any other letter.
 SYMBOLS = 28
@@ -32,31 +35,33 @@ _SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(1, 27)
 _SYMBOL[0xC3:] = 27
 
 
-def count_trigrams(texts: DataFrame) -> DataFrame:
-    """Occurrences `n` of each `trigram` of symbols (a number in base `SYMBOLS`) in all of `text`."""
+def count_sequences(texts: DataFrame) -> DataFrame:
+    """Occurrences `n` of each `sequence` of four symbols (a number in base `SYMBOLS`) in all of `text`."""
 
     def count(batches):
-        total = np.zeros(SYMBOLS**3, np.int64)
+        total = np.zeros(SYMBOLS**4, np.int64)
         for batch in text_blocks(batches, "text"):
             data, _ = utf8_bytes(batch.column("text"))
             symbols = _SYMBOL[data[(data < 0x80) | (data >= 0xC0)]]
             symbols = symbols[np.append(True, (symbols[1:] > 0) | (symbols[:-1] > 0))] if len(symbols) else symbols
-            total += np.bincount((symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:], minlength=SYMBOLS**3)
+            pairs = symbols[:-1] * SYMBOLS + symbols[1:]
+            total += np.bincount(pairs[:-2] * SYMBOLS**2 + pairs[2:], minlength=SYMBOLS**4)
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["trigram", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["sequence", "n"])
 
-    return texts.select("text").mapInArrow(count, "trigram bigint, n bigint").groupBy("trigram").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "sequence bigint, n bigint").groupBy("sequence").agg(F.sum("n").alias("n"))
 
 
-def language_model(trigrams: DataFrame) -> np.ndarray:
-    """Log probability of a symbol after two others; trigram counts are mixed with bigram counts."""
-    counts = np.zeros(SYMBOLS**3)
-    for trigram, n in trigrams.collect():  # at most SYMBOLS ** 3 rows
-        counts[trigram] = n
-    counts = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
-    pairs = counts.sum(axis=0) + 0.5
-    pairs /= pairs.sum(axis=1, keepdims=True)
-    return np.log((counts + 5 * pairs) / (counts.sum(axis=2, keepdims=True) + 5))
+def language_model(sequences: DataFrame) -> np.ndarray:
+    """Log probability of a symbol after three others; rare contexts lean on those of two and of one symbol."""
+    counts, found = np.zeros(SYMBOLS**4), sequences.toArrow()  # at most SYMBOLS ** 4 rows
+    counts[found.column("sequence").to_numpy()] = found.column("n").to_numpy()
+    counts = counts.reshape((SYMBOLS,) * 4)
+    chance = counts.sum(axis=(0, 1)) + 0.5
+    chance /= chance.sum(axis=1, keepdims=True)
+    for seen in (counts.sum(axis=0), counts):
+        chance = (seen + 5 * chance) / (seen.sum(axis=-1, keepdims=True) + 5)
+    return np.log(chance)
 
 
 class Restorer:
@@ -80,28 +85,53 @@ class Restorer:
                     start -= 1
                 while end < len(text) and text[end] in _IN_WORD:
                     end += 1
-            letters = text[start:end:2] if separator else text[start:end]
+            word = text[start:end]
             # Longer runs than any word are no disguise.
-            out += [text[done:start], self.decode(letters) if len(letters) <= 60 else letters]
+            out += [text[done:start], self.decode(word, bool(separator)) if len(word[:: 2 if separator else 1]) <= 60 else word]
             done = at = end
         return "".join([*out, text[done:]]) if out else text
 
-    def _decode(self, letters: str) -> str:
-        """Best path through the lattice of a word; states are the last two symbols."""
-        states = {(0, 0): (0.0, "")}
+    def _decode(self, word: str, spaced: bool) -> str:
+        """Best path through the lattice of a word, or of single characters with separators between them."""
+        letters = word[::2] if spaced else word
+        if len(set(letters)) == 1:
+            return word  # no word has but one letter
+        # Signs after the last letter may also be what they seem: "window!", "window2".
+        tail = len(letters.rstrip("".join(LOOKALIKES))) or len(letters)
+        states, steps = {(0, 0, 0): 0.0}, []  # states are the last three symbols
         for run in re.finditer(r"(.)\1*", letters):
-            size, sign = len(run[0]), run[1]
-            options = LOOKALIKES.get(sign, sign)
-            lengths = (1, 2) if size > 2 else (size,)
+            pieces = self._readings(run[1], len(run[0]), spaced)
+            if run.start() >= tail:
+                pieces.append(run[0])
+            if spaced and steps:
+                pieces += [f" {piece}" for piece in pieces]
             following: dict = {}
-            for (a, b), (score, path) in states.items():
-                for letter in options:
-                    for length in lengths:
-                        x, y, total, symbol = a, b, score, ord(letter) - 96
-                        for _ in range(length):
-                            total += self.model[x][y][symbol]
-                            x, y = y, symbol
-                        if (x, y) not in following or total > following[x, y][0]:
-                            following[x, y] = (total, path + letter * length)
+            origin: dict = {}
+            for state, score in states.items():
+                for piece in pieces:
+                    (w, x, y), total = state, score
+                    for character in piece:
+                        symbol = ord(character) - 96 if "a" <= character <= "z" else 0
+                        if symbol or y:
+                            total += self.model[w][x][y][symbol] + (ATTACHED if character in _ATTACHED else 0)
+                            w, x, y = x, y, symbol
+                    if (w, x, y) not in following or total > following[w, x, y]:
+                        following[w, x, y], origin[w, x, y] = total, (state, piece)
             states = following
-        return max((score + self.model[a][b][0], path) for (a, b), (score, path) in states.items())[1]
+            steps.append(origin)
+        state = max(states, key=lambda s: (states[s] + (self.model[s[0]][s[1]][s[2]][0] if s[2] else 0), s))
+        path = []
+        for origin in reversed(steps):
+            state, piece = origin[state]
+            path.append(piece)
+        return "".join(reversed(path))
+
+    @staticmethod
+    def _readings(sign: str, size: int, spaced: bool) -> list[str]:
+        """What a run of one character can stand for; between separated characters a word may end."""
+        lengths = (1, 2) if size > 2 else (size,)
+        pieces = [letter * n for letter in LOOKALIKES.get(sign, sign) for n in lengths]
+        if spaced and size > 1:
+            halves = (1, 2) if size > 2 else (1,)
+            pieces += [f"{letter * i} {letter * j}" for letter in LOOKALIKES.get(sign, sign) for i in halves for j in halves]
+        return pieces

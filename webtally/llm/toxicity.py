@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webtally.llm.deobfuscation import Restorer, count_trigrams, language_model
+from webtally.llm.deobfuscation import Restorer, count_sequences, language_model
 from webtally.llm.shingles import Words
 from webtally.llm.text_batches import array_blocks, id_and_text, text_blocks, utf8_bytes
 
@@ -58,7 +58,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     Labelled texts are picked by a hash of their id; null labels and labels without a text are ignored.
     """
     texts = id_and_text(docs, id_col, text_col)
-    characters = language_model(count_trigrams(texts))
+    characters = language_model(count_sequences(texts))
     picked = (
         labels.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{label_col}`").cast("int").alias("toxic"))
         .dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
