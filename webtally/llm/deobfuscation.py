@@ -86,8 +86,9 @@ class Restorer:
                 while end < len(text) and text[end] in _IN_WORD:
                     end += 1
             word = text[start:end]
-            # Longer runs than any word are no disguise.
-            out += [text[done:start], self.decode(word, bool(separator)) if len(word[:: 2 if separator else 1]) <= 60 else word]
+            # Long runs hardly occur twice, so only short ones are remembered.
+            decode = self.decode if len(word) <= 60 else self._decode
+            out += [text[done:start], decode(word, bool(separator))]
             done = at = end
         return "".join([*out, text[done:]]) if out else text
 
