@@ -95,6 +95,11 @@ def test_bin_completion_is_optimal_on_small_cases():
         assert sum(f.bins for f in fillings) == fewest(sizes, [])
 
 
+def test_packing_searches_on_after_a_long_first_descent():
+    counts = np.bincount(np.random.default_rng(79).integers(10, 60, 40), minlength=101)
+    assert sum(f.bins for f in pack_counts(counts, 100, tries=10)) == -(-int(counts @ np.arange(101)) // 100)
+
+
 def test_neighbours_reach_the_true_ones(spark):
     rng = np.random.default_rng(4)
     matrix = rng.normal(size=(400, 8))

@@ -82,7 +82,7 @@ def pack_counts(counts: np.ndarray, capacity: int, tries: int = 1500) -> list[Fi
     """Fillings that use every item once; `counts[s]` is the number of items of size s (1 to `capacity`).
 
     The first descent takes the best completion everywhere. If it needs more bins than the sum of sizes
-    does, the search goes back and tries other completions for up to `tries` bins in total.
+    does, the search goes back and tries other completions for up to `tries` further steps.
     """
     counts = np.asarray(counts, np.int64).copy()
     total = int(counts @ np.arange(len(counts)))
@@ -103,7 +103,7 @@ def pack_counts(counts: np.ndarray, capacity: int, tries: int = 1500) -> list[Fi
                     best.append(path[0])
                     path = path[1]
             continue
-        tries -= 1
+        tries -= best is not None
         largest = int(items[-1])
         left[largest] -= 1
         ways = completions(capacity - largest, left)
