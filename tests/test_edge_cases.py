@@ -9,8 +9,9 @@ from webtally.functions.urls import onclick_link
 from webtally.operators.cleaning import clean_sessions, impute_zero_with_mean
 from webtally.plans import catalog as C
 from webtally.plans import sessions as S
+from webtally.plans.session_jobs import merged_session_exports
 from webtally.sources.catalog_files import read_catalog, write_catalog
-from webtally.sources.sessions import SESSION_COLUMNS, type_sessions
+from webtally.sources.sessions import SESSION_COLUMNS, read_sessions_csv, type_sessions
 
 
 def _raw(spark, rows):
@@ -185,18 +186,33 @@ def test_reading_one_level_prunes_other_folders(spark, tmp_path):
     assert [tuple(r) for r in one.collect()] == [rows[1]]
 
 
-def test_csv_export_files_must_share_their_header(spark, tmp_path):
-    from webtally.sources.sessions import read_sessions_csv
-
-    # Two export files made up for the test, with their columns in different orders.
-    folder = tmp_path / "export"
+def test_csv_exports_with_different_headers_are_united_by_name(spark, tmp_path):
+    # Export files made up for the test: columns in different orders, one missing, one file without records, one empty.
+    folder = tmp_path / "export 1"
     folder.mkdir()
-    (folder / "a.csv").write_text("fullVisitorId,country\n007,Aruba\n", encoding="utf-8")
-    (folder / "b.csv").write_text("country,fullVisitorId\nAruba,008\n", encoding="utf-8")
-    with pytest.raises(Exception):
-        read_sessions_csv(spark, str(folder)).collect()
-    single = read_sessions_csv(spark, str(folder / "b.csv")).collect()
-    assert [(r.fullVisitorId, r.country) for r in single] == [("008", "Aruba")]
+    (folder / "a.csv").write_text('fullVisitorId,country,visitId\n007,Aruba,3\n009," two\nlines ",4\n', encoding="utf-8")
+    (folder / "b.csv").write_text("country,fullVisitorId\n,008\n", encoding="utf-8")
+    (folder / "c.csv").write_text("visitId,country\n", encoding="utf-8")
+    (folder / "d.csv").write_text("", encoding="utf-8")
+    merged = read_sessions_csv(spark, str(folder))
+    assert merged.columns == ["fullVisitorId", "country", "visitId"]
+    want = [("007", "Aruba", 3.0), ("008", None, None), ("009", " two\nlines ", 4.0)]
+    assert sorted(map(tuple, merged.collect())) == want
+    filled = merged_session_exports(spark, [str(folder / "b.csv"), str(folder / "a.csv")], {"country": "Unknown", "city": "none"})
+    assert filled.columns == list(SESSION_COLUMNS)
+    assert {(r.fullVisitorId, r.country, r.city, r.type) for r in filled.collect()} == {
+        ("007", "Aruba", "none", None), ("008", "Unknown", "none", None), ("009", " two\nlines ", "none", None)
+    }
+    with pytest.raises(ValueError, match="no CSV export"):
+        read_sessions_csv(spark, str(folder / "d.csv"))
+
+
+def test_junk_in_one_of_several_exports_fails(spark, tmp_path):
+    # Export files made up for the test.
+    (tmp_path / "a.csv").write_text("visitId,country\n1,Peru\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("country,visitId\nPeru,soon\n", encoding="utf-8")
+    with pytest.raises(PySparkException, match="unparseable number"):
+        read_sessions_csv(spark, str(tmp_path)).collect()
 
 
 def test_percentage_and_custom_listing_template(spark):

@@ -26,15 +26,25 @@ def test_decimal_numbers_are_read(spark):
 
 def test_only_whole_json_objects_are_ledgers(spark):
     # Deliberately corrupted ledger texts, made up for this test.
-    texts = ['{"1":[2]}', '{"1":[2]} junk', "{'1':[2]}", '{"1":[2]},{"1":[3]}', '{"1":[2', "[]", None]
+    texts = ['{"1":[2]}', '{"1":[2]}]', '{"1":[2]}] junk', '{"1":[2]}}', '{"1":[2]},"m":{"1":[3]}', '{"1":[2]} junk', "{'1':[2]}", '{"1":[2]},{"1":[3]}', '{"1":[2', "[]", None]
     rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "base_url string, ledger_json string")
     assert [tuple(r) for r in skip_ledger_rows(rows).collect()] == [("0", 1, 2)]
 
 
-def test_broken_pages_take_linear_time():
+@pytest.mark.parametrize("piece", ["<p>x</i>", "<a ", '<a x="', "<a x='\"", "<a x =\"'", "<!--", "<![CDATA[", "<script>", "</", "<?", "<a / ", "&"])
+def test_broken_pages_take_linear_time(piece):
+    # Pages made up of one broken piece of markup; each takes milliseconds if no character is read twice.
     start = time.perf_counter()
-    scan_page("<p>x</i>" * 20000)
-    assert time.perf_counter() - start < 2
+    scan_page(piece * (400_000 // len(piece)) + "\"'")
+    assert time.perf_counter() - start < 3
+
+
+def test_unfinished_markup():
+    assert scan_page('<h1 class="title">Cut <b')["title_h1"] == "Cut <b"
+    assert scan_page('<h1 class="title">Cut <!-- off')["title_h1"] == "Cut"
+    assert scan_page('<h1 class="title">a<!-->b<!-- c -->d</h1>')["title_h1"] == "abd"
+    assert scan_page('<tr onclick="go(1)"><tr onclick="go(2)')["rows"] == ["go(1)"]
+    assert scan_page("<tr/onclick=go(1)/><TR ONCLICK = 'a>b' x>")["rows"] == ["go(1)/", "a>b"]
 
 
 def test_text_nodes_keep_inner_spaces():

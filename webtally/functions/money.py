@@ -1,6 +1,6 @@
 """Revenue arithmetic, refund flag and display formatting."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Exact decimal used for threshold tests: money and session measures are
@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 EXACT = "decimal(38,6)"
 
 
+def exact_sum(column: str) -> Column:
+    """Sum as a decimal, so that totals of any size are exact and do not depend on the order of rows."""
+    c = F.col(column)
+    return F.sum(F.when(c == 0.0, F.lit(0).cast(EXACT)).otherwise(c.cast(EXACT)))
+
+
+def as_doubles(exact: DataFrame) -> DataFrame:
+    """Exact sums shown as doubles; rankings and flags are decided before."""
+    return exact.select(*[F.col(c).cast("double").alias(c) if kind.startswith("decimal") else c for c, kind in exact.dtypes])
+
+
 def net_revenue(revenue: Column, refund: Column) -> Column:
     return revenue - refund
 

@@ -1,11 +1,12 @@
 """Listing-row and title extraction from stored HTML pages.
 
-Each page is parsed once, in an Arrow-batched pandas UDF, with the standard
-library's tolerant `html.parser`: unclosed tags are allowed, an end tag closes
-the nearest open element of its name (or is ignored), void elements never
-nest, and script/style content is text. The UDF returns only what the crawl
-needs (the onclick values of listing rows and four title candidates), so page
-bodies never cross a shuffle.
+Each page is read once, in an Arrow-batched pandas UDF, tolerantly: unclosed
+elements are allowed, an end tag closes the nearest open element of its name (or
+is ignored), void elements never nest, and script/style content is text. No
+character is read twice: a tag or comment that never ends takes in the rest of
+the page, a tag as text. The UDF returns only what the crawl needs (the onclick
+values of listing rows and four title candidates), so page bodies never cross a
+shuffle.
 
 Selectors, all matched on class tokens, ids and attributes:
   listing rows  div.row[onclick] inside section.table-body; only if there are
@@ -14,9 +15,10 @@ Selectors, all matched on class tokens, ids and attributes:
   title tier 2  first .info-box h2      tier 4  first meta[property="og:title"] content
 """
 
+import re
 import sys
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,7 +30,8 @@ from pyspark.sql import types as T
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
 )
-RAW_TEXT_TAGS = frozenset(("script", "style"))
+RAW_TEXT_TAGS = ("script", "style")
+RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
 #: Elements that selectors look for above another one.
 TABLE_BODY, INFO_BOX = "section.table-body", ".info-box"
 
@@ -38,11 +41,19 @@ PAGE_FIELDS = T.StructType(
 )
 
 
-class _PageScanner(HTMLParser):
+#: What a `<` begins, apart from text: a tag, a comment, or another declaration.
+OPENING = re.compile(r"<(?:(?P<end>/)?(?P<tag>[a-zA-Z][^\s/>]*+)|(?P<comment>!--)|(?P<other>[!?]|/(?!\Z)))")
+#: An attribute, and the end of a tag. A quoted value runs to the next quote of its kind.
+ATTRIBUTE = re.compile(r"""[\s/]*+(?P<name>[^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"(?P<double>[^"]*+)"|'(?P<single>[^']*+)'|(?P<plain>(?!["'])[^\s>]*+)))?+""")
+TAG_END = re.compile(r"[\s/]*+>")
+#: What is left behind an attribute whose quoted value never ends.
+NO_VALUE = re.compile(r"\s*+=")
+
+
+class _PageScanner:
     """One pass over a page: listing-row onclicks and the title candidates."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.stack = []  # open elements: (tag, kinds counted in self.open, capture keys)
         self.open = Counter()  # open elements by tag, and those of the classes that selectors name
         self.text = []  # pieces of the current text node
@@ -53,17 +64,57 @@ class _PageScanner(HTMLParser):
         self.og_title = None
         self.og_seen = False
 
-    def handle_starttag(self, tag, attrs):
-        self._start(tag, attrs, closes=tag in VOID_TAGS)
-
-    def handle_startendtag(self, tag, attrs):
-        self._start(tag, attrs, closes=True)
+    def read(self, html):
+        at = 0
+        while at < len(html):
+            start = html.find("<", at)
+            if start < 0:
+                start = len(html)
+            if start > at:
+                self.text.append(unescape(html[at:start]))
+            at = self._markup(html, start) if start < len(html) else start
+
+    def _markup(self, html, start):
+        """Handle what begins with the `<` at `start`; returns where it ends."""
+        opening = OPENING.match(html, start)
+        if not opening:
+            self.text.append("<")
+            return start + 1
+        if opening["comment"]:
+            self._end_text()
+            if html.startswith((">", "->"), start + 4):  # an empty comment
+                return html.index(">", start) + 1
+            end = html.find("-->", start + 4)
+            return len(html) if end < 0 else end + 3
+        if opening["other"]:
+            self._end_text()
+            end = html.find(">", start)
+            return len(html) if end < 0 else end + 1
+        tag, attributes, at = opening["tag"].lower(), [], opening.end()
+        while not (end := TAG_END.match(html, at)):
+            attribute = ATTRIBUTE.match(html, at)
+            if not attribute or NO_VALUE.match(html, attribute.end()):  # the page ends within the tag or a quoted value
+                self.text.append(unescape(html[start:]))
+                return len(html)
+            value = attribute["double"] or attribute["single"] or attribute["plain"] or ""
+            attributes.append((attribute["name"].lower(), unescape(value)))
+            at = attribute.end()
+        at = end.end()
+        if opening["end"]:
+            self._end(tag)
+            return at
+        closes = tag in VOID_TAGS or html[at - 2] == "/"
+        self._start(tag, attributes, closes)
+        if tag in RAW_TEXT_TAGS and not closes:  # its text is no markup and belongs to no title
+            close = RAW_TEXT_END[tag].search(html, at)
+            at = close.start() if close else len(html)
+        return at
 
     def _start(self, tag, attrs, closes):
         self._end_text()
         a = {}
         for k, v in attrs:
-            a.setdefault(k, "" if v is None else v)
+            a.setdefault(k, v)
         classes = frozenset(a.get("class", "").split())
         if "onclick" in a:
             onclick = a["onclick"]
@@ -96,7 +147,7 @@ class _PageScanner(HTMLParser):
             self.open.update(kinds)
             self.stack.append((tag, kinds, keys))
 
-    def handle_endtag(self, tag):
+    def _end(self, tag):
         self._end_text()
         while self.open[tag]:  # nothing to close for an end tag that matches no open element
             name, kinds, keys = self.stack.pop()
@@ -105,19 +156,6 @@ class _PageScanner(HTMLParser):
             if name == tag:
                 return
 
-    def handle_comment(self, data):
-        self._end_text()
-
-    def handle_decl(self, decl):
-        self._end_text()
-
-    def handle_pi(self, data):
-        self._end_text()
-
-    def handle_data(self, data):
-        if not (self.stack and self.stack[-1][0] in RAW_TEXT_TAGS):
-            self.text.append(data)  # the parser may deliver one text node in several pieces
-
     def _end_text(self):
         """Strip the text node that ends here and add it to the open captures."""
         if not self.text:
@@ -148,8 +186,7 @@ def scan_page(html):
     if html is None:
         return None
     scanner = _PageScanner()
-    scanner.feed(html)
-    scanner.close()
+    scanner.read(html)
     return scanner.result()
 
 

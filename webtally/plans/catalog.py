@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from webtally.functions.money import percentage
 from webtally.functions.urls import LISTING_TEMPLATE, listing_url, onclick_link
 from webtally.operators.html_extract import scan_pages, title_cascade
+from webtally.sources.workspace import write_parquet
 
 # Body text that marks a fetched page as a block or bot-check page.
 BLOCK_MARKERS = ("Access Denied", "Robot or Virus Scan")
@@ -247,6 +248,19 @@ class CrawlRun:
         self.catalog = catalog_from(self.deduped, reduced)
 
 
+def parse_for_levels(plan: DataFrame, responses: DataFrame, folder: str, template: str = LISTING_TEMPLATE) -> DataFrame:
+    """Latest parsed fetch of the listing pages of `plan` and of the pages that they link to.
+
+    Other pages are not parsed. Both parts are written under `folder` (new), the listing pages first,
+    because their links tell which detail pages are needed.
+    """
+    listed = responses.join(crawl_frontier(plan, template).select("url"), "url", "left_semi")
+    listings = write_parquet(reduce_responses(listed), f"{folder}/listings")
+    links = CrawlRun(plan, listings, template).links.select(F.col("link").alias("url")).distinct()
+    linked = responses.join(links.join(listings, "url", "left_anti"), "url", "left_semi")
+    return listings.unionByName(write_parquet(reduce_responses(linked), f"{folder}/details"))
+
+
 def catalog_build(plan: DataFrame, responses: DataFrame, template: str = LISTING_TEMPLATE) -> DataFrame:
     return CrawlRun(plan, reduce_responses(responses), template).catalog
 
@@ -300,6 +314,31 @@ def changes_vs_prior(prior: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
+def publish_catalog(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """One row per site and link of either catalog, with its best title and highest level.
+
+    The fresh title counts first, then the earlier one of the lowest level that has one; 'N/A', empty and
+    missing titles are none. The level is the highest in the fresh catalog, else in the earlier one.
+    `listed_now` tells whether the fresh catalog has the link.
+    """
+    rows = fresh.select("base_url", "link", "level", "title", F.lit(True).alias("now")).unionByName(
+        earlier.select("base_url", "link", "level", "title", F.lit(False).alias("now"))
+    )
+    now, titled = F.col("now"), ~F.col("title").isin(UNTITLED, "")
+
+    def title(known: Column) -> Column:
+        return F.min(F.when(known & titled, F.struct("level", "title")))["title"]
+
+    def level(known: Column) -> Column:
+        return F.max(F.when(known, F.col("level")))
+
+    return rows.groupBy("base_url", "link").agg(
+        F.coalesce(title(now), title(~now), F.lit(UNTITLED)).alias("title"),
+        F.coalesce(level(now), level(~now)).alias("level"),
+        F.bool_or(now).alias("listed_now"),
+    )
+
+
 # ---------------------------------------------------------------- skip ledgers
 
 LEDGER_TYPE = "array<map<string,array<int>>>"
@@ -310,10 +349,16 @@ def skip_ledger_rows(ledgers: DataFrame) -> DataFrame:
 
     Text that is not a JSON object of that shape gives no rows for its site.
     """
-    # Read as the only element of an array, so that text after the object makes it invalid.
-    wrapped = F.concat(F.lit("["), "ledger_json", F.lit("]"))
-    parsed = ledgers.select("base_url", F.from_json(wrapped, LEDGER_TYPE, {"allowSingleQuotes": "false"}).alias("_all"))
-    levels = parsed.where(F.size("_all") == 1).select("base_url", F.col("_all")[0].alias("_m")).select("base_url", F.explode("_m").alias("_level", "_pages"))
+    # Read as the only element of an array and as the only value of an object: text around the ledger
+    # that would close one of them early leaves the other invalid.
+    strict = {"allowSingleQuotes": "false"}
+    parsed = ledgers.select(
+        "base_url",
+        F.from_json(F.concat(F.lit("["), "ledger_json", F.lit("]")), LEDGER_TYPE, strict).alias("_all"),
+        F.from_json(F.concat(F.lit('{"l":'), "ledger_json", F.lit("}")), "map<string,map<string,array<int>>>", strict).alias("_only"),
+    )
+    whole = parsed.where((F.size("_all") == 1) & (F.size("_only") == 1))
+    levels = whole.select("base_url", F.explode(F.col("_all")[0]).alias("_level", "_pages"))
     pages = levels.select(
         "base_url", F.col("_level").try_cast("int").alias("level"), F.explode("_pages").alias("page")
     )

@@ -116,6 +116,12 @@ def catalog_changes_vs_prior(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.changes_vs_prior(prior, C.catalog_build(known, _responses(spark, source_dir)))
 
 
+def catalog_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The earlier and the fresh catalog published as one, written as a table."""
+    published = C.publish_catalog(_catalog(spark, source_dir), _prior(spark, source_dir))
+    return write_parquet(published, run_folder(spark, "catalog_publish"))
+
+
 def skip_ledger_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.skip_ledger_rows(_ledgers(spark, source_dir))
 
@@ -180,8 +186,7 @@ def resume_catalog(spark: SparkSession, plan: DataFrame, responses: DataFrame, p
     """
     completed = C.completed_levels(prior)
     pending_plan = plan.join(completed, ["base_url", "level"], "left_anti")
-    # Written once, so that the catalog and the ledger do not each parse the pages.
-    reduced = write_parquet(C.reduce_responses(responses), run_folder(spark, "parsed_responses"))
+    reduced = C.parse_for_levels(pending_plan, responses, run_folder(spark, "parsed_responses"))
     run = C.CrawlRun(pending_plan, reduced)
     write_catalog(run.catalog, catalog_root)
     merged = C.skip_ledger_merge(C.skip_ledger_rows(ledgers), run.skips, plan)

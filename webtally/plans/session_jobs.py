@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.operators.batches import union_batches
-from webtally.operators.cleaning import clean_sessions, clean_sessions_literal, impute_zero_with_mean, slice_columns
+from webtally.operators.cleaning import clean_sessions, clean_sessions_literal, fill_text, impute_zero_with_mean, slice_columns
+from webtally.plans import baskets, spelling, visits
 from webtally.plans import sessions as S
-from webtally.sources.sessions import type_sessions
+from webtally.sources.sessions import SESSION_SCHEMA, read_sessions_csv, type_sessions
 from webtally.sources.tables import read_table
 from webtally.sources.workspace import run_folder, write_parquet
 
@@ -50,6 +51,20 @@ def sessions_imputed(spark: SparkSession, source_dir: str) -> DataFrame:
     return impute_zero_with_mean(cleaned_sessions(spark, source_dir))
 
 
+#: What missing text of merged exports becomes; other columns keep it missing.
+TEXT_DEFAULTS = {"channelGrouping": "(Other)", "country": "Unknown", "productVariant": "(not set)"}
+
+
+def merged_session_exports(spark: SparkSession, path: str | list[str], defaults: dict[str, str] = TEXT_DEFAULTS) -> DataFrame:
+    """All session columns of CSV exports whose files order their columns differently or lack some.
+
+    A column that a file lacks is NULL for its rows. Then missing text takes its column's default, if `defaults` has one.
+    """
+    merged = read_sessions_csv(spark, path)
+    columns = [F.col(c) if c in merged.columns else F.lit(None).cast(kind).alias(c) for c, kind in SESSION_SCHEMA]
+    return fill_text(merged.select(*columns), defaults)
+
+
 def session_missing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.session_missing_profile(raw_sessions(spark, source_dir))
 
@@ -147,6 +162,33 @@ def approx_time_on_site_quantiles(spark: SparkSession, source_dir: str) -> DataF
     return S.approx_time_on_site_quantiles(cleaned_sessions(spark, source_dir))
 
 
+def session_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per session, with its first channel, country and page and its totals."""
+    return visits.session_rollup(cleaned_sessions(spark, source_dir))
+
+
+def last_touch_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchases and revenue by the channel that last brought the visitor in; sessions are written once."""
+    sessions = write_parquet(session_rollup(spark, source_dir), run_folder(spark, "sessions"))
+    return visits.last_touch_revenue(sessions)
+
+
+def visitor_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visits.visitor_funnel(cleaned_sessions(spark, source_dir))
+
+
+def visitor_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visits.visitor_retention(cleaned_sessions(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.products_bought_together(cleaned_sessions(spark, source_dir))
+
+
+def spelling_replacements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spelling.spelling_replacements(cleaned_sessions(spark, source_dir))
+
+
 # An ad-hoc question in SQL over the cleaned table registered as `sessions`:
 # per channel, the share of the top country's revenue it brings.
 ADHOC_CHANNEL_SHARE_SQL = """

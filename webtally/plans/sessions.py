@@ -8,8 +8,9 @@ on each hit row and are summed each time, as the exported reports do.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from webtally.functions.fractions import fraction_order
 from webtally.functions.missing import is_missing
-from webtally.functions.money import EXACT, format_amount, net_revenue, refund_flag
+from webtally.functions.money import EXACT, as_doubles, exact_sum, format_amount, net_revenue, refund_flag
 from webtally.operators.cleaning import (
     COUNTRY_REPLACEMENTS,
     distinct_values,
@@ -18,6 +19,7 @@ from webtally.operators.cleaning import (
     replacement_counts,
 )
 from webtally.operators.ranking import global_position, top_k, top_k_per_group
+from webtally.sources.workspace import run_folder, write_parquet
 
 REVENUE = "totalTransactionRevenue"
 
@@ -30,32 +32,21 @@ def _asc(name: str) -> Column:
 # ---------------------------------------------------------------- revenue
 
 
-def _exact_sum(column: str) -> Column:
-    """Sum as a decimal, so that totals of any size are exact and do not depend on the order of rows."""
-    c = F.col(column)
-    return F.sum(F.when(c == 0.0, F.lit(0).cast(EXACT)).otherwise(c.cast(EXACT)))
-
-
-def _as_doubles(exact: DataFrame) -> DataFrame:
-    """Exact sums shown as doubles; rankings and flags are decided before."""
-    return exact.select(*[F.col(c).cast("double").alias(c) if kind.startswith("decimal") else c for c, kind in exact.dtypes])
-
-
 def _revenue(clean: DataFrame, *group: str) -> DataFrame:
-    return clean.groupBy(*group).agg(_exact_sum(REVENUE).alias("total_revenue"))
+    return clean.groupBy(*group).agg(exact_sum(REVENUE).alias("total_revenue"))
 
 
 def revenue_by_country(clean: DataFrame) -> DataFrame:
-    return _as_doubles(_revenue(clean, "country"))
+    return as_doubles(_revenue(clean, "country"))
 
 
 def revenue_by_channel_country(clean: DataFrame) -> DataFrame:
-    return _as_doubles(_revenue(clean, "channelGrouping", "country"))
+    return as_doubles(_revenue(clean, "channelGrouping", "country"))
 
 
 def top_country(clean: DataFrame) -> DataFrame:
     """The single highest-revenue country; ties to the smaller name, NULL last."""
-    return _as_doubles(top_k(_revenue(clean, "country"), [F.col("total_revenue").desc(), _asc("country")], 1))
+    return as_doubles(top_k(_revenue(clean, "country"), [F.col("total_revenue").desc(), _asc("country")], 1))
 
 
 def top_channels_in_top_country(clean: DataFrame, k: int = 5, keep_amount: bool = False) -> DataFrame:
@@ -82,12 +73,12 @@ def top_channels_per_country(clean: DataFrame, k: int = 5) -> DataFrame:
         _revenue(clean, "channelGrouping", "country"), ["country"],
         [F.col("total_revenue").desc(), _asc("channelGrouping")], k,
     )
-    return _as_doubles(ranked.select("country", F.col("rank").cast("int"), "channelGrouping", "total_revenue"))
+    return as_doubles(ranked.select("country", F.col("rank").cast("int"), "channelGrouping", "total_revenue"))
 
 
 def daily_channel_revenue(clean: DataFrame) -> DataFrame:
-    return _as_doubles(clean.groupBy("date", "channelGrouping").agg(
-        _exact_sum(REVENUE).alias("total_revenue"), F.count(F.lit(1)).alias("rows")
+    return as_doubles(clean.groupBy("date", "channelGrouping").agg(
+        exact_sum(REVENUE).alias("total_revenue"), F.count(F.lit(1)).alias("rows")
     ))
 
 
@@ -111,23 +102,25 @@ def _measure_parts() -> list[Column]:
     return parts
 
 
-def visitor_measures(clean: DataFrame, parts: list[Column] | None = None) -> DataFrame:
+def visitor_measures(clean: DataFrame) -> DataFrame:
     """Per visitor and measure: exact sum of non-zero values, their count, and the zero count.
 
     Aggregating before imputation keeps everything exact: the imputed mean is
     applied to these sums afterwards, and partial aggregation collapses a
-    visitor with a huge share of rows before the shuffle.
+    visitor with a huge share of rows before the shuffle. The result is written,
+    so that one scan of the export serves the visitors and the totals over them.
     """
-    return clean.groupBy("fullVisitorId").agg(*(parts or _measure_parts()))
+    sums = clean.groupBy("fullVisitorId").agg(*_measure_parts())
+    return write_parquet(sums, run_folder(clean.sparkSession, "visitor_measures"))
 
 
 class _Overall:
-    """One scalar subquery over all cleaned rows: the exact total S and count N
-    of each measure's non-zero values, as fields of one struct. It is a global
-    aggregate, partially aggregated in every scan task, so no rows shuffle."""
+    """One scalar subquery over the visitors' sums: the exact total S and count N
+    of each measure's non-zero values, as fields of one struct."""
 
-    def __init__(self, clean: DataFrame, parts: list[Column] | None = None):
-        self.value = clean.agg(F.struct(*(parts or _measure_parts())).alias("overall")).scalar()
+    def __init__(self, measures: DataFrame):
+        parts = [F.sum(f"{short}_{part}").alias(f"{short}_{part}") for short, _ in _MEASURES for part in ("sum", "n")]
+        self.value = measures.agg(F.struct(*parts).alias("overall")).scalar()
 
     def total(self, short: str) -> Column:
         return self.value[f"{short}_sum"]
@@ -136,18 +129,24 @@ class _Overall:
         return self.value[f"{short}_n"]
 
 
-def _imputed_average(overall: _Overall, short: str) -> Column:
-    """Mean of the visitor's imputed values, correctly rounded from exact parts.
+def _imputed_sum(overall: _Overall, short: str) -> Column:
+    """N times the sum of the visitor's imputed values, exact.
 
-    With S/N the column's non-zero mean, zeros count as S/N, so the mean is
-    (A*N + Z*S) / (N*(n+Z)) for visitor sum A, non-zero count n and zero
-    count Z. Equal means give equal doubles, so ties stay ties.
+    With S/N the column's non-zero mean, zeros count as S/N, so this is A*N + Z*S
+    for visitor sum A and zero count Z.
     """
-    total, count = overall.total(short), overall.count(short)
-    a, n, z = F.col(f"{short}_sum"), F.col(f"{short}_n"), F.col(f"{short}_zeros")
-    num = F.coalesce(a, F.lit(0).cast(EXACT)) * count.cast("decimal(20,0)") + z.cast("decimal(20,0)") * total
-    den = count.cast("decimal(19,0)") * (n + z).cast("decimal(19,0)")
-    return F.when((count > 0) & (n + z > 0), num.cast("double") / den.cast("double"))
+    a, z = F.col(f"{short}_sum"), F.col(f"{short}_zeros")
+    return (
+        F.coalesce(a, F.lit(0).cast(EXACT)) * overall.count(short).cast("decimal(20,0)")
+        + z.cast("decimal(20,0)") * overall.total(short)
+    )
+
+
+def _imputed_average(overall: _Overall, short: str) -> Column:
+    """Mean of the visitor's imputed values from exact parts, so that equal means give equal doubles."""
+    count, values = overall.count(short), F.col(f"{short}_n") + F.col(f"{short}_zeros")
+    den = count.cast("decimal(19,0)") * values.cast("decimal(19,0)")
+    return F.when((count > 0) & (values > 0), _imputed_sum(overall, short).cast("double") / den.cast("double"))
 
 
 def _with_averages(measures: DataFrame, overall: _Overall) -> DataFrame:
@@ -160,9 +159,8 @@ def _with_averages(measures: DataFrame, overall: _Overall) -> DataFrame:
 
 
 def visitor_averages(clean: DataFrame) -> DataFrame:
-    parts = _measure_parts()
-    averages = _with_averages(visitor_measures(clean, parts), _Overall(clean, parts))
-    return averages.select("fullVisitorId", "avg_time", "avg_views", "avg_quality")
+    measures = visitor_measures(clean)
+    return _with_averages(measures, _Overall(measures)).select("fullVisitorId", "avg_time", "avg_views", "avg_quality")
 
 
 def overall_session_averages(clean: DataFrame) -> DataFrame:
@@ -180,8 +178,8 @@ def lingering_visitor_rows(clean: DataFrame) -> DataFrame:
     with counts; a visitor without non-zero values in a measure fails it.
     Output rows are the visitor's imputed averages, in no particular order.
     """
-    parts = _measure_parts()
-    overall = _Overall(clean, parts)
+    measures = visitor_measures(clean)
+    overall = _Overall(measures)
     t_total, t_count = overall.total("time"), overall.count("time")
     v_total, v_count = overall.total("views"), overall.count("views")
     longer = (F.col("time_n") > 0) & (
@@ -190,7 +188,7 @@ def lingering_visitor_rows(clean: DataFrame) -> DataFrame:
     fewer = (F.col("views_n") > 0) & (
         F.col("views_sum") * v_count.cast("decimal(20,0)") < v_total * F.col("views_n").cast("decimal(20,0)")
     )
-    return _with_averages(visitor_measures(clean, parts).where(longer & fewer), overall).select(
+    return _with_averages(measures.where(longer & fewer), overall).select(
         "fullVisitorId", "avg_time", "avg_views", "avg_quality"
     )
 
@@ -206,11 +204,18 @@ def lingering_visitors(clean: DataFrame) -> DataFrame:
 
 
 def visitor_time_ranking(clean: DataFrame) -> DataFrame:
-    """Every visitor's position by average imputed time, longest first, gap-free."""
-    avgs = visitor_averages(clean).select("fullVisitorId", "avg_time")
-    return global_position(
-        avgs, [F.col("avg_time").desc_nulls_last(), _asc("fullVisitorId")]
-    ).select("fullVisitorId", "avg_time", "position")
+    """Every visitor's position by average imputed time, longest first, gap-free.
+
+    Averages are compared as fractions, so two that round to the same double keep their true order.
+    """
+    measures = visitor_measures(clean)
+    overall, average = _Overall(measures), F.col("avg_time")
+    exact = fraction_order(_imputed_sum(overall, "time"), F.col("time_n") + F.col("time_zeros"))
+    rows = measures.select("fullVisitorId", _imputed_average(overall, "time").alias("avg_time"), exact.alias("_exact"))
+    rows = rows.withColumn("_exact", F.when(average.isNotNull(), F.col("_exact")))
+    return global_position(rows, [F.col("_exact").desc_nulls_last(), _asc("fullVisitorId")]).select(
+        "fullVisitorId", "avg_time", "position"
+    )
 
 
 # ---------------------------------------------------------------- products
@@ -219,9 +224,9 @@ def visitor_time_ranking(clean: DataFrame) -> DataFrame:
 def product_sums(clean: DataFrame) -> DataFrame:
     """Exact revenue, quantity and refunds per named product."""
     return drop_unnamed_products(clean).groupBy("v2ProductName").agg(
-        _exact_sum("productRevenue").alias("total_revenue"),
-        _exact_sum("productQuantity").alias("total_qty"),
-        _exact_sum("productRefundAmount").alias("total_refund"),
+        exact_sum("productRevenue").alias("total_revenue"),
+        exact_sum("productQuantity").alias("total_qty"),
+        exact_sum("productRefundAmount").alias("total_refund"),
     )
 
 
@@ -231,12 +236,12 @@ def _with_net(sums: DataFrame) -> DataFrame:
 
 
 def product_totals(clean: DataFrame) -> DataFrame:
-    return _as_doubles(_with_net(product_sums(clean)))
+    return as_doubles(_with_net(product_sums(clean)))
 
 
 def top_products_of(sums: DataFrame, k: int = 10) -> DataFrame:
     """The k products of highest net revenue among `product_sums`; ties to the smaller name."""
-    return _as_doubles(top_k(_with_net(sums), [F.col("net_revenue").desc(), _asc("v2ProductName")], k))
+    return as_doubles(top_k(_with_net(sums), [F.col("net_revenue").desc(), _asc("v2ProductName")], k))
 
 
 def top_products_by_net_revenue(clean: DataFrame, k: int = 10) -> DataFrame:
@@ -244,9 +249,9 @@ def top_products_by_net_revenue(clean: DataFrame, k: int = 10) -> DataFrame:
 
 
 def product_category_refunds(clean: DataFrame) -> DataFrame:
-    return _as_doubles(_with_net(clean.groupBy("v2ProductCategory").agg(
-        _exact_sum("productRevenue").alias("total_revenue"),
-        _exact_sum("productRefundAmount").alias("total_refund"),
+    return as_doubles(_with_net(clean.groupBy("v2ProductCategory").agg(
+        exact_sum("productRevenue").alias("total_revenue"),
+        exact_sum("productRefundAmount").alias("total_refund"),
     )))
 
 
@@ -322,9 +327,9 @@ def currency_code_variants(clean: DataFrame) -> DataFrame:
     rows; product_revenue sums productRevenue over them.
     """
     counts = clean.groupBy("currencyCode").agg(
-        F.count(F.lit(1)).alias("rows"), _exact_sum("productRevenue").alias("product_revenue")
+        F.count(F.lit(1)).alias("rows"), exact_sum("productRevenue").alias("product_revenue")
     )
-    return _as_doubles(counts.select(
+    return as_doubles(counts.select(
         "currencyCode", F.upper(F.trim("currencyCode")).alias("normalized_code"), "rows", "product_revenue"
     ))
 

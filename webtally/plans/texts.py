@@ -33,9 +33,9 @@ def text_hash_classes(sentences: DataFrame) -> DataFrame:
 
 
 def text_class_counts(sentences: DataFrame) -> DataFrame:
-    """Per label (NULL included): distinct submissions and distinct exact texts."""
-    labelled = label_texts(distinct_submissions(sentences))
-    return labelled.groupBy("label").agg(
+    """Per label (NULL included): distinct submissions and distinct exact texts, told apart by their SHA-256."""
+    labelled = label_texts(sentences).select("sentence_id", "label", F.unhex(F.sha2("text", 256)).alias("digest"))
+    return distinct_submissions(labelled).groupBy("label").agg(
         F.count(F.lit(1)).alias("submissions"),
-        F.count_distinct("text").alias("distinct_texts"),
+        F.count_distinct("digest").alias("distinct_texts"),
     )

@@ -1,9 +1,13 @@
 """Session export schema, typing of raw text columns, and the CSV reader."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtally.functions.missing import null_if_missing, parse_double_strict
+from webtally.functions.missing import null_if_missing, parse_double_strict, sql_column
 
 # The 32 columns of the session export in their canonical order, with the type
 # each is read as. Identifiers stay text so leading zeros survive.
@@ -45,14 +49,24 @@ def type_sessions(raw: DataFrame) -> DataFrame:
     return raw.select(*typed, *others)
 
 
-def read_sessions_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Typed session table from headed CSV files, columns matched by header name.
+def _files_by_header(spark: SparkSession, path: str | list[str], options: dict[str, str]) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files under `path`, grouped by the column names of their own header."""
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:  # each header takes one small job that reads the file's first line
+        headers = pool.map(lambda file: tuple(spark.read.options(**options).csv(file).columns), files)
+        groups: dict[tuple[str, ...], list[str]] = {}
+        for file, header in zip(files, headers, strict=True):
+            groups.setdefault(header, []).append(file)
+    groups.pop((), None)  # files without any text
+    return groups
+
+
+def read_sessions_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
+    """Typed session table from headed CSV files (a file, folder, or list of them), matched by header name.
 
-    Quotes are escaped by doubling; values keep leading and trailing spaces.
-    With `multi_line` (the default) quoted values may hold newlines. The
-    header of the first file fixes the columns and every other file's header
-    is checked against it, so files whose column order differs fail instead
-    of mixing columns.
+    Files may order their columns differently or lack some: those with one header are read together, and
+    the groups are united by name, with NULL where a group lacks a column. Quotes are escaped by doubling;
+    values keep leading and trailing spaces. With `multi_line` (the default) quoted values may hold newlines.
     """
     options = {
         "header": "true",
@@ -64,6 +78,12 @@ def read_sessions_csv(spark: SparkSession, path: str, multi_line: bool = True) -
         "encoding": "UTF-8",
         "inferSchema": "false",
     }
-    header = spark.read.options(**options).csv(path).schema
-    raw = spark.read.options(**options).option("enforceSchema", "false").schema(header).csv(path)
-    return type_sessions(raw)
+    exports = []
+    for header, files in _files_by_header(spark, path, options).items():
+        schema = ", ".join(f"{sql_column(name)} string" for name in header)
+        raw = spark.read.options(**options).option("enforceSchema", "false").schema(schema).csv(files)
+        exports.append(type_sessions(raw))
+    if not exports:
+        raise ValueError(f"no CSV export with a header under {path}")
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), exports)
+    return merged.select(*[c for c in SESSION_COLUMNS if c in merged.columns], *[c for c in merged.columns if c not in SESSION_COLUMNS])
