@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.llm import (
-    bpe, exact_dedup, language_id, line_dedup, near_dedup, neighbours, packing, quality, token_sections, toxicity, vocabulary,
+    bpe, exact_dedup, language_id, line_dedup, near_dedup, neighbours, packing, quality, token_sections, token_store, toxicity,
+    vocabulary, whitening,
 )
 from webtally.llm.text_batches import held_out
 from webtally.sources.tables import read_table
+from webtally.sources.workspace import run_folder
 
 
 def _ranks() -> dict[bytes, int]:
@@ -77,3 +79,17 @@ def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = read_table(spark, source_dir, "embeddings")
     queries = rows.where("vec_id % 20 = 0").select(F.col("vec_id").cast("bigint").alias("id"))
     return neighbours.nearest_neighbours(rows, queries)
+
+
+def stored_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place and ids in the token shards, written first and then read back by key."""
+    shards = token_store.write_token_shards(read_table(spark, source_dir, "documents"), _ranks(), run_folder(spark, "token_shards"))
+    return token_store.read_documents(shards).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whitened coordinates of every embedding on the 16 components of largest variance."""
+    whitened = whitening.whiten(read_table(spark, source_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").cast("bigint"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from webtally.llm.bin_completion import Filling, pack_counts
 from webtally.llm.text_batches import id_and_text
-from webtally.llm.vocabulary import library_encoding
+from webtally.llm.vocabulary import TextEncoder
 from webtally.sources.workspace import run_folder, write_parquet
 
 #: Tokens per sequence.
@@ -33,14 +33,14 @@ def cut_documents(texts: DataFrame, ranks: dict[bytes, int], capacity: int = SEQ
     """
 
     def cut(batches):
-        encoding, part = library_encoding(ranks), TaskContext.get().partitionId()
+        encoder, part = TextEncoder(ranks), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 rows = []
                 block = batch.slice(at, 512)
                 for row, text in enumerate(block.column("text").to_pylist()):
-                    ids = np.append(encoding.encode_to_numpy(text or ""), END_OF_DOCUMENT).astype("<u4")
+                    ids = np.append(encoder.encode(text), END_OF_DOCUMENT).astype("<u4")
                     start, piece = 0, 0
                     while start < len(ids):
                         length = (len(ids) - start - 1) % capacity + 1

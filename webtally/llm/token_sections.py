@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from webtally.llm.text_batches import id_and_text
-from webtally.llm.vocabulary import library_encoding
+from webtally.llm.vocabulary import TextEncoder
 
 #: `first`: a token belongs to the section of its first byte; `most`: to the section with most of its
 #: bytes, the earlier one at a tie; `share`: to each section in proportion to its bytes.
@@ -56,7 +56,7 @@ def count_section_tokens(docs: DataFrame, ranks: dict[bytes, int], rule: str = "
     texts = id_and_text(docs, id_col, text_col)
 
     def count(batches):
-        encoding = library_encoding(ranks)
+        encoder = TextEncoder(ranks)
         lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             lengths[rank] = len(token)
@@ -66,7 +66,7 @@ def count_section_tokens(docs: DataFrame, ranks: dict[bytes, int], rule: str = "
                 for text in block.column("text").to_pylist():
                     data = (text or "").encode()
                     starts = np.asarray(sections(data), np.int64)
-                    ends = np.cumsum(lengths[encoding.encode_to_numpy(text or "")])
+                    ends = np.cumsum(lengths[encoder.encode(text)])
                     parts.append((np.arange(len(starts)), starts, np.diff(starts, append=len(data)), allocate(ends, starts, rule)))
                     rows.append(len(starts))
                 section, start, size, tokens = (np.concatenate(column) for column in zip(*parts, strict=True))
