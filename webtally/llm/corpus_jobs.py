@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.llm import (
-    bpe, exact_dedup, language_id, line_dedup, near_dedup, neighbours, packing, quality, token_sections, token_store, toxicity,
-    vocabulary, whitening,
+    bpe, collocations, exact_dedup, language_id, line_dedup, near_dedup, neighbours, packing, quality, token_sections, token_store,
+    toxicity, vocabulary, whitening,
 )
 from webtally.llm.text_batches import held_out
 from webtally.sources.tables import read_table
@@ -93,3 +93,8 @@ def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whitened coordinates of every embedding on the 16 components of largest variance."""
     whitened = whitening.whiten(read_table(spark, source_dir, "embeddings"))
     return whitened.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 best phrases of two to five words for each language."""
+    return collocations.collocations(read_table(spark, source_dir, "documents"))
