@@ -104,21 +104,27 @@ class Frequent:
 
 
 class Words(dict):
-    """Numbers of a language's frequent words, from 1; 0 for all others."""
+    """Numbers of a language's frequent words, from 1; 0 for others, of which the latest are held."""
 
     def __init__(self, lang: str, frequent: Frequent):
         super().__init__({_BREAK: 0})
         self.lang, self.frequent = np.uint64(word_hash(lang.encode())), frequent
         self.texts, self.hashes = [b""], [0]
 
-    def __missing__(self, word: bytes) -> int:
-        h = word_hash(word)
-        if not self.frequent.has(extend_hash(self.lang, np.array([h], np.uint64)))[0]:
-            return 0
-        number = self[word] = len(self.texts)
-        self.texts.append(word)
-        self.hashes.append(h)
-        return number
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        if len(self) > len(self.texts) + LIMIT:
+            self.clear()
+            self.update({text: number for number, text in enumerate(self.texts) if number})
+            self[_BREAK] = 0
+        new = list(set(words).difference(self))
+        hashes = np.fromiter(map(word_hash, new), np.uint64, len(new))
+        frequent = self.frequent.has(extend_hash(self.lang, hashes))
+        self.update(dict.fromkeys(new, 0))
+        for at in np.flatnonzero(frequent):
+            self[new[at]] = len(self.texts)
+            self.texts.append(new[at])
+            self.hashes.append(int(hashes[at]))
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
 def _phrase_counter(length: int, words: Frequent, shorter: Frequent):
@@ -131,8 +137,9 @@ def _phrase_counter(length: int, words: Frequent, shorter: Frequent):
             if lang not in known:
                 known[lang], tries[lang] = Words(lang, words), PhraseTrie()
             vocabulary = known[lang]
-            numbers = np.fromiter(map(vocabulary.__getitem__, texts), np.int64, len(texts))
-            starts = np.flatnonzero(np.all([numbers[n : len(numbers) - length + 1 + n] > 0 for n in range(length)], axis=0)) if len(numbers) >= length else numbers[:0]
+            numbers = vocabulary.numbers(texts)
+            places = max(0, len(numbers) - length + 1)
+            starts = np.flatnonzero(np.all([numbers[n : n + places] > 0 for n in range(length)], axis=0))
             if length > 2:
                 hashes = np.array(vocabulary.hashes, np.uint64)[numbers]
                 for skipped in (0, 1):
@@ -141,16 +148,24 @@ def _phrase_counter(length: int, words: Frequent, shorter: Frequent):
                         phrase = extend_hash(phrase, hashes[starts + skipped + n])
                     starts = starts[shorter.has(phrase)]
             found = Counter(zip(*[numbers[starts + n].tolist() for n in range(length)], strict=True))
-            for run in tries[lang].add(found.items()):
-                yield spelled(lang, vocabulary, run)
+            yield from spelled(lang, vocabulary, tries[lang].add(found.items()))
             while sum(trie.size for trie in tries.values()) > LIMIT:  # many languages in one task
                 largest = max(tries, key=lambda name: tries[name].size)
-                yield from (spelled(largest, known[largest], run) for run in tries[largest].spill())
+                yield from spelled(largest, known[largest], tries[largest].spill())
         for lang, trie in tries.items():
-            yield from (spelled(lang, known[lang], run) for run in trie.spill())
-
-    def spelled(lang, vocabulary, run):
-        return _run(lang, [b" ".join([vocabulary.texts[n] for n in phrase]) for phrase, _ in run], [n for _, n in run])
+            yield from spelled(lang, known[lang], trie.spill())
+
+    def spelled(lang, vocabulary, runs):
+        """Sorted runs with their words instead of numbers, many runs in one batch."""
+        texts, phrases, counts = vocabulary.texts, [], []
+        for run in runs:
+            phrases += [b" ".join([texts[n] for n in phrase]) for phrase, _ in run]
+            counts += [n for _, n in run]
+            if len(counts) > 50_000:
+                yield _run(lang, phrases, counts)
+                phrases, counts = [], []
+        if counts:
+            yield _run(lang, phrases, counts)
 
     return count
 
