@@ -172,7 +172,7 @@ def _phrase_counter(length: int, words: Frequent, shorter: Frequent):
 
 def _merge(runs: DataFrame) -> DataFrame:
     """Phrases with the sum of their counts over all runs; those with the same first two words meet in one partition."""
-    keyed = runs.withColumn("beginning", F.substring_index("phrase", " ", 2)).repartition("lang", "beginning")
+    keyed = runs.withColumn("beginning", F.hash(F.substring_index("phrase", " ", 2))).repartition("lang", "beginning")
     return keyed.groupBy("lang", "beginning", "phrase").agg(F.sum("n").alias("n")).drop("beginning")
 
 

@@ -8,7 +8,7 @@ deeper trie and rare ones stay together. When the whole trie is too large, its l
 from collections.abc import Iterable, Iterator
 
 #: Entries from which a container bursts, and entries of the whole trie from which subtrees are spilled.
-BURST, LIMIT = 4096, 400_000
+BURST, LIMIT = 4096, 800_000
 
 Phrase = tuple[int, ...]
 
@@ -58,15 +58,19 @@ class PhraseTrie:
 
     def add(self, counts: Iterable[tuple[Phrase, int]]) -> Iterator[list[tuple[Phrase, int]]]:
         """Count phrases; yields the sorted runs that have to leave the trie meanwhile."""
+        subtrees, sizes = self.subtrees, self.sizes
         for phrase, count in counts:
-            first = phrase[0]
-            if first not in self.subtrees:
-                self.subtrees[first], self.sizes[first] = Container(), 0
-            new = self.subtrees[first].add(phrase[1:], count)
-            self.sizes[first] += new
-            self.size += new
-            if self.size >= self.limit:
-                yield from self.spill(self.limit // 2)
+            first, rest = phrase[0], phrase[1:]
+            subtree = subtrees.get(first)
+            if subtree is None:
+                subtree, sizes[first] = subtrees.setdefault(first, Container()), 0
+            if rest in subtree.counts:
+                subtree.counts[rest] += count
+            elif subtree.add(rest, count):
+                sizes[first] += 1
+                self.size += 1
+                if self.size >= self.limit:
+                    yield from self.spill(self.limit // 2)
 
     def spill(self, keep: int = 0) -> Iterator[list[tuple[Phrase, int]]]:
         """Take out whole subtrees as sorted runs, the largest first, until at most `keep` entries are left."""
