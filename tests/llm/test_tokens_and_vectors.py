@@ -102,9 +102,9 @@ def test_packing_searches_on_after_a_long_first_descent():
 
 def test_neighbours_reach_the_true_ones(spark):
     rng = np.random.default_rng(4)
-    matrix = rng.normal(size=(400, 8))
+    matrix = rng.normal(size=(400, 8))  # many times a run of the first lists
     matrix[100:160] = matrix[100]  # equal vectors: ties go to the smaller id
-    odd = [(900, None), (901, []), (902, [0.0] * 8), (903, [float("nan")] * 8), (904, [None] * 8)]
+    odd = [(20, matrix[20].tolist()), (100, matrix[100].tolist()), (120, None), (900, None), (901, []), (902, [0.0] * 8), (903, [float("nan")] * 8), (904, [None] * 8)]
     rows = spark.createDataFrame([*((i, v) for i, v in enumerate(matrix.tolist())), *odd], "vec_id long, embedding array<double>").selectExpr("*", "1 AS id", "2 AS score")
     found = neighbours.nearest_neighbours(rows, rows.where("vec_id % 20 = 0").selectExpr("vec_id AS id")).collect()
     hits = 0
@@ -115,5 +115,6 @@ def test_neighbours_reach_the_true_ones(spark):
         assert [r.rank for r in own] == list(range(1, 21))
         assert np.allclose([r.score for r in own], scores[[r.vec_id for r in own]])
         hits += len({r.vec_id for r in own} & set(np.lexsort((np.arange(400), -scores))[:20].tolist()))
+    assert {r.vec_id for r in found if r.query_id == 100} == set(range(101, 121))
     assert hits / 400 >= 0.9 and {r.query_id for r in found} == set(range(0, 400, 20))
     assert neighbours.nearest_neighbours(rows.limit(0), rows.selectExpr("vec_id AS id")).count() == 0

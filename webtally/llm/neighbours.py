@@ -3,20 +3,24 @@
 Each vector keeps a short list of its nearest vectors known so far. A round joins every list with the
 vectors it names and compares the members of a list with each other, since a neighbour's neighbours are
 often neighbours. Queries then search the graph greedily, moving on from the nearest vectors found.
-First lists come from sorting the vectors along random directions and comparing short runs.
+First lists come from sorting the vectors along random directions and comparing short runs. Equal vectors
+are one entry of the graph and come apart only in the result.
 """
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webtally.operators.ranking import top_k_per_group
 from webtally.sources.workspace import run_folder, write_parquet
 
-#: Length of the lists in the graph, random directions sorted by, vectors in a run, and rounds at most.
-NEIGHBOURS, DIRECTIONS, RUN, ROUNDS = 24, 8, 8192, 3
+#: Length of the lists in the graph, random directions sorted by, vectors in a run, and vectors that a task sorts.
+NEIGHBOURS, DIRECTIONS, RUN, TASK = 32, 8, 64, 16384
 #: Members that each member of a list is told of, vectors that a query holds on to, and those it moves on from.
-TOLD, BEAM, REACH = 10, 64, 24
+TOLD, BEAM, REACH = 12, 128, 64
 
 _LISTS = "id bigint, ids array<bigint>, scores array<float>"
 
@@ -44,10 +48,10 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(vectors.to_pylist()), np.float32).reshape(len(vectors), -1)
 
 
-def packed_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """`id` and `vec` (float32 bytes) of the usable vectors: no null, zero or non-finite ones.
+def exact_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """`id` and `exact` (float64 bytes) of the usable vectors: no null, zero or non-finite ones.
 
-    All vectors must have one length.
+    All vectors must have one length. Of different vectors with one id, the one with the smallest bytes counts.
     """
 
     def pack(batches):
@@ -55,14 +59,24 @@ def packed_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
             kept, packed = [], []
             for row, vector in enumerate(batch.column("v").to_pylist()):
                 if vector and None not in vector:
-                    values = np.array(vector, np.float64)
+                    values = np.array(vector, np.float64) + 0.0  # no negative zeros
                     if np.isfinite(values).all() and values.any():
                         kept.append(row)
-                        packed.append(values.astype(np.float32).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(kept, pa.int64())), pa.array(packed, pa.binary())], names=["id", "vec"])
+                        packed.append(values.tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(kept, pa.int64())), pa.array(packed, pa.binary())], names=["id", "exact"])
 
     named = rows.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), F.col(f"`{vector_col}`").alias("v"))
-    return named.where("id IS NOT NULL").mapInArrow(pack, "id bigint, vec binary")
+    return named.where("id IS NOT NULL").mapInArrow(pack, "id bigint, exact binary").groupBy("id").agg(F.min("exact").alias("exact"))
+
+
+def distinct_vectors(exact: DataFrame) -> DataFrame:
+    """Each different vector once, under its smallest id, with `vec`, its float32 bytes."""
+
+    @F.arrow_udf("binary")
+    def shorten(values: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(v, np.float64).astype(np.float32).tobytes() for v in values.to_pylist()], pa.binary())
+
+    return exact.groupBy("exact").agg(F.min("id").alias("id")).select("id", "exact", shorten("exact").alias("vec"))
 
 
 def _merge(lists: DataFrame, k: int) -> DataFrame:
@@ -71,8 +85,7 @@ def _merge(lists: DataFrame, k: int) -> DataFrame:
     def merge(batches):
         for batch in batches:
             if batch.num_rows:
-                count = np.array([len(x) for x in batch.column("ids").to_pylist()])
-                owner = np.repeat(batch.column("id").to_numpy(), count)
+                owner = np.repeat(batch.column("id").to_numpy(), batch.column("ids").value_lengths().to_numpy())
                 yield _nearest(owner, batch.column("ids").flatten().to_numpy(), batch.column("scores").flatten().to_numpy(), k)
 
     gathered = lists.groupBy("id").agg(F.flatten(F.collect_list("ids")).alias("ids"), F.flatten(F.collect_list("scores")).alias("scores"))
@@ -99,17 +112,13 @@ def first_lists(vectors: DataFrame, tasks: int, direction: int, k: int) -> DataF
                 near[at : at + 256] = np.take_along_axis(scores, best[at : at + 256], axis=1)
             return _nearest(np.repeat(ids, n), ids[best].ravel(), near.ravel(), k)
 
-        held, size = [], 0
+        before = None
         for batch in batches:
             for at in range(0, batch.num_rows, RUN // 2):
                 part = batch.slice(at, RUN // 2)
-                held.append((part.column("id").to_numpy(), _matrix(part.column("vec"))))
-                size += part.num_rows
-                if size >= RUN:
-                    yield lists(held)
-                    held, size = held[-1:], len(held[-1][0])  # runs overlap by their last part
-        if size:
-            yield lists(held)
+                now = part.column("id").to_numpy(), _matrix(part.column("vec"))
+                yield lists([now] if before is None else [before, now])  # each part is compared with the one before
+                before = now
 
     placed = vectors.withColumn("place", along("vec"))
     # Equal vectors are spread by their ids.
@@ -178,21 +187,20 @@ def improve(graph: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     return _merge(graph.union(gathered.mapInArrow(compare, _LISTS)), k)
 
 
-def build_graph(vectors: DataFrame, folder: str, k: int = NEIGHBOURS, rounds: int = ROUNDS) -> DataFrame:
+def build_graph(vectors: DataFrame, folder: str, k: int = NEIGHBOURS) -> DataFrame:
     """Nearest neighbours of every vector; rounds go on until under 1 % of the lists' entries change."""
-    tasks = 1 + vectors.count() // (2 * RUN)  # each with a few runs
+    tasks = 1 + vectors.count() // TASK
     lists = first_lists(vectors, tasks, 0, k)
     for direction in range(1, DIRECTIONS):
         lists = lists.union(first_lists(vectors, tasks, direction, k))
     graph = write_parquet(_merge(lists, k), f"{folder}/graph-0")
-    for number in range(1, rounds + 1):
+    for number in count(1):
         better = write_parquet(improve(graph, vectors, k), f"{folder}/graph-{number}")
         new = F.size(F.array_except("ids", "old"))
         changed, total = better.join(graph.select("id", F.col("ids").alias("old")), "id").agg(F.sum(new), F.sum(F.size("ids"))).first()
         graph = better
         if not total or changed < 0.01 * total:
-            break
-    return graph
+            return graph
 
 
 def search(queries: DataFrame, graph: DataFrame, vectors: DataFrame, folder: str, beam: int = BEAM) -> DataFrame:
@@ -234,26 +242,31 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, id_col:
     """The k nearest other vectors found for each row of `rows` whose id is in `queries` (column `id`).
 
     Returns query_id, rank (from 1), vec_id and score, the inner product in double precision; ties go to
-    the smaller id. Vectors that are null, zero, or hold null or non-finite values take no part. Ids
-    name vectors and must not repeat. Other columns of `rows` are ignored.
+    the smaller id. Vectors that are null, zero, or hold null or non-finite values take no part. A repeated
+    id counts once; if its vectors differ, the one with the smallest bytes does. Other columns of `rows` are ignored.
     """
     folder = run_folder(rows.sparkSession, "neighbours")
-    vectors = write_parquet(packed_vectors(rows, id_col, vector_col), f"{folder}/vectors")
-    graph = build_graph(vectors, folder)
-    found = search(queries, graph, vectors, folder)
-    exact = rows.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), F.col(f"`{vector_col}`").cast("array<double>").alias("v"))
-    pairs = found.select(F.col("id").alias("query_id"), F.explode("ids").alias("vec_id"))
+    exact = write_parquet(exact_vectors(rows, id_col, vector_col), f"{folder}/exact")
+    entries = write_parquet(distinct_vectors(exact), f"{folder}/entries")
+    vectors = entries.select("id", "vec")
+    asked = exact.join(queries.select("id").distinct(), "id", "left_semi").withColumnRenamed("id", "query_id")
+    asked = write_parquet(asked.join(entries.select("exact", "id"), "exact").select("query_id", "id"), f"{folder}/queries")
+    wanted = asked.select("id").distinct()
+    found = search(wanted, build_graph(vectors, folder), vectors, folder)
+    pairs = found.select("id", F.explode("ids").alias("other")).union(wanted.select("id", F.col("id").alias("other")))
 
     @F.arrow_udf("double")
     def inner(a: pa.Array, b: pa.Array) -> pa.Array:
-        x, y = (v.flatten().to_numpy().reshape(len(v), -1) for v in (a, b))
+        x, y = (np.frombuffer(b"".join(v.to_pylist()), np.float64).reshape(len(v), -1) for v in (a, b))
         return pa.array(np.einsum("ij,ij->i", x, y))
 
-    scored = (
-        pairs.join(exact.toDF("vec_id", "y"), "vec_id").join(exact.toDF("query_id", "x"), "query_id")
-        .select("query_id", "vec_id", inner("x", "y").alias("score"))
-    )
-    # A query has at most `BEAM` rows here.
-    ranked = scored.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id"))).alias("all"))
-    best = ranked.select("query_id", F.posexplode(F.slice("all", 1, k)).alias("at", "one"))
-    return best.select("query_id", (F.col("at") + 1).alias("rank"), "one.vec_id", (-F.col("one.s")).alias("score"))
+    known = entries.select("id", "exact")
+    scored = pairs.join(known.toDF("other", "y"), "other").join(known.toDF("id", "x"), "id").select("id", "other", inner("x", "y").alias("score"))
+    # Of equal vectors, a query needs the k smallest ids and perhaps its own.
+    copies = top_k_per_group(exact, ["exact"], [F.asc("id")], k + 1).select(F.col("id").alias("vec_id"), "exact")
+    copies = copies.join(known.toDF("other", "exact"), "exact").select("other", "vec_id")
+    one = F.struct((-F.col("score")).alias("s"), "vec_id")
+    best = scored.join(copies, "other").groupBy("id").agg(F.slice(F.sort_array(F.collect_list(one)), 1, k + 1).alias("best"))
+    others = asked.join(best, "id").select("query_id", F.filter("best", lambda near: near["vec_id"] != F.col("query_id")).alias("best"))
+    ranked = others.select("query_id", F.posexplode(F.slice("best", 1, k)).alias("at", "one"))
+    return ranked.select("query_id", (F.col("at") + 1).alias("rank"), "one.vec_id", (-F.col("one.s")).alias("score"))
