@@ -20,7 +20,7 @@ from webtally.sources.workspace import run_folder, write_parquet
 #: Length of the lists in the graph, random directions sorted by, vectors in a run, and vectors that a task sorts.
 NEIGHBOURS, DIRECTIONS, RUN, TASK = 32, 8, 64, 16384
 #: Members that each member of a list is told of, vectors that a query holds on to, and those it moves on from.
-TOLD, BEAM, REACH = 12, 128, 64
+TOLD, BEAM, REACH = 12, 192, 160
 
 _LISTS = "id bigint, ids array<bigint>, scores array<float>"
 
@@ -231,10 +231,11 @@ def search(queries: DataFrame, graph: DataFrame, vectors: DataFrame, folder: str
             return held
         seen = fresh if seen is None else seen.union(fresh)
         near = fresh.join(graph.select(F.col("id").alias("node"), "ids"), "node").select("id", F.explode("ids").alias("other"))
+        # Vectors that a query holds on to are not fetched again, but its own is needed.
         known = held.select("id", F.explode(F.array_append("ids", F.col("id"))).alias("other"))
-        held = write_parquet(
-            _with_vectors(near.union(known).distinct(), vectors).mapInArrow(compare, _LISTS), f"{folder}/held-{step}"
-        )
+        new = near.distinct().join(known, ["id", "other"], "left_anti").union(fresh.select("id", F.col("id").alias("other")).distinct())
+        scored = _with_vectors(new, vectors).mapInArrow(compare, _LISTS)
+        held = write_parquet(_merge(held.union(scored), beam), f"{folder}/held-{step}")
         step += 1
 
 
