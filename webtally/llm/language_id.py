@@ -5,7 +5,6 @@ max-pooled, and a softmax gives each window's language. A text's language is the
 highest probability averaged over all its windows. The network is trained on texts of known language.
 """
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +24,6 @@ WINDOWS_PER_TEXT = 6
 #: Given where a text is null or has no letters.
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 @dataclass
 class LanguageModel:
@@ -129,7 +126,7 @@ def language_of(model: LanguageModel, text: Column) -> Column:
             starts = np.flatnonzero(np.diff(owner, prepend=-1))
             share = np.add.reduceat(model.probabilities(windows), starts, axis=0)
             share /= np.diff(starts, append=len(owner))[:, None]
-            lettered = np.array([bool(t) and _LETTER.search(t) is not None for t in part.to_pylist()])
+            lettered = np.array([any(map(str.isalpha, t or "")) for t in part.to_pylist()])
             found.append(pa.StructArray.from_arrays(
                 [pa.array(np.where(lettered, names[share.argmax(axis=1)], UNDETERMINED), pa.string()),
                  pa.array(np.where(lettered, np.minimum(share.max(axis=1), 1), 0).astype(np.float64))],

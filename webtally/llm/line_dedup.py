@@ -19,7 +19,7 @@ def _lines(text: Column) -> Column:
 def _key(line: Column) -> Column:
     """128-bit hash of a line without white space at its ends and without ASCII case; null for a blank line."""
     plain = F.btrim(line, F.lit(_SPACE))
-    return F.when(F.length(plain) > 0, F.struct(F.xxhash64(plain).alias("a"), F.xxhash64(plain, F.lit(1)).alias("b")))
+    return F.when(F.length(plain) > 0, F.struct(F.xxhash64(plain).alias("a"), F.xxhash64(F.lit(1), plain).alias("b")))
 
 
 def drop_shared_lines(docs: DataFrame, shared_by: int = SHARED_BY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
