@@ -129,3 +129,31 @@ def test_batch_outcomes(spark, scale):
         planned, ok, skipped, n = agg.get(k, (0, 0, 0, 0))
         agg[k] = (planned + 1, ok + (outcome == "links"), skipped + (outcome != "links"), n + links)
     assert_same_rows(J.crawl_batch_outcomes(spark, source), [(*k, *v) for k, v in agg.items()])
+
+
+def test_level_trend(spark, scale):
+    source, crawl = scale
+    levels = {}
+    prior = [(r["base_url"], r["level"], r["title"]) for r in B.load(source, "prior_catalog")]
+    for run, rows in enumerate((prior, crawl.catalog)):
+        for base, level, title, *_ in rows:
+            counts = levels.setdefault((base, level), [0, 0, 0, 0])
+            counts[run] += 1
+            counts[2 + run] += title == "N/A"
+    expected = [(*k, a, b, 100 * x / max(a, 1), 100 * y / max(b, 1)) for k, (a, b, x, y) in levels.items()]
+    assert_same_rows(J.catalog_level_trend(spark, source), expected)
+
+
+def test_refetch_queue(spark, scale):
+    source, crawl = scale
+    fetched = {}
+    for r in B.load(source, "responses"):
+        fetched.setdefault(r["url"], set()).add(r["fetched_at"])
+    outcomes = {r.url: r.outcome for r in J.response_outcomes(spark, source).collect()}
+    urls = {(r.base_url, r.level, r.page): r.url for r in J.crawl_frontier(spark, source).collect()}
+    links = {r.link for r in J.listing_page_links(spark, source).collect()}
+    queue = {ln: ("detail", outcomes.get(ln, "fetch_error")) for ln in links if outcomes.get(ln) != "ok"}
+    queue |= {urls[b, level, page]: ("listing", reason) for b, level, page, reason in crawl.skips}
+    got = {r.url: r for r in J.refetch_queue(spark, source).collect()}
+    assert {u: (r.kind, r.reason, r.attempts) for u, r in got.items()} == {u: (*v, len(fetched.get(u, ()))) for u, v in queue.items()}
+    assert all((r.last_fetched_at is None) == (r.attempts == 0) for r in got.values())

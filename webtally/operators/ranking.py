@@ -42,3 +42,30 @@ def global_position(df: DataFrame, order: Sequence[Column], position_col: str =
         .withColumn(position_col, F.col("_offset") + number + 1)
         .drop("_range", "_id", "_offset")
     )
+
+
+def quantile_scores(df: DataFrame, columns: Sequence[str], groups: int) -> dict[str, Column]:
+    """Per column, an expression that scores its values from 1 (lowest) to `groups`.
+
+    The score is 1 plus the whole part of groups x lower / n, with n rows of which `lower` have a strictly
+    lower value; NULL is the lowest value. Equal values get equal scores. Distinct values are counted and
+    range-partitioned, so no task sees them all. Only the lowest value of each score reaches the Spark driver.
+    `df` is read several times and should be a written table.
+    """
+    n, scores = df.count(), {}
+    for column in columns:
+        counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        ranges = counts.repartitionByRange(F.col("value").asc_nulls_first()).withColumn("range", F.spark_partition_id())
+        written = write_parquet(ranges, run_folder(df.sparkSession, "value_counts"))
+        sizes = written.groupBy("range").agg(F.sum("n").alias("size"))
+        # One row per range.
+        before = sizes.select("range", (F.sum("size").over(Window.orderBy("range")) - F.col("size")).alias("before"))
+        within = F.sum("n").over(Window.partitionBy("range").orderBy(F.col("value").asc_nulls_first())) - F.col("n")
+        lower = written.withColumn("within", within).join(F.broadcast(before), "range")
+        score = F.floor(groups * (F.col("before") + F.col("within")) / n).cast("int") + 1
+        bounds = lower.groupBy(score.alias("score")).agg(F.min("value").alias("value")).where("score > 1").collect()
+        expression = F.lit(1)
+        for bound in sorted(bounds, key=lambda b: b["score"]):
+            expression = F.when(F.col(column) >= F.lit(bound["value"]), bound["score"]).otherwise(expression)
+        scores[column] = expression
+    return scores

@@ -404,3 +404,39 @@ def batch_outcomes(outcomes: DataFrame, batch_size: int = 10) -> DataFrame:
         F.count_if(F.col("outcome") != LINKS).alias("skipped_pages"),
         F.sum("links").cast("long").alias("links"),
     )
+
+
+def level_trend(prior: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rows and percentage of untitled rows per site and level in two catalogs; 0 where a catalog has no rows."""
+    rows = prior.select("base_url", "level", "title", F.lit(True).alias("old")).union(
+        catalog.select("base_url", "level", "title", F.lit(False))
+    )
+    old, untitled = F.col("old"), F.coalesce(F.col("title") == UNTITLED, F.lit(False))
+    counts = rows.groupBy("base_url", "level").agg(
+        F.count_if(old).alias("prior_records"), F.count_if(~old).alias("current_records"),
+        F.count_if(old & untitled).alias("prior_na"), F.count_if(~old & untitled).alias("current_na"),
+    )
+    return counts.select(
+        "base_url", "level", "prior_records", "current_records",
+        *[percentage(F.col(f"{run}_na"), F.col(f"{run}_records")).alias(f"{run}_na_percent") for run in ("prior", "current")],
+    )
+
+
+def refetch_queue(run: CrawlRun, responses: DataFrame) -> DataFrame:
+    """Each url to fetch again, once: skipped listing pages and linked detail pages without a usable latest fetch.
+
+    reason is why the page is lacking; attempts counts its fetches so far. A page that is both kinds counts
+    as a listing page.
+    """
+    listings = run.skips.join(run.frontier, ["base_url", "level", "page"]).select("url", F.lit("listing").alias("kind"), "reason")
+    outcomes = response_outcomes(responses).select("url", "outcome")
+    details = run.links.select(F.col("link").alias("url")).distinct().join(outcomes, "url", "left").select(
+        "url", F.lit("detail").alias("kind"), F.coalesce("outcome", F.lit(FETCH_ERROR)).alias("reason")
+    ).where(F.col("reason") != OK)
+    lacking = listings.union(details).groupBy("url").agg(F.max(F.struct("kind", "reason")).alias("page"))
+    fetches = responses.select("url", "fetched_at").distinct().groupBy("url").agg(
+        F.count("fetched_at").alias("attempts"), F.max("fetched_at").alias("last_fetched_at")
+    )
+    return lacking.join(fetches, "url", "left").select(
+        "url", "page.kind", "page.reason", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_fetched_at"
+    )

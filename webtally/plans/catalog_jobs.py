@@ -212,3 +212,13 @@ def catalog_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 def crawl_batch_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site, level and batch of ten listing pages: planned, productive and skipped pages."""
     return C.batch_outcomes(_listings(spark, source_dir).outcomes)
+
+
+def catalog_level_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog size and share of untitled entries per level, in the earlier run and in the fresh build."""
+    return C.level_trend(_prior(spark, source_dir), _catalog(spark, source_dir))
+
+
+def refetch_queue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing and detail pages that the crawl still lacks; detail pages are not parsed for it."""
+    return C.refetch_queue(_listings(spark, source_dir), _responses(spark, source_dir))

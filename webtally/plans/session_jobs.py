@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from webtally.operators.batches import union_batches
 from webtally.operators.cleaning import clean_sessions, clean_sessions_literal, fill_text, impute_zero_with_mean, slice_columns
-from webtally.plans import baskets, spelling, visits
+from webtally.plans import baskets, purchases, spelling, visits
 from webtally.plans import sessions as S
 from webtally.sources.sessions import SESSION_SCHEMA, read_sessions_csv, type_sessions
 from webtally.sources.tables import read_table
@@ -189,6 +189,36 @@ def spelling_replacements(spark: SparkSession, source_dir: str) -> DataFrame:
     return spelling.spelling_replacements(cleaned_sessions(spark, source_dir))
 
 
+#: First and last day of the export's main period.
+MAIN_PERIOD = ("20250101", "20251231")
+
+
+def late_session_share(spark: SparkSession, source_dir: str, period: tuple[str, str] = MAIN_PERIOD) -> DataFrame:
+    """Sessions on each date outside the main period, as a share of all sessions."""
+    return visits.late_session_share(typed_sessions(spark, source_dir), *period)
+
+
+def page_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visits.page_flow(cleaned_sessions(spark, source_dir))
+
+
+def revenue_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return purchases.revenue_by_currency(cleaned_sessions(spark, source_dir))
+
+
+def order_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return purchases.order_reconciliation(typed_sessions(spark, source_dir))
+
+
+def visitor_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return purchases.visitor_value_scores(session_rollup(spark, source_dir))
+
+
+def search_term_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean = cleaned_sessions(spark, source_dir)
+    return purchases.search_term_results(clean, visits.session_rollup(clean))
+
+
 # An ad-hoc question in SQL over the cleaned table registered as `sessions`:
 # per channel, the share of the top country's revenue it brings.
 ADHOC_CHANNEL_SHARE_SQL = """

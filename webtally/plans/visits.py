@@ -17,7 +17,7 @@ DIRECT = "Direct"
 FUNNEL_STEPS = ("2", "3", "5", "6")
 
 
-def _with_keys(clean: DataFrame) -> DataFrame:
+def with_keys(clean: DataFrame) -> DataFrame:
     return clean.where(F.col(VISITOR).isNotNull() & F.col(VISIT).isNotNull())
 
 
@@ -27,7 +27,7 @@ def _first_by_time(column: str) -> Column:
     return F.min(F.when(F.col(column).isNotNull(), row))["value"]
 
 
-def _row_digest(columns: list[str]) -> list[Column]:
+def row_digest(columns: list[str]) -> list[Column]:
     """128 bits over a row's values and over which of them are missing."""
     missing = [F.isnull(c) for c in columns]
     return [F.xxhash64(F.lit(seed), *columns, *missing).alias(f"_digest{seed}") for seed in (0, 1)]
@@ -46,7 +46,7 @@ def session_rollup(clean: DataFrame) -> DataFrame:
         VISITOR, VISIT, "date", "time", "channelGrouping", "country", "pagePathLevel1", "totalTransactionRevenue",
         "timeOnSite", "pageviews", "productRevenue", "productRefundAmount",
     ]
-    hits = _with_keys(clean).select(*used, *_row_digest(clean.columns)).distinct()
+    hits = with_keys(clean).select(*used, *row_digest(clean.columns)).distinct()
     return as_doubles(hits.groupBy(VISITOR, VISIT).agg(
         F.min("date").alias("date"),
         _first_by_time("channelGrouping").alias("channelGrouping"),
@@ -119,7 +119,7 @@ def visitor_funnel(clean: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) -> D
     The steps may lie in different sessions. Each visitor counts once, under the channel of the first session.
     Hits without time are no steps.
     """
-    rows = _with_keys(clean)
+    rows = with_keys(clean)
     step = F.array_position(F.array(*[F.lit(s) for s in steps]), F.col("eCommerceAction_type")).cast("int")
     events = rows.where(F.col("time").isNotNull()).select(
         VISITOR, (F.col(VISIT) * 1000 + F.col("time")).alias("moment"), step.alias("step")
@@ -134,13 +134,19 @@ def visitor_funnel(clean: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) -> D
     )
 
 
+def calendar_day(column: str) -> Column:
+    """The day that a text names as YYYYMMDD; NULL for any other text."""
+    c = F.col(column)
+    return F.when(c.rlike("^[0-9]{8}$"), F.regexp_replace(c, "^(.{4})(..)(..)$", "$1-$2-$3")).try_cast("date")
+
+
 def visitor_retention(clean: DataFrame) -> DataFrame:
     """New visitors of each month, and how many of them come back so many months later.
 
     Rows without a visitor or without a calendar date written YYYYMMDD are left out. A visitor's months are
     collected as a set, which the calendar bounds. cohort_visitors is the number of visitors new in cohort_month.
     """
-    day = F.when(F.col("date").rlike("^[0-9]{8}$"), F.regexp_replace("date", "^(.{4})(..)(..)$", "$1-$2-$3")).try_cast("date")
+    day = calendar_day("date")
     month = (F.year(day) * 12 + F.month(day) - 1).alias("month")
     visitors = clean.where(F.col(VISITOR).isNotNull()).select(VISITOR, month).where("month IS NOT NULL").groupBy(VISITOR).agg(
         F.min("month").alias("first"), F.collect_set("month").alias("months")
@@ -152,3 +158,43 @@ def visitor_retention(clean: DataFrame) -> DataFrame:
     return back.select(
         cohort.alias("cohort_month"), (F.col("month") - F.col("first")).alias("months_later"), "visitors", size.alias("cohort_visitors")
     )
+
+
+def late_session_share(typed: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Sessions per date outside the main period (`first_day` to `last_day`, YYYYMMDD), and their share of all sessions.
+
+    A session with hits on two dates counts on both. days_outside is the distance to the nearest day of the
+    period; dates that are missing or name no calendar day are outside at no distance.
+    """
+    dated = with_keys(typed).select(VISITOR, VISIT, "date").distinct()
+    sessions = dated.select(VISITOR, VISIT).distinct().agg(F.count(F.lit(1))).scalar()
+    start, end = [F.to_date(F.lit(day), "yyyyMMdd") for day in (first_day, last_day)]
+    outside = F.greatest(F.datediff(start, "day"), F.datediff("day", end))
+    late = dated.withColumn("day", calendar_day("date")).withColumn("days_outside", outside)
+    counts = late.where("days_outside IS NULL OR days_outside > 0").groupBy("date", "days_outside").agg(F.count(F.lit(1)).alias("sessions"))
+    return counts.select("date", "sessions", (F.col("sessions") / sessions).alias("share"), "days_outside")
+
+
+def page_flow(clean: DataFrame) -> DataFrame:
+    """Moves from each part of the site to the next within sessions; NULL stands for outside the site.
+
+    Views of one session at one time and page count once. They are put in order per minute first and the
+    minutes are then joined up, so a session with very many hits is ordered by many tasks.
+    """
+    views = with_keys(clean).where("type = 'PAGE' AND time IS NOT NULL AND pagePathLevel1 IS NOT NULL")
+    minute = F.floor(F.col("time") / 60_000).alias("minute")
+    in_order = F.sort_array(F.collect_set(F.struct("time", "pagePathLevel1")))["pagePathLevel1"]
+    minutes = views.groupBy(VISITOR, VISIT, minute).agg(in_order.alias("pages"))
+    session = Window.partitionBy(VISITOR, VISIT).orderBy("minute")
+    nowhere = F.lit(None).cast("string")
+    before = F.lag(F.element_at("pages", -1)).over(session)
+    leaves = F.lead("minute").over(session).isNull()
+    path = minutes.select(F.concat(
+        F.array(before), "pages", F.when(leaves, F.array(nowhere)).otherwise(F.array().cast("array<string>"))
+    ).alias("path"))
+    steps = F.zip_with(
+        F.slice("path", 1, F.size("path") - 1), F.slice("path", 2, F.size("path") - 1),
+        lambda a, b: F.struct(a.alias("from_page"), b.alias("to_page")),
+    )
+    moves = path.select(F.inline(steps)).groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("moves"))
+    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_page")))
