@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webtally.llm.byte_conv import Adam, ConvBank, windows_of
-from webtally.llm.text_batches import array_blocks, id_and_text, text_blocks, utf8_bytes
+from webtally.llm.text_batches import array_blocks, id_and_text, utf8_bytes, whole_column
 
 #: Bytes per window.
 WINDOW = 256
 WIDTHS = {2: 8, 3: 8, 5: 8}
-#: Labelled texts per language, and windows of each, that the network learns from.
+#: Labelled texts per language that the network learns from, each as a whole.
 TEXTS_PER_LANGUAGE = 1000
-WINDOWS_PER_TEXT = 6
+#: Parts that a language's texts are dealt to when these are picked.
+PICKING_PARTS = 64
 #: Given where a text is null or has no letters.
 UNDETERMINED = "und"
 
@@ -43,8 +44,8 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=1, keepdims=True)
 
 
-def fit_windows(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs: int = 6) -> LanguageModel:
-    """Train on labelled windows (`labels` are positions in `languages`); the result is repeatable.
+def fit_windows(windows: np.ndarray, labels: np.ndarray, weights: np.ndarray, languages: list[str], epochs: int = 6) -> LanguageModel:
+    """Train on labelled and weighted windows (`labels` are positions in `languages`); the result is repeatable.
 
     Half of the windows are cut short at random, so that short texts are recognised as well.
     """
@@ -62,7 +63,7 @@ def fit_windows(windows: np.ndarray, labels: np.ndarray, languages: list[str], e
             pooled, at = bank.pool(windows[rows], places=True)
             slope = _softmax(pooled @ model.dense + model.bias)
             slope[np.arange(len(rows)), labels[rows]] -= 1
-            slope /= len(rows)
+            slope *= weights[rows, None] / len(rows)
             back = (slope @ model.dense.T) * (pooled > 0)
             adam.step([*bank.gradients(windows[rows], at, back), pooled.T @ slope, slope.sum(axis=0)])
     return model
@@ -71,44 +72,27 @@ def fit_windows(windows: np.ndarray, labels: np.ndarray, languages: list[str], e
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Train on at most `TEXTS_PER_LANGUAGE` texts of each language in `docs`.
 
-    Texts are picked by a hash of their id, and up to `WINDOWS_PER_TEXT` windows spread over each
-    whole text reach the Spark driver. Rows with a null or letterless text or a null language are ignored.
+    Texts are picked by a hash of their id and reach the Spark driver whole. Every window of a text is
+    learned from; together they weigh as much as those of any other text. Rows with a null or letterless
+    text or a null language are ignored.
     """
-    hashed = docs.select(
+    picked = docs.select(
         F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{lang_col}`").alias("lang"), F.xxhash64(F.col(f"`{id_col}`")).alias("h")
     ).where("lang IS NOT NULL AND doc_id IS NOT NULL")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h", "doc_id"))
-    picked = hashed.withColumn("rank", rank).where(F.col("rank") <= TEXTS_PER_LANGUAGE).select("doc_id", "lang")
+    # First within each part of a language, so that no task sees all texts of a common one.
+    for group in (["lang", F.pmod("h", F.lit(PICKING_PARTS))], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.shiftright("h", 8), "doc_id"))
+        picked = picked.withColumn("rank", rank).where(F.col("rank") <= TEXTS_PER_LANGUAGE).drop("rank")
     texts = id_and_text(docs, id_col, text_col).where("text RLIKE '\\\\p{L}'")
-
-    def spread(batches):
-        for batch in text_blocks(batches, "text"):
-            windows, owner = windows_of(*utf8_bytes(batch.column("text")), WINDOW, WINDOW - 4)
-            counts = np.bincount(owner, minlength=batch.num_rows)
-            first = np.cumsum(counts) - counts
-            taken = np.minimum(counts, WINDOWS_PER_TEXT)
-            row = np.repeat(np.arange(batch.num_rows), taken)
-            k = np.arange(len(row)) - np.repeat(np.cumsum(taken) - taken, taken)
-            place = first[row] + k * counts[row] // taken[row]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), batch.column("lang").take(pa.array(row)),
-                 pa.array(k, pa.int32()), pa.array([w.tobytes() for w in windows[place]], pa.binary())],
-                names=["doc_id", "lang", "k", "window"],
-            )
-
-    id_type = texts.schema["doc_id"].dataType.simpleString()
     # The picked ids are few by construction: a fixed number for each language.
-    rows = (
-        texts.join(F.broadcast(picked), "doc_id")
-        .mapInArrow(spread, f"doc_id {id_type}, lang string, k int, window binary")
-        .toArrow().sort_by([("doc_id", "ascending"), ("k", "ascending")])
-    )
-    if not rows.num_rows:
-        return fit_windows(np.zeros((0, WINDOW), np.uint8), np.zeros(0, np.int64), [UNDETERMINED])
+    rows = texts.join(F.broadcast(picked.select("doc_id", "lang")), "doc_id").toArrow()
+    rows = rows.sort_by([("doc_id", "ascending"), ("lang", "ascending"), ("text", "ascending")])
     names = rows.column("lang").to_pylist()
-    languages = sorted(set(names))
-    windows = np.frombuffer(b"".join(rows.column("window").to_pylist()), np.uint8).reshape(-1, WINDOW)
-    return fit_windows(windows, np.array([languages.index(x) for x in names]), languages)
+    languages = sorted(set(names)) or [UNDETERMINED]
+    windows, owner = windows_of(*utf8_bytes(whole_column(rows, "text")), WINDOW, WINDOW - 4)
+    labels = np.array([languages.index(x) for x in names], np.int64)[owner]
+    weights = (len(owner) / max(len(names), 1) / np.bincount(owner)[owner]).astype(np.float32)
+    return fit_windows(windows, labels, weights, languages)
 
 
 def language_of(model: LanguageModel, text: Column) -> Column:

@@ -14,15 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtally.llm.byte_conv import Adam, ConvBank, windows_of
-from webtally.llm.text_batches import array_blocks, id_and_text, text_blocks, utf8_bytes
+from webtally.llm.text_batches import array_blocks, id_and_text, utf8_bytes, whole_column
 
 #: Bytes per chunk, and bytes from one chunk's start to the next.
 CHUNK, STRIDE = 384, 352
 WIDTHS = {3: 10, 5: 14}
 HIDDEN = 16
-#: Labelled documents that the network learns from, and chunks of each, spread over its whole text.
+#: Labelled documents that the network learns from, each by its whole text.
 TRAINING_DOCUMENTS = 5000
-CHUNKS_PER_DOCUMENT = 12
 
 
 @dataclass
@@ -101,37 +100,17 @@ def fit_chunks(chunks: np.ndarray, owner: np.ndarray, good: np.ndarray, epochs:
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
     """Train on at most `TRAINING_DOCUMENTS` rows of `labels`, picked by a hash of their id.
 
-    Up to `CHUNKS_PER_DOCUMENT` chunks spread over each whole text reach the Spark driver. Null
-    labels and labels without a document are ignored; without any label the model knows nothing and scores near 0.5.
+    Their whole texts reach the Spark driver and are cut into the same chunks as for scoring. Null labels and
+    labels without a document are ignored; without any label the model knows nothing and scores near 0.5.
     """
     picked = (
         labels.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{label_col}`").cast("int").alias("good"))
         .dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     )
-    texts = id_and_text(docs, id_col, text_col)
-
-    def spread(batches):
-        for batch in text_blocks(batches, "text"):
-            chunks, owner = windows_of(*utf8_bytes(batch.column("text")), CHUNK, STRIDE)
-            starts = np.append(_starts(owner), len(owner))
-            joined = []
-            for a, b in zip(starts[:-1], starts[1:], strict=True):
-                taken = min(b - a, CHUNKS_PER_DOCUMENT)
-                joined.append(chunks[a + np.arange(taken) * (b - a) // taken].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("good"), pa.array(joined, pa.binary())], names=["doc_id", "good", "chunks"]
-            )
-
-    id_type = texts.schema["doc_id"].dataType.simpleString()
     # The picked rows are few by construction.
-    rows = (
-        texts.join(F.broadcast(picked), "doc_id")
-        .mapInArrow(spread, f"doc_id {id_type}, good int, chunks binary")
-        .toArrow().sort_by([("doc_id", "ascending"), ("good", "ascending")])
-    )
-    parts = rows.column("chunks").to_pylist()
-    chunks = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, CHUNK)
-    owner = np.repeat(np.arange(len(parts)), [len(p) // CHUNK for p in parts]) if parts else np.zeros(0, np.int64)
+    rows = id_and_text(docs, id_col, text_col).join(F.broadcast(picked), "doc_id").toArrow()
+    rows = rows.sort_by([("doc_id", "ascending"), ("good", "ascending"), ("text", "ascending")])
+    chunks, owner = windows_of(*utf8_bytes(whole_column(rows, "text")), CHUNK, STRIDE)
     return fit_chunks(chunks, owner, (rows.column("good").to_numpy() > 0).astype(np.float32))
 
 

@@ -22,6 +22,11 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def whole_column(table: pa.Table, name: str) -> pa.Array:
+    """A text column of a collected table as one array."""
+    return pa.concat_arrays([pa.array([], pa.large_string()), *table.column(name).cast(pa.large_string()).chunks])
+
+
 def array_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Cut an array of texts into runs with about `max_bytes` of text each; an empty array gives itself."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
