@@ -181,6 +181,33 @@ class _PageScanner:
         }
 
 
+class _TextScanner(_PageScanner):
+    """One pass over a page for its text outside markup, scripts and styles, cut wherever there is markup."""
+
+    def __init__(self):
+        super().__init__()
+        self.nodes = []
+
+    def _start(self, tag, attrs, closes):
+        self._end_text()
+
+    def _end(self, tag):
+        self._end_text()
+
+    def _end_text(self):
+        if self.text:
+            self.nodes.append("".join(self.text))
+            self.text = []
+
+
+def page_text(html):
+    """The pieces of text on a page, in their order, with character references decoded."""
+    scanner = _TextScanner()
+    scanner.read(html)
+    scanner._end_text()
+    return scanner.nodes
+
+
 def scan_page(html):
     """Listing-row onclicks and title candidates of one page; None for no page."""
     if html is None:

@@ -15,6 +15,7 @@ from webtally.functions.money import format_percent
 from webtally.functions.urls import is_listing_url
 from webtally.operators.batches import union_batches
 from webtally.plans import catalog as C
+from webtally.plans import search_index
 from webtally.sources.catalog_files import read_catalog, write_catalog
 from webtally.sources.ledgers import write_ledger_files, write_ledgers
 from webtally.sources.tables import read_table
@@ -222,3 +223,8 @@ def catalog_level_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def refetch_queue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listing and detail pages that the crawl still lacks; detail pages are not parsed for it."""
     return C.refetch_queue(_listings(spark, source_dir), _responses(spark, source_dir))
+
+
+def catalog_search_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The entries of the fresh catalog by the words of their titles and detail pages, written as a table."""
+    return search_index.build_index(_catalog(spark, source_dir), _responses(spark, source_dir), run_folder(spark, "search_index"))
