@@ -47,9 +47,11 @@ def test_exact_copies(spark, texts):
 
 def test_directory_splits_overfull_buckets(spark):
     keys = spark.range(4000).selectExpr("xxhash64(id) AS key")
-    rows = keys.join(exact_dedup.bucket_directory(keys, 500), exact_dedup._slot(keys.key) == exact_dedup.F.col("slot"))
+    depth = exact_dedup.directory_depth(4000, 500)
+    rows = keys.join(exact_dedup.bucket_directory(keys, depth, 500), exact_dedup._slot(keys.key, depth) == exact_dedup.F.col("slot"))
     sizes = [r["count"] for r in rows.groupBy("bucket").count().collect()]
     assert sum(sizes) == 4000 and max(sizes) <= 500 and len(sizes) > 8
+    assert exact_dedup.directory_depth(10**10) > exact_dedup.directory_depth(10**8) > exact_dedup.directory_depth(0) > 0
 
 
 def test_near_duplicates(spark, texts):

@@ -25,8 +25,11 @@ ATTACHED = float(np.log(0.02))
 _ATTACHED = frozenset(LOOKALIKES) - {"!"}
 _SIGNS = re.escape("".join(LOOKALIKES))
 _IN_WORD = frozenset("abcdefghijklmnopqrstuvwxyz" + "".join(LOOKALIKES))
-#: A lookalike next to a letter, a letter three times over, or three single characters with equal separators.
-_TRACE = re.compile(rf"[{_SIGNS}](?=[a-z])|(?<=[a-z])[{_SIGNS}]|([a-z])\1\1|(?<![^\W_])[a-z{_SIGNS}]([ .*_-])[a-z{_SIGNS}]\2[a-z{_SIGNS}](?![^\W_])")
+#: What may stand between the letters of a word, in any number and mix.
+_GAP = re.compile(r"[\s.,;:*_~/\\-]+")
+_SINGLE = rf"[a-z{_SIGNS}](?![^\W_])"
+#: A lookalike next to a letter, a letter three times over, or three or more single characters with gaps between them.
+_TRACE = re.compile(rf"[{_SIGNS}](?=[a-z])|(?<=[a-z])[{_SIGNS}]|([a-z])\1\1|(?P<spaced>(?<![^\W_]){_SINGLE}(?:{_GAP.pattern}+{_SINGLE}){{2,}}+)")
 
 #: Symbols of the language model: 0 for what is no letter, 1 to 26 for a to z, 27 for any other letter.
 SYMBOLS = 28
@@ -76,11 +79,8 @@ class Restorer:
         out, done, at = [], 0, 0
         while found := _TRACE.search(text, at):
             start, end = found.span()
-            separator = found[2]
-            if separator:
-                while text[end : end + 1] == separator and text[end + 1 : end + 2] in _IN_WORD and not text[end + 2 : end + 3].isalnum():
-                    end += 2
-            else:
+            spaced = found["spaced"] is not None
+            if not spaced:
                 while start > done and text[start - 1] in _IN_WORD:
                     start -= 1
                 while end < len(text) and text[end] in _IN_WORD:
@@ -88,13 +88,13 @@ class Restorer:
             word = text[start:end]
             # Long runs hardly occur twice, so only short ones are remembered.
             decode = self.decode if len(word) <= 60 else self._decode
-            out += [text[done:start], decode(word, bool(separator))]
+            out += [text[done:start], decode(word, spaced)]
             done = at = end
         return "".join([*out, text[done:]]) if out else text
 
     def _decode(self, word: str, spaced: bool) -> str:
-        """Best path through the lattice of a word, or of single characters with separators between them."""
-        letters = word[::2] if spaced else word
+        """Best path through the lattice of a word, or of single characters with gaps between them."""
+        letters = _GAP.sub("", word) if spaced else word
         if len(set(letters)) == 1:
             return word  # no word has but one letter
         # Signs after the last letter may also be what they seem: "window!", "window2".

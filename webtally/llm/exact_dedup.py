@@ -11,72 +11,68 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtally.llm.text_batches import id_and_text
-from webtally.sources.workspace import run_folder
+from webtally.sources.workspace import run_folder, write_parquet
 
 #: Keys that a bucket holds before it splits.
 BUCKET_KEYS = 50_000
-#: Bits of a key that the directory may use at most; beyond that, buckets grow instead of splitting.
-MAX_DEPTH = 14
+#: Bits of a key that the directory may use at most, so that it always fits in memory.
+MAX_DEPTH = 20
 
 
-def _slot(key: Column) -> Column:
-    return F.shiftrightunsigned(key, 64 - MAX_DEPTH).cast("int")
+def directory_depth(rows: int, bucket_keys: int = BUCKET_KEYS) -> int:
+    """Leading key bits that tell buckets apart for up to `rows` keys, with four to spare for uneven ones."""
+    return min(MAX_DEPTH, (rows // bucket_keys).bit_length() + 4)
 
 
-def bucket_directory(keys: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
-    """Directory of an extendible hash: slot (leading `MAX_DEPTH` bits), bucket and its depth.
+def _slot(key: Column, depth: int) -> Column:
+    return F.shiftrightunsigned(key, 64 - depth).cast("int")
+
+
+def bucket_directory(keys: DataFrame, depth: int, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
+    """Directory of an extendible hash: slot (leading `depth` bits of a key) and its bucket.
 
     `keys` has one row per distinct `key`. A slot belongs to the bucket of the fewest leading bits
     whose keys fit in `bucket_keys`. Slots without keys have no row.
     """
-    slots = keys.groupBy(_slot(F.col("key")).alias("slot")).count()
+    slots = keys.groupBy(_slot(F.col("key"), depth).alias("slot")).count()
     # A bucket of depth d is all slots that share their first d bits.
-    depths = F.explode(F.sequence(F.lit(0), F.lit(MAX_DEPTH))).alias("depth")
-    prefix = F.expr(f"shiftright(slot, {MAX_DEPTH} - depth)")
+    depths = F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("depth")
+    prefix = F.expr(f"shiftright(slot, {depth} - depth)")
     levels = slots.select("slot", "count", depths).withColumn("bucket", prefix)
     fitting = levels.groupBy("depth", "bucket").agg(F.sum("count").alias("n"), F.collect_list("slot").alias("slots"))
     return (
-        fitting.where((F.col("n") <= bucket_keys) | (F.col("depth") == MAX_DEPTH))
+        fitting.where((F.col("n") <= bucket_keys) | (F.col("depth") == depth))
         .select(F.explode("slots").alias("slot"), "depth", "bucket")
         .groupBy("slot").agg(F.min(F.struct("depth", "bucket")).alias("b"))
         .select("slot", F.format_string("%d-%d", "b.depth", "b.bucket").alias("bucket"))
     )
 
 
-def build_index(docs: DataFrame, folder: str, bucket_keys: int = BUCKET_KEYS,
-                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Write the index of all texts to `folder` (new) and return it.
-
-    One entry per distinct text: bucket, key, text_sha256, keep_id (largest id of its rows) and
-    group_size (number of its rows).
-    """
-    texts = id_and_text(docs, id_col, text_col).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    keyed = texts.withColumn("key", F.xxhash64("text"))
-    # The directory has at most 2 ** MAX_DEPTH rows.
-    directory = F.broadcast(bucket_directory(keyed.select("key").distinct(), bucket_keys))
-    entries = (
-        keyed.withColumn("slot", _slot(F.col("key"))).join(directory, "slot")
-        # Grouping by the text itself compares bytes within a chain of equal keys.
-        .groupBy("bucket", "key", "text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
-    )
-    owned = entries.repartition("bucket").sortWithinPartitions("bucket", "key")
-    owned.write.partitionBy("bucket").parquet(folder)
-    return docs.sparkSession.read.schema(entries.schema).parquet(folder)
-
-
 def find_copies(docs: DataFrame, bucket_keys: int = BUCKET_KEYS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of `docs`: doc_id, keep_id, group_size, kept and text_sha256.
 
     Texts are equal when their bytes are; null counts as empty. Of equal texts the row with the
     largest id is kept. Rows repeated with the same id share one decision; null ids are kept only
     where a text has no other id. Other columns of `docs` are ignored.
+
+    The directory and the buckets are written to a new folder. A bucket has one entry per distinct text,
+    and every row looks its text up in its own bucket.
     """
-    index = build_index(docs, run_folder(docs.sparkSession, "exact_dedup"), bucket_keys, id_col, text_col)
-    text = F.coalesce("text", F.lit(""))
-    rows = id_and_text(docs, id_col, text_col).select(
-        "doc_id", F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("text_sha256")
+    folder = run_folder(docs.sparkSession, "exact_dedup")
+    depth = directory_depth(docs.count(), bucket_keys)
+    text = F.coalesce("text", F.lit("")).alias("text")
+    keyed = id_and_text(docs, id_col, text_col).select("doc_id", text, F.xxhash64(text).alias("key")).withColumn("slot", _slot(F.col("key"), depth))
+    # The directory has at most 2 ** MAX_DEPTH rows.
+    directory = F.broadcast(write_parquet(bucket_directory(keyed.select("key").distinct(), depth, bucket_keys), f"{folder}/directory"))
+    placed = keyed.join(directory, "slot")
+    entries = (
+        # Grouping by the text itself compares bytes within a chain of equal keys.
+        placed.groupBy("bucket", "key", "text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        .select("bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     )
-    return rows.join(index, ["key", "text_sha256"]).select(
+    entries.repartition("bucket").sortWithinPartitions("bucket", "key").write.partitionBy("bucket").parquet(f"{folder}/buckets")
+    index = docs.sparkSession.read.schema(entries.schema).parquet(f"{folder}/buckets")
+    rows = placed.select("doc_id", "bucket", "key", F.sha2("text", 256).alias("text_sha256"))
+    return rows.join(index, ["bucket", "key", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
