@@ -99,6 +99,27 @@ def test_one_link_joins_two_large_classes(spark, monkeypatch, part_load):
     assert set(_classes_of(spark, texts).values()) == {0}
 
 
+def test_letters_of_one_template_are_not_compared_with_all_others(spark):
+    # Made-up letters of one template, each with one near copy, as one large group.
+    def group_sizes(letters):
+        template, texts = [f"t{i}" for i in range(174)], []
+        for i in range(letters):
+            own = [f"own{i}x{j}" for j in range(30)]
+            texts += [" ".join(template + own), " ".join(template + own[:18] + [f"new{i}x{j}" for j in range(12)])]
+        rows = spark.createDataFrame(list(enumerate(texts)), "content long, text string")
+        *_, content = near_dedup._weighted_sets(pa.array(texts))
+        named = rows.join(spark.createDataFrame(list(enumerate(content.tolist())), "content long, c long"), "content").selectExpr("c AS content", "text")
+        rooted = named.selectExpr("1L AS leader", "content", "content AS root", "400L AS load")
+        found = near_dedup.rare_shingle_groups(rooted, near_dedup._sets(named), run_folder(spark, "rare"), 0.8)
+        groups = defaultdict(set)
+        for r in found.collect():
+            groups[r.leader].add(r.content)
+        assert {frozenset(content[i : i + 2].tolist()) for i in range(0, len(texts), 2)} <= set(map(frozenset, groups.values()))
+        return sum(map(len, groups.values()))
+
+    assert group_sizes(30) == 60 and group_sizes(120) == 240
+
+
 def test_signatures_estimate_weighted_similarity():
     words = [f"w{i}" for i in range(300)]
     a, b = " ".join(words + words[:150]), " ".join(words[:250] + words[:200])
@@ -115,6 +136,28 @@ def test_components_of_long_chains(spark):
     assert found == {**{i: i % 3 for i in range(203)}, 500: 500, 501: 500}
 
 
+@pytest.mark.parametrize("frequent", [0.001, 0.05, 1])
+def test_shared_lines_of_random_texts(spark, monkeypatch, frequent):
+    monkeypatch.setattr(line_dedup, "FREQUENT", frequent)
+    rng, space = random.Random(9), " \t\x0b\x0c\r"
+    words = ["", "A", "a", "É", "é", "menu", "Menu", "x y", "\u00a0", *(f"line {i}" for i in range(60))]
+    texts = ["\n".join(rng.choice(["", *space]) + rng.choice(words) + rng.choice(["", *space]) for _ in range(rng.randint(1, 12))) for _ in range(90)]
+    texts += ["menu\n" * 20_000 + "the end"]
+
+    def key(line):
+        return "".join(c.lower() if c.isascii() else c for c in line.strip(" \t\n\x0b\x0c\r"))
+
+    holders = Counter(k for t in texts for k in set(map(key, t.split("\n"))))
+    want = {}
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        kept = [line for line in lines if not key(line) or holders[key(line)] < 10]
+        want[i] = ("\n".join(kept), len(lines), len(lines) - len(kept))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 AS key", "2 AS places", "3 AS lines")
+    assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in line_dedup.drop_shared_lines(docs).collect()} == want
+    assert line_dedup.drop_shared_lines(docs.limit(0)).count() == 0
+
+
 def test_shared_lines(spark):
     rows = [(i, f"Menu \n own line {i}\n\n{'mENU' if i % 2 else 'x'}\t\nÄ shared") for i in range(12)] + [(20, None), (21, ""), (22, "menu"), (None, "menu")]
     got = {r.doc_id: r for r in line_dedup.drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

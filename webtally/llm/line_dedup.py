@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtally.llm.text_batches import id_and_text
+from webtally.sources.workspace import run_folder, write_parquet
 
 #: A line is dropped when at least this many documents hold it.
 SHARED_BY = 10
+#: A line with more than this share of all rows is frequent; there are fewer such lines than its inverse.
+FREQUENT = 0.001
 
 _SPACE = " \t\n\x0b\x0c\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -35,9 +38,15 @@ def drop_shared_lines(docs: DataFrame, shared_by: int = SHARED_BY, id_col: str =
     folded = texts.select("doc_id", _lines(F.translate("text", _UPPER, _LOWER)).alias("lines"))
     keys = folded.select("doc_id", F.posexplode(F.transform("lines", _key)).alias("pos", "key")).where("key IS NOT NULL")
     # One row per document and line first, so that counting documents is a plain count.
-    per_document = keys.groupBy("doc_id", "key").agg(F.collect_set("pos").alias("places"))
-    shared = per_document.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= shared_by).select("key")
-    dropped = per_document.join(shared, "key").groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    folder = run_folder(docs.sparkSession, "shared_lines")
+    per_document = write_parquet(keys.groupBy("doc_id", "key").agg(F.collect_set("pos").alias("places")), f"{folder}/lines")
+    shared = per_document.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= shared_by)
+    shared = write_parquet(shared, f"{folder}/shared")
+    # The rows of a frequent line stay where they are; at most 1 / FREQUENT lines are broadcast.
+    often = F.col("n") > FREQUENT * per_document.count()
+    frequent = F.broadcast(shared.where(often).select("key"))
+    others = per_document.join(frequent, "key", "left_anti").join(shared.where(~often).select("key"), "key", "left_semi")
+    dropped = per_document.join(frequent, "key", "left_semi").union(others).groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
     held = texts.join(dropped, "doc_id", "left").select(
         "doc_id", _lines(F.col("text")).alias("lines"), F.coalesce("places", F.array().cast("array<int>")).alias("places")
     )

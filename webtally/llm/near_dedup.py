@@ -25,6 +25,8 @@ SIMILARITY = 0.8
 PART_LOAD, TEXT_LOAD = 1 << 20, 256
 #: Texts of a large group that each of its parts holds, on average, so that links join the parts.
 COMMON_TEXTS = 64
+#: Cells in which shingles are counted to tell common from rare ones.
+CELLS = 1 << 20
 
 
 def _copies(element: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,13 +132,66 @@ def _links(dealt: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return together.groupBy("leader", "part").applyInArrow(compare, "a bigint, b bigint")
 
 
+def _holders(sets: DataFrame) -> np.ndarray:
+    """Roughly how many of `sets` hold a shingle, by the shingle's last bits."""
+
+    def count(batches):
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column("shingles").flatten().to_numpy() & (CELLS - 1), minlength=CELLS)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["cell", "n"])
+
+    counted = sets.select("shingles").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    holders = np.zeros(CELLS, np.int64)  # at most CELLS rows were counted
+    holders[counted.column("cell").to_numpy()] = counted.column("n").to_numpy()
+    return holders
+
+
+def rare_shingle_groups(rooted: DataFrame, sets: DataFrame, folder: str, similarity: float) -> DataFrame:
+    """Smaller groups in which all similar members of a group (`leader`) that are of different classes (`root`) still meet.
+
+    With the shingles of every set in one order, rare ones first, two similar sets share one among their first:
+    the smaller set among its first ninth, the larger among its first fifth (for a similarity of 0.8). So only
+    members that share such a shingle are kept together. What a template gives to all its texts comes last.
+    """
+    apart = rooted.groupBy("leader").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b").select("leader")
+    members = write_parquet(rooted.join(apart, "leader", "left_semi").select("leader", "content", "root", "load"), f"{folder}/apart")
+    needed = sets.join(members.select("content").distinct(), "content", "left_semi")
+    holders = _holders(needed)
+
+    def first_shingles(batches):
+        for batch in batches:
+            shingles = batch.column("shingles")
+            size, values = shingles.value_lengths().to_numpy(), shingles.flatten().to_numpy()
+            owner = np.repeat(np.arange(len(size)), size)
+            values = values[np.lexsort((values, holders[values & (CELLS - 1)], owner))]
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+            larger, smaller = (size + 1 - np.ceil(share * size - 1e-6) for share in (similarity, 2 * similarity / (1 + similarity)))
+            kept = place < larger[owner]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("content").take(pa.array(owner[kept])), pa.array(values[kept]), pa.array((place < smaller[owner])[kept])],
+                names=["content", "shingle", "early"],
+            )
+
+    keyed = members.join(needed.mapInArrow(first_shingles, "content bigint, shingle int, early boolean"), "content")
+    keyed = write_parquet(keyed, f"{folder}/rare-shingles")
+    heads = keyed.groupBy("leader", "shingle").agg(
+        F.min("content").alias("head"), F.min("root").alias("a"), F.max("root").alias("b"), F.bool_or("early").alias("early")
+    ).where("early AND a <> b").select("leader", "shingle", "head")
+    # As with buckets, those with the same smallest content form one group.
+    together = keyed.join(heads, ["leader", "shingle"]).select(F.xxhash64("leader", "head").alias("leader"), "content", "root", "load")
+    return write_parquet(together.distinct(), f"{folder}/rare-groups")
+
+
 def content_classes(signed: DataFrame, texts: DataFrame, folder: str, similarity: float = SIMILARITY) -> DataFrame:
     """The class (`root`) of every `content` that is similar enough to another one.
 
     Buckets with the same smallest content, their leader, form one group, so that contents which share
     many buckets meet once. A group that one task can hold is compared there. A larger one is dealt to
-    parts that have some texts in common, which joins most of a large class; then every part of its
-    largest class meets every part of the others, and these meet each other.
+    parts that have some texts in common, which joins most of a large class. Members still in different
+    classes then meet in smaller groups around their rare shingles. Should one of these exceed a task too, every
+    part of its largest class meets every part of the others, and these meet each other.
     """
     contents = signed.where("content IS NOT NULL").groupBy("content").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bands").alias("bands")
@@ -149,11 +204,10 @@ def content_classes(signed: DataFrame, texts: DataFrame, folder: str, similarity
     )
     involved = groups.select("content", "doc_id").distinct()
     sets = write_parquet(_sets(texts.join(involved, "doc_id").select("content", "text")), f"{folder}/sets")
-    # Few groups are large: each holds at least PART_LOAD shingles.
-    large = F.broadcast(write_parquet(
+    large = write_parquet(
         groups.groupBy("leader").agg(F.ceil(F.sum("load") / PART_LOAD).alias("parts"), F.count(F.lit(1)).alias("n")).where("parts > 1"),
         f"{folder}/large",
-    ))
+    )
     place = F.xxhash64("content", "leader")
     in_all = F.pmod(F.xxhash64(place), F.col("n")) < COMMON_TEXTS
     parts = F.when(F.col("parts").isNull(), F.array(F.lit(0).cast("bigint"))).when(in_all, F.expr("sequence(0L, parts - 1)"))
@@ -163,13 +217,14 @@ def content_classes(signed: DataFrame, texts: DataFrame, folder: str, similarity
     if large.isEmpty():
         return classes
     rooted = groups.join(large, "leader").join(classes, "content", "left").withColumn("root", F.coalesce("root", "content"))
+    rooted = rare_shingle_groups(rooted, sets, folder, similarity)
     largest = (
         rooted.groupBy("leader", "root").agg(F.sum("load").alias("load"))
         .groupBy("leader").agg(F.max(F.struct("load", "root")).alias("top"), F.sum("load").alias("load")).where("load > top.load")
         .select("leader", F.col("top.root").alias("top"), F.ceil(F.col("top.load") / PART_LOAD).alias("tops"),
                 F.ceil((F.col("load") - F.col("top.load")) / PART_LOAD).alias("others"))
     )
-    own = rooted.join(F.broadcast(largest), "leader").withColumn("own", F.pmod(place, F.when(F.col("root") == F.col("top"), F.col("tops")).otherwise(F.col("others"))))
+    own = rooted.join(write_parquet(largest, f"{folder}/largest"), "leader").withColumn("own", F.pmod(place, F.when(F.col("root") == F.col("top"), F.col("tops")).otherwise(F.col("others"))))
     crossing = F.expr("""CASE WHEN root = top THEN transform(sequence(0L, others - 1), o -> struct(own AS x, o AS y))
         ELSE concat(transform(sequence(0L, tops - 1), t -> struct(t AS x, own AS y)),
                     transform(filter(sequence(0L, others - 1), o -> o <> own), o -> struct(-1 - least(o, own) AS x, greatest(o, own) AS y))) END""")
