@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from webtally.llm import bpe, neighbours, packing, token_sections, vocabulary
-from webtally.llm.bin_completion import pack_counts
+from webtally.llm.bin_completion import completions, dominates, pack_counts
 
 TEXTS = [None, "", " ", "don't stop\n\n  now", "naïve café 世界 😀", "a" * 5000, "the cat sat " * 3000, "<|endoftext|>", "x\ty", "same", "same"]
 
@@ -60,6 +60,22 @@ def test_tokens_across_a_boundary():
     assert token_sections.allocate(ends, sections, "share").tolist() == [1.25, 1.75, 0]
 
 
+def test_tokens_go_to_the_sections_of_their_bytes():
+    rng = np.random.default_rng(6)
+    for _ in range(200):
+        ends = np.cumsum(rng.integers(1, 6, rng.integers(1, 12)))
+        sections = np.unique(np.append(0, rng.integers(0, ends[-1] + 1, 4)))
+        want = {rule: [0.0] * len(sections) for rule in token_sections.RULES}
+        for start, end in zip([0, *ends[:-1]], ends, strict=True):
+            held = [max(s for s in range(len(sections)) if sections[s] <= byte) for byte in range(start, end)]
+            want["first"][held[0]] += 1
+            want["most"][max(sorted(set(held)), key=held.count)] += 1
+            for section in held:
+                want["share"][section] += 1 / len(held)
+        for rule in token_sections.RULES:
+            assert token_sections.allocate(ends, sections, rule).tolist() == pytest.approx(want[rule])
+
+
 def test_packing_places_every_token_once(ranks, expected, docs):
     rows = packing.pack_documents(docs, ranks, 512).collect()
     for doc_id, ids in enumerate(expected):
@@ -95,6 +111,24 @@ def test_bin_completion_is_optimal_on_small_cases():
         assert sum(f.bins for f in fillings) == fewest(sizes, [])
 
 
+def test_dominated_fillings_are_rejected():
+    def fits(rooms, sizes):
+        return not sizes or any(
+            room >= sizes[0] and fits([*rooms[:i], room - sizes[0], *rooms[i + 1 :]], sizes[1:]) for i, room in enumerate(rooms)
+        )
+
+    rng = np.random.default_rng(8)
+    for _ in range(2000):
+        one, other = (tuple(sorted(rng.integers(1, 12, rng.integers(1, 5)).tolist(), reverse=True)) for _ in range(2))
+        found, true = dominates(one, other), fits(list(one), other)
+        assert found == true if max(len(one), len(other)) <= 2 else found <= true
+    for _ in range(100):
+        counts = np.bincount(rng.integers(1, 40, 12), minlength=61)
+        ways = completions(30, counts)
+        assert ways and not any(dominates(a, b) for a in ways for b in ways if a is not b)
+    assert completions(10, np.bincount([7, 4, 3, 2], minlength=11)) == [(7, 3)]
+
+
 def test_packing_searches_on_after_a_long_first_descent():
     counts = np.bincount(np.random.default_rng(79).integers(10, 60, 40), minlength=101)
     assert sum(f.bins for f in pack_counts(counts, 100, tries=10)) == -(-int(counts @ np.arange(101)) // 100)

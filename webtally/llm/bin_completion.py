@@ -6,6 +6,7 @@ largest item left. It tries the fillings that no other one dominates, those with
 gives up a branch once its waste rules out fewer bins than the best packing known.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +35,24 @@ def _best_fit(room: int, counts: np.ndarray) -> tuple[int, ...]:
     return tuple(used)
 
 
+def dominates(one: tuple[int, ...], other: tuple[int, ...]) -> bool:
+    """Whether the sizes of `other` fit into those of `one`, several into one where they can.
+
+    Any packing that uses `other` then has an equally good one that uses `one`. Sizes that both hold stand for
+    each other; the rest are placed by best fit, so a yes is always right, and a no is for up to two sizes.
+    """
+    rooms, sizes = Counter(one), Counter(other)
+    rooms, sizes = rooms - sizes, sizes - rooms
+    for size in sorted(sizes.elements(), reverse=True):
+        room = min((room for room in rooms if room >= size), default=None)
+        if room is None:
+            return False
+        rooms[room] -= 1
+        rooms[room - size] += 1
+        rooms = +rooms
+    return True
+
+
 def completions(room: int, counts: np.ndarray, keep: int = 3, steps: int = 30) -> list[tuple[int, ...]]:
     """Up to `keep` undominated ways to fill `room`, least waste first.
 
@@ -74,8 +93,11 @@ def completions(room: int, counts: np.ndarray, keep: int = 3, steps: int = 30) -
 
     if counts[: room + 1].any():
         search(room, room, counts.copy(), ())
-    ways = sorted(found, key=lambda way: (room - sum(way), [-size for size in way]))
-    return ways[:keep]
+    ways: list[tuple[int, ...]] = []
+    for way in sorted(found, key=lambda way: (room - sum(way), [-size for size in way])):
+        if len(ways) < keep and not any(dominates(better, way) for better in ways):
+            ways.append(way)
+    return ways
 
 
 def pack_counts(counts: np.ndarray, capacity: int, tries: int = 1500) -> list[Filling]:

@@ -21,6 +21,8 @@ from webtally.llm.vocabulary import SPLIT_PATTERN
 
 #: Pre-tokens whose ids a task keeps; when there are more, it starts afresh.
 KEPT_PIECES = 600_000
+#: Bytes of the longest pre-token kept; longer ones hardly occur twice.
+KEPT_BYTES = 64
 #: Results of the perfect hash that a task keeps, since pre-tokens share most of their parts.
 KEPT_PAIRS = 1 << 16
 
@@ -87,7 +89,9 @@ class Encoder(dict):
             self.clear()
         data = piece.encode()
         rank = self.rank(data)
-        ids = self[piece] = array("I", self.merge(data) if rank is None else [rank]).tobytes()
+        ids = array("I", self.merge(data) if rank is None else [rank]).tobytes()
+        if len(data) <= KEPT_BYTES:
+            self[piece] = ids
         return ids
 
     def merge(self, data: bytes) -> list[int]:
