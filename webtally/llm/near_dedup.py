@@ -157,7 +157,7 @@ def rare_shingle_groups(rooted: DataFrame, sets: DataFrame, folder: str, similar
     """
     apart = rooted.groupBy("leader").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b").select("leader")
     members = write_parquet(rooted.join(apart, "leader", "left_semi").select("leader", "content", "root", "load"), f"{folder}/apart")
-    needed = sets.join(members.select("content").distinct(), "content", "left_semi")
+    needed = sets.join(members.select("content", "root").distinct(), "content")
     holders = _holders(needed)
 
     def first_shingles(batches):
@@ -170,15 +170,18 @@ def rare_shingle_groups(rooted: DataFrame, sets: DataFrame, folder: str, similar
             larger, smaller = (size + 1 - np.ceil(share * size - 1e-6) for share in (similarity, 2 * similarity / (1 + similarity)))
             kept = place < larger[owner]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("content").take(pa.array(owner[kept])), pa.array(values[kept]), pa.array((place < smaller[owner])[kept])],
-                names=["content", "shingle", "early"],
+                [*(batch.column(name).take(pa.array(owner[kept])) for name in ("content", "root")),
+                 pa.array(values[kept]), pa.array((place < smaller[owner])[kept])],
+                names=["content", "root", "shingle", "early"],
             )
 
-    keyed = members.join(needed.mapInArrow(first_shingles, "content bigint, shingle int, early boolean"), "content")
-    keyed = write_parquet(keyed, f"{folder}/rare-shingles")
-    heads = keyed.groupBy("leader", "shingle").agg(
-        F.min("content").alias("head"), F.min("root").alias("a"), F.max("root").alias("b"), F.bool_or("early").alias("early")
-    ).where("early AND a <> b").select("leader", "shingle", "head")
+    schema = "content bigint, root bigint, shingle int, early boolean"
+    first = write_parquet(needed.mapInArrow(first_shingles, schema), f"{folder}/rare-shingles")
+    crossing = [F.min("root").alias("a"), F.max("root").alias("b"), F.bool_or("early").alias("early")]
+    # Most shingles are of one class only and go before anything is joined.
+    useful = write_parquet(first.groupBy("shingle").agg(*crossing).where("early AND a <> b").select("shingle"), f"{folder}/useful-shingles")
+    keyed = members.join(first.join(useful, "shingle", "left_semi").drop("root"), "content")
+    heads = keyed.groupBy("leader", "shingle").agg(F.min("content").alias("head"), *crossing).where("early AND a <> b").select("leader", "shingle", "head")
     # As with buckets, those with the same smallest content form one group.
     together = keyed.join(heads, ["leader", "shingle"]).select(F.xxhash64("leader", "head").alias("leader"), "content", "root", "load")
     return write_parquet(together.distinct(), f"{folder}/rare-groups")
