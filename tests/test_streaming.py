@@ -8,8 +8,10 @@ import pytest
 
 from tests import brute_catalog as B
 from tests.conftest import assert_same_rows
-from webtally.plans import session_jobs, text_jobs
+from webtally.plans import catalog_jobs, session_jobs, text_jobs
+from webtally.sources.sessions import SESSION_COLUMNS
 from webtally.streaming import catalog as SC
+from webtally.streaming import jobs
 from webtally.streaming import sessions as SS
 from webtally.streaming import texts as ST
 from webtally.streaming.common import parquet_stream
@@ -90,3 +92,30 @@ def test_catalog_and_skips_from_shuffled_arrivals(spark, scale, work):
     crawl = B.Crawl(source)
     assert_same_rows(got, crawl.catalog)
     assert_same_rows(SC.current_run(spark, plan, f"{work}/attempts").skips, crawl.skips)
+
+
+@pytest.fixture(scope="module")
+def folders(spark):
+    """Small tables made up for the test, each stored as a folder of several files."""
+    root = tempfile.mkdtemp(prefix="stream-tables-")
+    sessions = {"productPrice": "5", "country": "IF(id % 2 = 0, 'Chile', 'Peru')", "totalTransactionRevenue": "id",
+                "v2ProductName": "concat('Mug ', id % 3)", "productRevenue": "id", "productQuantity": "1"}
+    tables = {
+        "web_sessions": [f"CAST({sessions.get(c, 'NULL')} AS string) AS `{c}`" for c in SESSION_COLUMNS],
+        "sentences": ["id AS sentence_id", "IF(id = 3, NULL, concat('text ', id)) AS text", "timestamp_seconds(id) AS received_at"],
+        "responses": ["concat('https://a.example/encyclopedia?type=ips&risk=', id, '&page=1') AS url", "timestamp_seconds(id) AS fetched_at",
+                      "200 AS status", """concat('<div class="row" onclick="go(&#39;/', id, '&#39;)">x</div>') AS html"""],
+        "crawl_plan": ["'https://a.example' AS base_url", "CAST(id AS int) AS level", "2 AS max_page"],
+    }
+    for name, columns in tables.items():
+        spark.range(0, 12, 1, 3).selectExpr(*columns).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("stream,batch", [
+    (jobs.streaming_catalog, catalog_jobs.catalog_build),
+])
+def test_tables_stored_as_folders(spark, folders, stream, batch):
+    expected = [tuple(r) for r in batch(spark, folders).collect()]
+    assert expected
+    assert_same_rows(stream(spark, folders), expected)

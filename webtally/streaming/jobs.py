@@ -15,8 +15,10 @@ from webtally.streaming.common import parquet_stream
 
 
 def _stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Table `table` as a stream, whether it is one file or a folder of files."""
     schema = read_table(spark, source_dir, table).schema
-    return parquet_stream(spark, source_dir, schema, file_glob=f"{table}.parquet")
+    # A stream takes a plain path for a folder only, but a pattern for both.
+    return parquet_stream(spark, f"{source_dir.rstrip('/')}/{{{table}.parquet}}", schema)
 
 
 def streaming_country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
