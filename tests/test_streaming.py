@@ -116,6 +116,7 @@ def folders(spark):
     (jobs.streaming_catalog, catalog_jobs.catalog_build),
     (jobs.streaming_country_revenue, session_jobs.revenue_by_country),
     (jobs.streaming_skip_ledger, catalog_jobs.listing_skips),
+    (jobs.streaming_text_classes, text_jobs.text_hash_classes),
 ])
 def test_tables_stored_as_folders(spark, folders, stream, batch):
     expected = [tuple(r) for r in batch(spark, folders).collect()]
