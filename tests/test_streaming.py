@@ -117,6 +117,7 @@ def folders(spark):
     (jobs.streaming_country_revenue, session_jobs.revenue_by_country),
     (jobs.streaming_skip_ledger, catalog_jobs.listing_skips),
     (jobs.streaming_text_classes, text_jobs.text_hash_classes),
+    (jobs.streaming_top_products, session_jobs.top_products_by_net_revenue),
 ])
 def test_tables_stored_as_folders(spark, folders, stream, batch):
     expected = [tuple(r) for r in batch(spark, folders).collect()]
