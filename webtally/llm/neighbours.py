@@ -1,26 +1,24 @@
-"""Approximate nearest neighbours by largest inner product, on a graph built by NN-descent.
+"""Approximate nearest neighbours by largest inner product, on graphs built by NN-descent.
 
-Each vector keeps a short list of its nearest vectors known so far. A round joins every list with the
-vectors it names and compares the members of a list with each other, since a neighbour's neighbours are
-often neighbours. Queries then search the graph greedily, moving on from the nearest vectors found.
-First lists come from sorting the vectors along random directions and comparing short runs. Equal vectors
-are one entry of the graph and come apart only in the result.
+The vectors are dealt at random into shards. In each shard, every vector gets a short list of its nearest others,
+improved in rounds by comparing the members of a list with each other, since a neighbour's neighbours are often
+neighbours. Queries search the graph of every shard greedily, and the best vectors of all shards count.
+Equal vectors are one entry of the graph and come apart only in the result.
 """
 
-from itertools import count
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webtally.llm.vector_graph import build_graph, search_graph
 from webtally.operators.ranking import top_k_per_group
 from webtally.sources.workspace import run_folder, write_parquet
 
-#: Length of the lists in the graph, random directions sorted by, vectors in a run, and vectors that a task sorts.
-NEIGHBOURS, DIRECTIONS, RUN, TASK = 32, 8, 64, 16384
-#: Members that each member of a list is told of, vectors that a query holds on to, and those it moves on from.
-TOLD, BEAM, REACH = 12, 192, 160
+#: Vectors that a query holds on to in a shard, queries searched at once, and vectors kept beyond those wanted until exact scores decide.
+BEAM, QUERIES, SPARE = 192, 512, 12
 
 _LISTS = "id bigint, ids array<bigint>, scores array<float>"
 
@@ -92,151 +90,36 @@ def _merge(lists: DataFrame, k: int) -> DataFrame:
     return gathered.mapInArrow(merge, _LISTS)
 
 
-def first_lists(vectors: DataFrame, tasks: int, direction: int, k: int) -> DataFrame:
-    """Neighbours within runs of vectors that follow each other along a random direction."""
+def shard_count(vectors: int) -> int:
+    """Shards for so many vectors: their number and their size both grow with the square root."""
+    return 1 + isqrt(vectors) // 32
 
-    @F.arrow_udf("double")
-    def along(vec: pa.Array) -> pa.Array:
-        matrix = _matrix(vec)
-        return pa.array((matrix @ np.random.default_rng(direction).normal(size=matrix.shape[1])).astype(np.float64))
-
-    def compare(batches):
-        def lists(rows):
-            ids, matrix = np.concatenate([r[0] for r in rows]), np.concatenate([r[1] for r in rows])
-            n = min(k, len(ids) - 1)
-            best, near = np.zeros((len(ids), n), np.int64), np.zeros((len(ids), n), np.float32)
-            for at in range(0, len(ids) if n else 0, 256):
-                scores = matrix[at : at + 256] @ matrix.T
-                scores[np.arange(len(scores)), at + np.arange(len(scores))] = -np.inf
-                best[at : at + 256] = np.argpartition(scores, len(ids) - n, axis=1)[:, len(ids) - n :]
-                near[at : at + 256] = np.take_along_axis(scores, best[at : at + 256], axis=1)
-            return _nearest(np.repeat(ids, n), ids[best].ravel(), near.ravel(), k)
-
-        before = None
-        for batch in batches:
-            for at in range(0, batch.num_rows, RUN // 2):
-                part = batch.slice(at, RUN // 2)
-                now = part.column("id").to_numpy(), _matrix(part.column("vec"))
-                yield lists([now] if before is None else [before, now])  # each part is compared with the one before
-                before = now
-
-    placed = vectors.withColumn("place", along("vec"))
-    # Equal vectors are spread by their ids.
-    placed = placed.repartitionByRange(tasks, "place", "id").sortWithinPartitions("place", "id")
-    return placed.select("id", "vec").mapInArrow(compare, _LISTS)
-
-
-def _with_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each `id` of `pairs` with the ids and vectors of all its `other`s."""
-    return pairs.join(vectors.toDF("other", "vec"), "other").groupBy("id").agg(F.collect_list(F.struct("other", "vec")).alias("members"))
-
-
-def _members(batches, rows: int):
-    """Blocks of gathered rows: ids, number of members of each, and all members' ids and vectors."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            part = batch.slice(at, rows)
-            members = part.column("members")
-            flat = members.flatten()
-            yield part.column("id").to_numpy(), members.value_lengths().to_numpy(), flat.field("other").to_numpy(), _matrix(flat.field("vec"))
 
+def search(queries: DataFrame, vectors: DataFrame, shards: int, k: int) -> DataFrame:
+    """Lists of the best k vectors found for the vectors whose `id` is in `queries`, themselves included."""
 
-def _news(own: np.ndarray, matrix: np.ndarray, known: np.ndarray, worst: np.ndarray, last: np.ndarray):
-    """What the members of one list learn from each other: member, id told and score.
-
-    Each is told of its nearest others, but only of those that would enter its own list: not in `known`
-    yet, and nearer than that list's last entry (score `worst`, id `last`).
-    """
-    near = matrix @ matrix.T
-    enters = (near > worst[:, None]) | ((near == worst[:, None]) & (own < last[:, None]))
-    enters &= (known[:, :, None] != own).all(axis=1)
-    np.fill_diagonal(enters, False)
-    near = np.where(enters, near, -np.inf)
-    best = np.argsort(-near, axis=1, kind="stable")[:, :TOLD]
-    scores = np.take_along_axis(near, best, axis=1)
-    told = scores > -np.inf
-    return np.repeat(own, told.sum(axis=1)), own[best][told], scores[told]
-
-
-def improve(graph: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """One round of NN-descent: the members of every list, and its owner, are told of each other."""
-
-    def compare(batches):
+    def find(batches):
+        ids, parts, lists = [], [], None
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                members = batch.column("members").slice(at, 2000)
-                flat = members.flatten()
-                others, matrix, worst = flat.field("other").to_numpy(), _matrix(flat.field("vec")), flat.field("worst").to_numpy()
-                lists = flat.field("ids")
-                length = lists.value_lengths().to_numpy()
-                known = np.repeat(others[:, None], k, axis=1)  # short lists are filled up with the owner
-                known[np.arange(k) < length[:, None]] = lists.flatten().to_numpy()
-                ends = np.cumsum(members.value_lengths().to_numpy())
-                news = [
-                    _news(others[i:j], matrix[i:j], known[i:j], worst[i:j], known[i:j, -1])
-                    for i, j in zip(np.append(0, ends[:-1]), ends, strict=True)
-                ]
-                if news:
-                    yield _nearest(*map(np.concatenate, zip(*news, strict=True)), k)
-
-    # A list that is not full takes any entry.
-    worst = F.when(F.size("ids") < k, F.lit(float("-inf"))).otherwise(F.array_min("scores")).cast("float")
-    informed = vectors.join(graph, "id").select(F.col("id").alias("other"), "vec", "ids", worst.alias("worst"))
-    pairs = graph.select("id", F.explode(F.array_append("ids", F.col("id"))).alias("other"))
-    gathered = pairs.join(informed, "other").groupBy("id").agg(F.collect_list(F.struct("other", "vec", "ids", "worst")).alias("members"))
-    return _merge(graph.union(gathered.mapInArrow(compare, _LISTS)), k)
-
-
-def build_graph(vectors: DataFrame, folder: str, k: int = NEIGHBOURS) -> DataFrame:
-    """Nearest neighbours of every vector; rounds go on until under 1 % of the lists' entries change."""
-    tasks = 1 + vectors.count() // TASK
-    lists = first_lists(vectors, tasks, 0, k)
-    for direction in range(1, DIRECTIONS):
-        lists = lists.union(first_lists(vectors, tasks, direction, k))
-    graph = write_parquet(_merge(lists, k), f"{folder}/graph-0")
-    for number in count(1):
-        better = write_parquet(improve(graph, vectors, k), f"{folder}/graph-{number}")
-        new = F.size(F.array_except("ids", "old"))
-        changed, total = better.join(graph.select("id", F.col("ids").alias("old")), "id").agg(F.sum(new), F.sum(F.size("ids"))).first()
-        graph = better
-        if not total or changed < 0.01 * total:
-            return graph
-
-
-def search(queries: DataFrame, graph: DataFrame, vectors: DataFrame, folder: str, beam: int = BEAM) -> DataFrame:
-    """Lists of the best `beam` vectors found for the vectors of the graph whose `id` is in `queries`.
-
-    The search starts from a query's own list and looks at the neighbours of the vectors found, until
-    no query has a new one among its best `REACH`.
-    """
-
-    def compare(batches):
-        for queried, sizes, others, matrix in _members(batches, 64):
-            start, found = 0, ([], [], [])
-            for query, size in zip(queried, sizes, strict=True):
-                own, part = others[start : start + size], matrix[start : start + size]
-                start += size
-                itself = own == query
-                for column, values in zip(found, (np.full(size, query), own, part @ part[itself][0]), strict=True):
-                    column.append(values[~itself])
-            yield _nearest(*map(np.concatenate, found), beam)
-
-    held = graph.join(queries, "id", "left_semi")
-    seen, step = None, 0
-    while True:
-        reached = held.select("id", F.explode(F.slice("ids", 1, REACH)).alias("node"))
-        fresh = reached if seen is None else reached.join(seen, ["id", "node"], "left_anti")
-        fresh = write_parquet(fresh, f"{folder}/reached-{step}")
-        if fresh.isEmpty():
-            return held
-        seen = fresh if seen is None else seen.union(fresh)
-        near = fresh.join(graph.select(F.col("id").alias("node"), "ids"), "node").select("id", F.explode("ids").alias("other"))
-        # Vectors that a query holds on to are not fetched again, but its own is needed.
-        known = held.select("id", F.explode(F.array_append("ids", F.col("id"))).alias("other"))
-        new = near.distinct().join(known, ["id", "other"], "left_anti").union(fresh.select("id", F.col("id").alias("other")).distinct())
-        scored = _with_vectors(new, vectors).mapInArrow(compare, _LISTS)
-        held = write_parquet(_merge(held.union(scored), beam), f"{folder}/held-{step}")
-        step += 1
+            asked = batch.column("asked").to_numpy(zero_copy_only=False)
+            here = batch.slice(0, len(asked) - asked.sum())
+            if here.num_rows:  # the shard's vectors come first
+                ids.append(here.column("id").to_numpy())
+                parts.append(_matrix(here.column("vec")))
+            for at in range(here.num_rows, batch.num_rows if parts else 0, QUERIES):
+                if lists is None:
+                    ids, matrix = np.concatenate(ids), np.concatenate(parts)
+                    lists = build_graph(matrix)
+                some = batch.slice(at, QUERIES)
+                found, scores = search_graph(matrix, lists, _matrix(some.column("vec")), max(BEAM, k))
+                found, scores = ids[found[:, :k]], scores[:, :k]
+                yield _nearest(np.repeat(some.column("id").to_numpy(), found.shape[1]), found.ravel(), scores.ravel(), k)
+
+    dealt = vectors.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asked"), "id", "vec")
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
+    asked = vectors.join(queries, "id", "left_semi").select(everywhere, F.lit(True).alias("asked"), "id", "vec")
+    placed = dealt.union(asked).repartitionById(shards, F.col("shard")).sortWithinPartitions("asked")
+    return _merge(placed.select("asked", "id", "vec").mapInArrow(find, _LISTS), k)
 
 
 def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -253,8 +136,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, id_col:
     asked = exact.join(queries.select("id").distinct(), "id", "left_semi").withColumnRenamed("id", "query_id")
     asked = write_parquet(asked.join(entries.select("exact", "id"), "exact").select("query_id", "id"), f"{folder}/queries")
     wanted = asked.select("id").distinct()
-    found = search(wanted, build_graph(vectors, folder), vectors, folder)
-    pairs = found.select("id", F.explode("ids").alias("other")).union(wanted.select("id", F.col("id").alias("other")))
+    found = write_parquet(search(wanted, vectors, shard_count(vectors.count()), k + 1 + SPARE), f"{folder}/found")
+    pairs = found.select("id", F.explode("ids").alias("other")).where("id != other").union(wanted.select("id", F.col("id").alias("other")))
 
     @F.arrow_udf("double")
     def inner(a: pa.Array, b: pa.Array) -> pa.Array:
