@@ -207,6 +207,21 @@ def test_csv_exports_with_different_headers_are_united_by_name(spark, tmp_path):
         read_sessions_csv(spark, str(folder / "d.csv"))
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+def test_large_csv_files_are_split_at_record_ends(spark, tmp_path, ending):
+    # Export files made up for the test: quoted newlines, separators and quotes, and a quote inside an unquoted value.
+    values = ["a", '"b,\n""c"",\n"', '"x\r\n"', '5" pipe', '""""', '"' + "\n,x" * 99 + '"', " é ", '"\n"",""\n"']
+    for name in ("a, b%20.csv", "c.csv"):
+        lines = ['"country","odd name",visitId', *(f"{values[i % 8]},{values[i * i % 7]},{i}" for i in range(200))]
+        (tmp_path / name).write_bytes((ending.join(lines) + ending).encode())
+    whole = sorted(map(repr, read_sessions_csv(spark, str(tmp_path)).collect()))
+    assert len(whole) == 400
+    for size in (150, 1000):
+        split = read_sessions_csv(spark, str(tmp_path), split_bytes=size)
+        assert sorted(map(repr, split.collect())) == whole
+        assert (split.rdd.getNumPartitions() > 20) == (ending != "\r")
+
+
 def test_junk_in_one_of_several_exports_fails(spark, tmp_path):
     # Export files made up for the test.
     (tmp_path / "a.csv").write_text("visitId,country\n1,Peru\n", encoding="utf-8")

@@ -2,12 +2,12 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.functions.missing import null_if_missing, parse_double_strict, sql_column
+from webtally.sources.csv_records import large_file_records
 
 # The 32 columns of the session export in their canonical order, with the type
 # each is read as. Identifiers stay text so leading zeros survive.
@@ -49,24 +49,25 @@ def type_sessions(raw: DataFrame) -> DataFrame:
     return raw.select(*typed, *others)
 
 
-def _files_by_header(spark: SparkSession, path: str | list[str], options: dict[str, str]) -> dict[tuple[str, ...], list[str]]:
-    """The CSV files under `path`, grouped by the column names of their own header."""
-    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+def _files_by_header(spark: SparkSession, path: str | list[str], options: dict[str, str]) -> dict[tuple[str, ...], dict[str, int]]:
+    """The CSV files under `path` and their bytes, grouped by the column names of their own header."""
+    files = {row.path: row.length for row in spark.read.format("binaryFile").load(path).select("path", "length").collect()}
     with ThreadPoolExecutor(16) as pool:  # each header takes one small job that reads the file's first line
         headers = pool.map(lambda file: tuple(spark.read.options(**options).csv(file).columns), files)
-        groups: dict[tuple[str, ...], list[str]] = {}
+        groups: dict[tuple[str, ...], dict[str, int]] = {}
         for file, header in zip(files, headers, strict=True):
-            groups.setdefault(header, []).append(file)
+            groups.setdefault(header, {})[file] = files[file]
     groups.pop((), None)  # files without any text
     return groups
 
 
-def read_sessions_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
+def read_sessions_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True, split_bytes: int = 128 << 20) -> DataFrame:
     """Typed session table from headed CSV files (a file, folder, or list of them), matched by header name.
 
     Files may order their columns differently or lack some: those with one header are read together, and
     the groups are united by name, with NULL where a group lacks a column. Quotes are escaped by doubling;
-    values keep leading and trailing spaces. With `multi_line` (the default) quoted values may hold newlines.
+    values keep leading and trailing spaces. With `multi_line` (the default) quoted values may hold newlines;
+    files of more than `split_bytes` are then split at the ends of records.
     """
     options = {
         "header": "true",
@@ -81,8 +82,14 @@ def read_sessions_csv(spark: SparkSession, path: str | list[str], multi_line: bo
     exports = []
     for header, files in _files_by_header(spark, path, options).items():
         schema = ", ".join(f"{sql_column(name)} string" for name in header)
-        raw = spark.read.options(**options).option("enforceSchema", "false").schema(schema).csv(files)
-        exports.append(type_sessions(raw))
+        large = [file for file, size in files.items() if multi_line and size > split_bytes]
+        records = large_file_records(spark, large, split_bytes) if large else None
+        if whole := [file for file in files if records is None or file not in large]:
+            raw = spark.read.options(**options).option("enforceSchema", "false").schema(schema).csv(whole)
+            exports.append(type_sessions(raw))
+        if records is not None:
+            raw = spark.read.options(**options | {"header": "false", "lineSep": "\n"}).schema(schema).csv(records)
+            exports.append(type_sessions(raw))
     if not exports:
         raise ValueError(f"no CSV export with a header under {path}")
     merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), exports)
