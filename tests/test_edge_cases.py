@@ -222,6 +222,16 @@ def test_large_csv_files_are_split_at_record_ends(spark, tmp_path, ending):
         assert (split.rdd.getNumPartitions() > 20) == (ending != "\r")
 
 
+def test_large_exports_with_different_headers_are_split(spark, tmp_path):
+    # Export files made up for the test, each larger than a split.
+    (tmp_path / "a.csv").write_text("visitId,country\n" + "".join(f'{i},"Peru\n{i}"\n' for i in range(99)), encoding="utf-8")
+    (tmp_path / "b.csv").write_text("country,city,visitId\n" + "".join(f'"a ""\n{i}",Lima,{i}\n' for i in range(99)), encoding="utf-8")
+    united = read_sessions_csv(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")], split_bytes=200)
+    want = [(f"Peru\n{i}", None, float(i)) for i in range(99)] + [(f'a "\n{i}', "Lima", float(i)) for i in range(99)]
+    assert sorted(map(tuple, united.select("country", "city", "visitId").collect()), key=str) == sorted(want, key=str)
+    assert united.rdd.getNumPartitions() > 10
+
+
 def test_junk_in_one_of_several_exports_fails(spark, tmp_path):
     # Export files made up for the test.
     (tmp_path / "a.csv").write_text("visitId,country\n1,Peru\n", encoding="utf-8")
