@@ -79,3 +79,10 @@ def test_words_of_titles_and_pages(spark):
         "café": (2, 2), "x": (1, 1), "y": (1, 1), "nīno": (1, 1), "2": (1, 2), "a": (1, 1), "b": (1, 1),
     }
     assert search_index.build_index(catalog.limit(0), responses, run_folder(spark, "search_index")).count() == 0
+
+
+def test_words_are_not_shuffled_before_they_are_written(spark, sf0001):
+    # An entry's words become rows last: above that step nothing groups, sorts or moves them.
+    found = search_index.entry_words(catalog_jobs._catalog(spark, sf0001), catalog_jobs._responses(spark, sf0001))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search("Aggregate|Join|Repartition|Sort", plan[:plan.index("Generate inline")])

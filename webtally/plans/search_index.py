@@ -40,25 +40,33 @@ def word_counts(text: Column, is_page: bool) -> Column:
     return count(text)
 
 
-def build_index(catalog: DataFrame, responses: DataFrame, folder: str) -> DataFrame:
-    """Write the index under `folder` (new) and return it: one row per site, word and link.
+def entry_words(catalog: DataFrame, responses: DataFrame) -> DataFrame:
+    """One row per site, link and word of the entry's titles or its detail page as last fetched.
 
-    in_title says whether the entry's title has the word, occurrences counts it on the detail page as last
-    fetched, and entries is the number of the site's entries that have it. Pages are cut into words where
-    they are stored; only the counts move.
+    Pages are cut into words where they are stored; only the counts move. Titles and page of an entry are
+    brought together before their words become rows, so these rows need no further grouping.
     """
     outcome = fetch_outcome(F.col("status"), F.col("html"))
     fetched = responses.select("url", "fetched_at", word_counts(F.when(outcome == OK, F.col("html")), True).alias("words"))
     pages = fetched.groupBy(F.col("url").alias("link")).agg(F.max_by(F.struct("words"), "fetched_at")["words"].alias("words"))
-    on_page = catalog.select("base_url", "link").distinct().join(pages, "link").select(
-        "base_url", "link", F.lit(False).alias("in_title"), F.inline("words")
+    titles = F.collect_set(F.when(F.col("title") != UNTITLED, F.col("title")))
+    entries = catalog.groupBy("base_url", "link").agg(F.concat_ws("\n", titles).alias("titles"))
+    both = entries.select("base_url", "link", word_counts(F.col("titles"), False)["word"].alias("in_titles")).join(pages, "link", "left")
+    on_page = F.coalesce("words", F.array().cast("array<struct<word: string, occurrences: bigint>>"))
+    title_only = F.transform(
+        F.array_except("in_titles", on_page["word"]), lambda word: F.struct(word.alias("word"), F.lit(0).cast("long").alias("occurrences"))
     )
-    titles = catalog.where(F.col("title") != UNTITLED).select("base_url", "link", "title").distinct()
-    in_title = titles.select("base_url", "link", F.lit(True).alias("in_title"), F.inline(word_counts(F.col("title"), False)))
-    found = on_page.union(in_title.withColumn("occurrences", F.lit(0).cast("long"))).groupBy("base_url", "word", "link").agg(
-        F.max("in_title").alias("in_title"), F.sum("occurrences").alias("occurrences")
-    )
-    found = write_parquet(found, f"{folder}/found")
+    words = both.select("base_url", "link", "in_titles", F.inline(F.concat(on_page, title_only)))
+    return words.select("base_url", "word", "link", F.array_contains("in_titles", F.col("word")).alias("in_title"), "occurrences")
+
+
+def build_index(catalog: DataFrame, responses: DataFrame, folder: str) -> DataFrame:
+    """Write the index under `folder` (new) and return it: one row per site, word and link.
+
+    in_title says whether the entry's title has the word, occurrences counts it on the detail page as last
+    fetched, and entries is the number of the site's entries that have it.
+    """
+    found = write_parquet(entry_words(catalog, responses), f"{folder}/found")
     # Counted apart and joined, so that the entries of a very common word need not meet in one task.
     entries = found.groupBy("base_url", "word").agg(F.count(F.lit(1)).alias("entries"))
     return write_parquet(found.join(entries, ["base_url", "word"]), f"{folder}/index")
