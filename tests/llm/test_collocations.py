@@ -63,6 +63,18 @@ def test_full_filters_and_small_tries_change_nothing(spark, rows, monkeypatch):
     assert sorted(map(tuple, got.collect())) == _brute(rows, 10_000, 3)
 
 
+def test_rare_pairs_of_frequent_words_are_not_counted_by_their_text(spark):
+    draw = random.Random(10)
+    rows = [("en", " ".join(f"w{draw.randrange(500)}" for _ in range(100)) + ". new york city") for _ in range(1000)]
+    texts = _docs(spark, rows).select("lang", "text")
+    words = C._frequent_words(texts.mapInArrow(C._count_words, C._RUNS).where("phrase <> ''").select("lang", "phrase").distinct())
+    phrases = C._frequent_phrases(texts, words, 103_000, 100, 3)
+    runs = texts.mapInArrow(C._phrase_counter(words, phrases, 3, 5), C._RUNS)
+    found = {r.phrase: r.n for r in runs.groupBy("phrase").agg(C.F.sum("n").alias("n")).collect()}
+    assert {phrase: found[phrase] for phrase in ("new york", "york city", "new york city")} == dict.fromkeys(("new york", "york city", "new york city"), 1000)
+    assert len(found) < 100  # of about 81,000 different pairs
+
+
 def test_empty_table(spark, rows):
     assert C.collocations(_docs(spark, rows).limit(0)).count() == 0
 

@@ -1,13 +1,12 @@
 """Collocations: phrases whose words stand together more often than chance.
 
-Phrases are counted length by length. A phrase is frequent only if both phrases that it has without its last and
-without its first word are, so each pass over the texts counts only those that can be. What is frequent so far is
-held in a bit filter of bounded size: false hits cost counting, never a wrong result. Tasks count in a HAT-trie
-and give away its subtrees as sorted runs, which are merged in partitions by the phrases' first two words.
+A phrase is frequent only if all phrases within it are. Single words are counted first, then short phrases of
+frequent words by hash alone. That gives a bit filter of bounded size: false hits cost counting, never a wrong
+result. The last pass over the texts counts only phrases that can be frequent. Its tasks count in a HAT-trie and
+give away its subtrees as sorted runs, which are merged in partitions by the phrases' first two words.
 """
 
 from collections import Counter
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webtally.llm.bit_filter import MOST_BITS, BitFilter, filter_of
 from webtally.llm.phrase_trie import LIMIT, PhraseTrie
 from webtally.llm.text_batches import text_blocks
 from webtally.operators.ranking import top_k_per_group
@@ -22,8 +22,10 @@ from webtally.sources.workspace import run_folder, write_parquet
 
 #: Words of a phrase at most, occurrences of one at least, and phrases returned per language.
 LONGEST, FREQUENT, TOP = 5, 100, 2000
-#: Bits of a filter: so many for each phrase in it, and at most.
-BITS_EACH, MOST_BITS = 32, 1 << 26
+#: Phrases of up to so many words are first counted by hash, with about so many in one place.
+HASHED, CELL_LOAD = 3, 8
+#: Places that are summed together, and places that a task holds before it gives them away.
+BLOCK, HELD_PLACES = 1 << 16, 1 << 22
 #: Language of texts without one.
 UNKNOWN = "und"
 
@@ -55,14 +57,19 @@ def _run(lang: str, phrases: list[bytes], counts: list[int]) -> pa.RecordBatch:
 def _count_words(batches):
     """Runs of single words; the empty phrase stands for all words of a language."""
     held: dict[str, Counter] = {}
+
+    def runs():
+        for lang, own in held.items():
+            del own[_BREAK]
+            own[b""] = own.total()
+            yield _run(lang, list(own), list(own.values()))
+
     for lang, words in _words_by_language(batches):
-        counts = Counter(words)
-        counts[b""] = len(words) - counts.pop(_BREAK)
-        held.setdefault(lang, Counter()).update(counts)
+        held.setdefault(lang, Counter()).update(words)
         if sum(map(len, held.values())) > LIMIT:
-            yield from (_run(name, list(own), list(own.values())) for name, own in held.items())
-            held = {}
-    yield from (_run(name, list(own), list(own.values())) for name, own in held.items())
+            yield from runs()
+            held.clear()
+    yield from runs()
 
 
 def word_hash(word: bytes) -> int:
@@ -74,41 +81,22 @@ def extend_hash(phrase, word):
     return phrase * np.uint64(0x9E3779B97F4A7C15) + word
 
 
-class Frequent:
-    """A bit filter of the frequent phrases of one length."""
-
-    def __init__(self, phrases: DataFrame):
-        count = phrases.count()
-        self.bits = min(MOST_BITS, 1 << max(10, (BITS_EACH * count - 1).bit_length()))
-        bits = self.bits
-
-        @F.arrow_udf("bigint")
-        def place(langs: pa.Array, texts: pa.Array) -> pa.Array:
-            out = np.zeros(len(texts), np.uint64)
-            with np.errstate(over="ignore"):
-                for n, (lang, text) in enumerate(zip(langs.to_pylist(), texts.to_pylist(), strict=True)):
-                    for word in (lang, *text.split(" ")):
-                        out[n] = extend_hash(out[n], np.uint64(word_hash(word.encode())))
-            return pa.array((out % np.uint64(bits)).astype(np.int64))
+def _frequent_words(words: DataFrame) -> BitFilter:
+    @F.arrow_udf("bigint")
+    def hashed(langs: pa.Array, texts: pa.Array) -> pa.Array:
+        own = {lang: np.uint64(word_hash(lang.encode())) for lang in langs.unique().to_pylist()}
+        first = np.fromiter(map(own.__getitem__, langs.to_pylist()), np.uint64, len(langs))
+        return pa.array(extend_hash(first, np.fromiter((word_hash(text.encode()) for text in texts.to_pylist()), np.uint64, len(texts))).view(np.int64))
 
-        placed = phrases.select(place("lang", "phrase").alias("at"))
-        # At most a row for every 32 bits, however many phrases there are.
-        one = F.expr("shiftleft(1L, CAST(at % 32 AS INT))")
-        cells = placed.groupBy(F.floor(F.col("at") / 32).alias("cell")).agg(F.bit_or(one).alias("bits")).toArrow()
-        self.cells = np.zeros(self.bits // 32, np.uint32)
-        self.cells[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy().astype(np.uint32)
-
-    def has(self, hashes: np.ndarray) -> np.ndarray:
-        at = hashes % np.uint64(self.bits)
-        return (self.cells[at >> np.uint64(5)] >> (at & np.uint64(31)).astype(np.uint32) & np.uint32(1)).astype(bool)
+    return filter_of(words.select(hashed("lang", "phrase").alias("hash")), MOST_BITS)
 
 
 class Words(dict):
     """Numbers of a language's frequent words, from 1; 0 for others, of which the latest are held."""
 
-    def __init__(self, lang: str, frequent: Frequent):
+    def __init__(self, lang: str, frequent: BitFilter):
         super().__init__({_BREAK: 0})
-        self.lang, self.frequent = np.uint64(word_hash(lang.encode())), frequent
+        self.lang, self.frequent = np.array([word_hash(lang.encode())], np.uint64), frequent
         self.texts, self.hashes = [b""], [0]
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
@@ -127,8 +115,62 @@ class Words(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def _phrase_counter(length: int, words: Frequent, shorter: Frequent):
-    """A function for tasks that gives runs of the phrases of `length` words which can be frequent."""
+def _phrases(vocabulary: Words, numbers: np.ndarray, longest: int):
+    """For 2 to `longest` words: the length, the hash of the phrase from each place, and whether its words are all frequent."""
+    hashes = np.array(vocabulary.hashes, np.uint64)[numbers]
+    phrase, able = extend_hash(vocabulary.lang, hashes), numbers > 0
+    for length in range(2, longest + 1):
+        phrase, able = extend_hash(phrase[:-1], hashes[length - 1 :]), able[:-1] & able[1:]
+        yield length, phrase, able
+
+
+def _frequent_phrases(texts: DataFrame, words: BitFilter, total: int, frequent: int, longest: int) -> BitFilter:
+    """A filter of the phrases of 2 to `longest` words that can be frequent, for texts of `total` words.
+
+    Phrases are counted by the last bits of their hash alone, which takes two bytes for each instead of its text.
+    """
+    bits = min(MOST_BITS, 1 << max(10, (total * (longest - 1) // CELL_LOAD).bit_length()))
+    blocks = np.arange(max(1, bits // BLOCK) + 1) * BLOCK
+
+    def places(batches):
+        known: dict[str, Words] = {}
+        held, size = [], 0
+        for lang, text in _words_by_language(batches):
+            vocabulary = known.setdefault(lang, Words(lang, words))
+            for _, phrase, able in _phrases(vocabulary, vocabulary.numbers(text), longest):
+                held.append((phrase[able] & np.uint64(bits - 1)).astype(np.uint32))
+                size += len(held[-1])
+            if size > HELD_PLACES:
+                yield by_block(held)
+                held, size = [], 0
+        if size:
+            yield by_block(held)
+
+    def by_block(held):
+        place, n = np.unique(np.concatenate(held), return_counts=True)
+        place = np.repeat(place, np.minimum(n, frequent))  # more would not change which ones are frequent
+        ends = (2 * np.searchsorted(place, blocks)).astype(np.int32)
+        data = (place % BLOCK).astype(np.uint16)
+        found = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), found], names=["block", "places"])
+
+    def add(group: pa.Table) -> pa.Table:
+        data = np.frombuffer(b"".join(group.column("places").to_pylist()), np.uint16)
+        full = np.packbits(np.bincount(data, minlength=BLOCK) >= frequent, bitorder="little")
+        return pa.table({"block": group.column("block")[:1], "bits": pa.array([full.tobytes()], pa.binary())})
+
+    found = texts.mapInArrow(places, "block bigint, places binary").groupBy("block").applyInArrow(add, "block bigint, bits binary").toArrow()
+    cells = np.zeros((len(blocks) - 1, BLOCK // 32), np.uint32)
+    for block, full in zip(found.column("block").to_pylist(), found.column("bits").to_pylist(), strict=True):
+        cells[block] = np.frombuffer(full, "<u4")
+    return BitFilter(cells.ravel(), bits)
+
+
+def _phrase_counter(words: BitFilter, phrases: BitFilter, hashed: int, longest: int):
+    """A function for tasks that gives runs of the phrases of 2 to `longest` words which can be frequent.
+
+    `phrases` knows those of up to `hashed` words.
+    """
 
     def count(batches):
         known: dict[str, Words] = {}
@@ -137,18 +179,15 @@ def _phrase_counter(length: int, words: Frequent, shorter: Frequent):
             if lang not in known:
                 known[lang], tries[lang] = Words(lang, words), PhraseTrie()
             vocabulary = known[lang]
-            numbers = vocabulary.numbers(texts)
-            places = max(0, len(numbers) - length + 1)
-            starts = np.flatnonzero(np.all([numbers[n : n + places] > 0 for n in range(length)], axis=0))
-            if length > 2:
-                hashes = np.array(vocabulary.hashes, np.uint64)[numbers]
-                for skipped in (0, 1):
-                    phrase = np.full(len(starts), vocabulary.lang, np.uint64)
-                    for n in range(length - 1):
-                        phrase = extend_hash(phrase, hashes[starts + skipped + n])
-                    starts = starts[shorter.has(phrase)]
-            found = Counter(zip(*[numbers[starts + n].tolist() for n in range(length)], strict=True))
-            yield from spelled(lang, vocabulary, tries[lang].add(found.items()))
+            numbers, shorter = vocabulary.numbers(texts), None
+            for length, phrase, able in _phrases(vocabulary, numbers, longest):
+                if shorter is not None:
+                    able = shorter[:-1] & shorter[1:]
+                if length <= hashed:
+                    able[able] = phrases.has(phrase[able])
+                starts, shorter = np.flatnonzero(able), able
+                found = Counter(zip(*[numbers[starts + n].tolist() for n in range(length)], strict=True))
+                yield from spelled(lang, vocabulary, tries[lang].add(found.items()))
             while sum(trie.size for trie in tries.values()) > LIMIT:  # many languages in one task
                 largest = max(tries, key=lambda name: tries[name].size)
                 yield from spelled(largest, known[largest], tries[largest].spill())
@@ -177,19 +216,19 @@ def _merge(runs: DataFrame) -> DataFrame:
 
 
 def count_phrases(docs: DataFrame, folder: str, frequent: int = FREQUENT, longest: int = LONGEST,
-                  lang_col: str = "lang", text_col: str = "text") -> list[DataFrame]:
-    """Frequent phrases per language by their number of words, from 1 to `longest`: lang, phrase and n.
+                  lang_col: str = "lang", text_col: str = "text") -> DataFrame:
+    """Frequent phrases of 1 to `longest` words per language: lang, phrase, n and the number of words.
 
-    The first table also has the empty phrase, whose n is the number of all words. Tables are written under `folder`.
+    The empty phrase, of no words, has the number of all words as its n. Tables are written under `folder`.
     """
     texts = docs.select(F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(f"`{text_col}`").alias("text"))
-    counted = [write_parquet(_merge(texts.mapInArrow(_count_words, _RUNS)).where((F.col("n") >= frequent) | (F.col("phrase") == "")), f"{folder}/1")]
-    words = shorter = Frequent(counted[0].where("phrase <> ''"))
-    for length in range(2, longest + 1):
-        runs = texts.mapInArrow(_phrase_counter(length, words, shorter), _RUNS)
-        counted.append(write_parquet(_merge(runs).where(F.col("n") >= frequent), f"{folder}/{length}"))
-        shorter = Frequent(counted[-1])
-    return counted
+    single = write_parquet(_merge(texts.mapInArrow(_count_words, _RUNS)).where((F.col("n") >= frequent) | (F.col("phrase") == "")), f"{folder}/words")
+    words = _frequent_words(single.where("phrase <> ''"))
+    total = single.where("phrase = ''").agg(F.sum("n")).first()[0] or 0
+    hashed = min(HASHED, longest)
+    runs = texts.mapInArrow(_phrase_counter(words, _frequent_phrases(texts, words, total, frequent, hashed), hashed, longest), _RUNS)
+    longer = write_parquet(_merge(runs).where(F.col("n") >= frequent), f"{folder}/phrases")
+    return single.withColumn("words", F.expr("IF(phrase = '', 0, 1)")).union(longer.withColumn("words", F.size(F.split("phrase", " "))))
 
 
 def _first_words(count: str) -> Column:
@@ -212,8 +251,8 @@ def collocations(docs: DataFrame, top: int = TOP, frequent: int = FREQUENT, long
     """
     folder = run_folder(docs.sparkSession, "collocations")
     counted = count_phrases(docs, folder, frequent, longest, lang_col, text_col)
-    totals = write_parquet(counted[0].where("phrase = ''").select("lang", F.col("n").alias("total")), f"{folder}/totals")
-    phrases = reduce(DataFrame.union, [table.withColumn("words", F.lit(length)) for length, table in enumerate(counted, 1)]).where("phrase <> ''")
+    totals = write_parquet(counted.where("words = 0").select("lang", F.col("n").alias("total")), f"{folder}/totals")
+    phrases = counted.where("words > 0")
     candidates = phrases.where("words > 1").withColumnRenamed("n", "a")
 
     # A longer phrase that occurs as often leaves one with just one more word that does.
