@@ -120,6 +120,14 @@ def test_letters_of_one_template_are_not_compared_with_all_others(spark):
     assert group_sizes(30) == 60 and group_sizes(120) == 240
 
 
+def test_texts_without_a_shared_bucket_go_before_the_join(spark):
+    texts = spark.range(-500, 20_000).selectExpr("id AS doc_id", "'a text' AS text")
+    wanted = {*range(-500, 20_000, 20)}
+    found = {r.doc_id for r in near_dedup.possibly_named(texts, texts.where("doc_id % 20 = 0")).collect()}
+    assert wanted <= found and len(found) < 2 * len(wanted)
+    assert near_dedup.possibly_named(texts, texts.limit(0)).count() == 0
+
+
 def test_signatures_estimate_weighted_similarity():
     words = [f"w{i}" for i in range(300)]
     a, b = " ".join(words + words[:150]), " ".join(words[:250] + words[:200])

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webtally.llm.bit_filter import filter_of
 from webtally.llm.components import connected_components
 from webtally.llm.dart_minhash import bands, signatures
 from webtally.llm.shingles import mix, shingle_sets
@@ -63,6 +64,17 @@ def document_signatures(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(sign, f"doc_id {id_type}, content bigint, size bigint, bands array<bigint>")
 
 
+def possibly_named(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Every text whose doc_id is among `ids`, and few others, found without a shuffle of the texts."""
+    named = filter_of(ids.select(F.xxhash64("doc_id").alias("hash")))
+
+    @F.arrow_udf("boolean")
+    def may_be(hashes: pa.Array) -> pa.Array:
+        return pa.array(named.has(hashes.to_numpy()))
+
+    return texts.where(may_be(F.xxhash64("doc_id")))
+
+
 def _sets(texts: DataFrame) -> DataFrame:
     """The shingles of each `content` as an array of 32-bit values, one for each occurrence.
 
@@ -205,8 +217,8 @@ def content_classes(signed: DataFrame, texts: DataFrame, folder: str, similarity
     groups = write_parquet(
         members.join(shared, ["band", "bucket"]).select("leader", "content", "doc_id", load).distinct(), f"{folder}/groups"
     )
-    involved = groups.select("content", "doc_id").distinct()
-    sets = write_parquet(_sets(texts.join(involved, "doc_id").select("content", "text")), f"{folder}/sets")
+    involved = write_parquet(groups.select("content", "doc_id").distinct(), f"{folder}/involved")
+    sets = write_parquet(_sets(possibly_named(texts, involved).join(involved, "doc_id").select("content", "text")), f"{folder}/sets")
     large = write_parquet(
         groups.groupBy("leader").agg(F.ceil(F.sum("load") / PART_LOAD).alias("parts"), F.count(F.lit(1)).alias("n")).where("parts > 1"),
         f"{folder}/large",
