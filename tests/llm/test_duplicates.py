@@ -128,6 +128,19 @@ def test_texts_without_a_shared_bucket_go_before_the_join(spark):
     assert near_dedup.possibly_named(texts, texts.limit(0)).count() == 0
 
 
+def test_no_task_needs_two_python_workers(spark, texts, monkeypatch):
+    workers, write = [], near_dedup.write_parquet
+
+    def noted(df, path):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        workers.append(len(re.findall(r"ArrowEvalPython|MapInArrow|FlatMapGroupsInArrow", plan)))
+        return write(df, path)
+
+    monkeypatch.setattr(near_dedup, "write_parquet", noted)
+    near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert max(workers) == 1
+
+
 def test_signatures_estimate_weighted_similarity():
     words = [f"w{i}" for i in range(300)]
     a, b = " ".join(words + words[:150]), " ".join(words[:250] + words[:200])

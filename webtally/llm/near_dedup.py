@@ -26,6 +26,8 @@ SIMILARITY = 0.8
 PART_LOAD, TEXT_LOAD = 1 << 20, 256
 #: Texts of a large group that each of its parts holds, on average, so that links join the parts.
 COMMON_TEXTS = 64
+#: Text bytes whose shingles a task builds at a time; its work arrays take many times as much.
+SET_BYTES = 256 << 10
 #: Cells in which shingles are counted to tell common from rare ones.
 CELLS = 1 << 20
 
@@ -50,7 +52,7 @@ def document_signatures(texts: DataFrame) -> DataFrame:
     """doc_id, content (hash of the weighted set; null without words), the set's size and the signature's bands."""
 
     def sign(batches):
-        for batch in text_blocks(batches, "text"):
+        for batch in text_blocks(batches, "text", SET_BYTES):
             row, element, count, owner, _, content = _weighted_sets(batch.column("text"))
             size = np.bincount(owner, minlength=batch.num_rows)
             hashed = bands(signatures(row, element, count.astype(np.float64), batch.num_rows, COORDINATES), BANDS)
@@ -82,7 +84,7 @@ def _sets(texts: DataFrame) -> DataFrame:
     """
 
     def gather(batches):
-        for batch in text_blocks(batches, "text"):
+        for batch in text_blocks(batches, "text", SET_BYTES):
             *_, owner, values, content = _weighted_sets(batch.column("text"))
             ends = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
             found = pa.RecordBatch.from_arrays(
@@ -218,7 +220,9 @@ def content_classes(signed: DataFrame, texts: DataFrame, folder: str, similarity
         members.join(shared, ["band", "bucket"]).select("leader", "content", "doc_id", load).distinct(), f"{folder}/groups"
     )
     involved = write_parquet(groups.select("content", "doc_id").distinct(), f"{folder}/involved")
-    sets = write_parquet(_sets(possibly_named(texts, involved).join(involved, "doc_id").select("content", "text")), f"{folder}/sets")
+    # Written first, as a task that filters texts and builds their sets at once would keep two Python workers.
+    named = write_parquet(possibly_named(texts, involved), f"{folder}/named")
+    sets = write_parquet(_sets(named.join(involved, "doc_id").select("content", "text")), f"{folder}/sets")
     large = write_parquet(
         groups.groupBy("leader").agg(F.ceil(F.sum("load") / PART_LOAD).alias("parts"), F.count(F.lit(1)).alias("n")).where("parts > 1"),
         f"{folder}/large",
